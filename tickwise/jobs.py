@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import cleaning, metrics, returns, series
+from tickwise.operators import analytics, cleaning, listings, metrics, returns, series, validation
 from tickwise.sources.price_lines import price_line_columns
-from tickwise.sources.tables import load_price_rows
+from tickwise.sources.tables import load_calendar, load_listings, load_price_rows
 
 FILL_COLUMNS = list(series.FILL_COLUMNS)
 
@@ -40,6 +40,21 @@ def with_returns_and_value(spark: SparkSession, folder: str) -> DataFrame:
     return returns.traded_value(with_returns(spark, folder))
 
 
+def deduped_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines, one copy per file line, with their delivery columns."""
+    lines = validation.dedupe_price_lines(price_lines(spark, folder))
+    return cleaning.clean_prices(lines, keep=("source_file", "line_no", "received_at", "exchange"))
+
+
+def current_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.listing_current(load_listings(spark, folder))
+
+
+def rows_with_listing(spark: SparkSession, folder: str) -> DataFrame:
+    rows = with_returns_and_value(spark, folder)
+    return listings.attach_listing(rows, current_listings(spark, folder))
+
+
 # -- reading and cleaning ---------------------------------------------------
 
 def read_price_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +164,278 @@ def period_return_30_days(spark: SparkSession, folder: str) -> DataFrame:
 def top_period_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The three (ticker, date) rows with the highest one-row period return."""
     return metrics.top_period_returns(returns.period_return_previous_row(filled(spark, folder)), 3)
+
+
+# -- validation ------------------------------------------------------------------
+
+def price_quality_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Per venue: lines read and rejected, missing and zero closes, missing volumes, tickers, dates."""
+    return validation.price_quality_by_exchange(price_lines(spark, folder))
+
+
+def close_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Close texts present but unusable as prices, with line and venue counts."""
+    return validation.close_parse_failures(price_lines(spark, folder))
+
+
+def date_parse_failures_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, lines whose date text is present but unreadable."""
+    return validation.date_parse_failures_by_file(price_lines(spark, folder))
+
+
+def duplicate_price_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """(ticker, date) keys on more than one cleaned line."""
+    return validation.duplicate_price_keys(cleaned(spark, folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """File lines loaded more than once."""
+    return validation.repeated_lines(price_lines(spark, folder))
+
+
+def dedupe_price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of every delivered file line."""
+    return validation.dedupe_price_lines(price_lines(spark, folder))
+
+
+def late_lines(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:
+    """Accepted lines delivered more than ``max_days`` days after their trading date."""
+    return validation.late_lines(deduped_clean(spark, folder), max_days)
+
+
+def ohlc_inconsistencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines whose open, high, low and close contradict each other."""
+    return validation.ohlc_inconsistencies(validation.dedupe_price_lines(price_lines(spark, folder)))
+
+
+def restated_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys delivered with differing closes: first and last close and the change."""
+    return validation.restated_price_changes(deduped_clean(spark, folder))
+
+
+def off_calendar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines dated on a day their venue does not trade."""
+    clean = cleaning.clean_prices(price_lines(spark, folder), keep=("source_file", "line_no", "exchange"))
+    return listings.off_calendar_lines(clean, load_calendar(spark, folder))
+
+
+def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions missing from each (exchange, ticker) series between its first and last date."""
+    clean = cleaning.clean_prices(price_lines(spark, folder), keep=("exchange",))
+    return listings.calendar_gaps(clean, load_calendar(spark, folder))
+
+
+def fill_run_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: filled rows, carried-forward rows, longest stale run, rows dropped."""
+    return analytics.fill_run_lengths(filled(spark, folder, leading="keep"))
+
+
+# -- listings -------------------------------------------------------------------
+
+def listing_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every listing."""
+    return current_listings(spark, folder)
+
+
+def ticker_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """(exchange, ticker) pairs held by more than one listing."""
+    return listings.ticker_reuse(current_listings(spark, folder))
+
+
+def prices_with_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filled row with its return, traded value and the listing in force on its date."""
+    return rows_with_listing(spark, folder).select(
+        "ticker", "date", "final_close", "daily_return", "traded_value", "listing_id", "exchange", "sector"
+    )
+
+
+def average_daily_return_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily return and distinct tickers per venue and date."""
+    return analytics.average_return_by(rows_with_listing(spark, folder), "exchange")
+
+
+def average_daily_return_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily return and distinct tickers per sector and date."""
+    return analytics.average_return_by(rows_with_listing(spark, folder), "sector")
+
+
+def traded_value_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Total traded value and priced rows per venue and date."""
+    return analytics.traded_value_by_exchange(rows_with_listing(spark, folder))
+
+
+def most_volatile_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """The most volatile ticker of every venue."""
+    return analytics.most_volatile_by_exchange(rows_with_listing(spark, folder))
+
+
+def period_return_30_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Return over 30 trading sessions of the row's venue."""
+    fill = filled(spark, folder)
+    rows = listings.attach_listing(fill, current_listings(spark, folder))
+    return analytics.period_return_sessions(rows, fill, load_calendar(spark, folder), 30)
+
+
+# -- analytics --------------------------------------------------------------------
+
+def volatility_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and year: return count and deviations."""
+    return analytics.volatility_by_year(with_returns(spark, folder))
+
+
+def rolling_volatility_30_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Annualized deviation of returns over each row's last 30 rows."""
+    return analytics.rolling_volatility(with_returns(spark, folder), 30)
+
+
+def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end to month-end returns per ticker."""
+    return analytics.monthly_returns(filled(spark, folder))
+
+
+def yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-end to year-end returns per ticker."""
+    return analytics.yearly_returns(filled(spark, folder))
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest fall from a running peak per ticker."""
+    return analytics.max_drawdown(filled(spark, folder))
+
+
+def top_daily_gainers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best daily returns of every date."""
+    return analytics.top_daily_gainers(with_returns(spark, folder), 3)
+
+
+def most_traded_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The most traded ticker of every year."""
+    return analytics.most_traded_by_year(returns.traded_value(filled(spark, folder)))
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope of each ticker's daily return on the market's average return."""
+    rows = with_returns(spark, folder)
+    return analytics.market_beta(rows, metrics.average_daily_return(rows))
+
+
+def ewma_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponentially weighted volatility (decay 0.94), annualized, row by row."""
+    return analytics.ewma_volatility(with_returns(spark, folder), 0.94)
+
+
+def cross_sectional_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: mean and spread of daily returns across tickers."""
+    return analytics.cross_sectional_dispersion(with_returns(spark, folder))
+
+
+def approx_median_daily_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: approximate median daily return with a small rank error."""
+    return analytics.approx_median_daily_return(with_returns(spark, folder))
+
+
+def approx_distinct_tickers_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date: approximate number of distinct tickers with an accepted line."""
+    return analytics.approx_distinct_tickers(cleaned(spark, folder))
+
+
+# -- publishing and the whole job ---------------------------------------------
+
+def _publish_one(spark: SparkSession, folder: str, table, frame: DataFrame) -> DataFrame:
+    from tickwise.plans import locations
+    from tickwise.plans import publish as pub
+
+    root = locations.results_root(spark, folder)
+    database = locations.database_for(folder)
+    return pub.publish(spark, frame, root, database, table).select(*table.columns)
+
+
+def publish_average_daily_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the average daily return partitioned by year; the table read back."""
+    from tickwise.plans import publish as pub
+
+    frame = pub.with_year(metrics.average_daily_return(with_returns(spark, folder)))
+    return _publish_one(spark, folder, pub.AVERAGE_DAILY_RETURN, frame)
+
+
+def publish_average_traded_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish mean traded value per ticker partitioned by ticker initial; read back."""
+    from tickwise.plans import publish as pub
+
+    means = returns.traded_value(filled(spark, folder)).groupBy("ticker").agg(
+        F.avg("traded_value").alias("average_traded_value")
+    )
+    return _publish_one(spark, folder, pub.AVERAGE_TRADED_VALUE, pub.with_ticker_initial(means))
+
+
+def publish_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish daily and annualized deviations per ticker partitioned by initial; read back."""
+    from tickwise.plans import publish as pub
+
+    dev = metrics.return_deviation(with_returns(spark, folder), ["ticker"])
+    return _publish_one(spark, folder, pub.VOLATILITY, pub.with_ticker_initial(dev))
+
+
+def publish_period_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the one-row period return partitioned by year, month and day; read back."""
+    from tickwise.plans import publish as pub
+
+    rows = returns.period_return_previous_row(filled(spark, folder)).select("ticker", "date", "period_return")
+    return _publish_one(spark, folder, pub.PERIOD_RETURN, pub.with_date_parts(rows))
+
+
+def _run_job(spark: SparkSession, folder: str):
+    from tickwise.plans import locations
+    from tickwise.plans.daily_job import run_daily_price_job
+
+    return run_daily_price_job(
+        spark, price_lines(spark, folder), locations.results_root(spark, folder), locations.database_for(folder)
+    )
+
+
+def daily_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job and return (table_name, row_count) of the published tables."""
+    return _run_job(spark, folder).tables
+
+
+def rerun_daily_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job over whatever an earlier run left; same result as a clean run."""
+    return _run_job(spark, folder).tables
+
+
+def register_result_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the four result folders as catalog tables (idempotent); their layouts."""
+    from tickwise.plans import locations
+    from tickwise.plans import publish as pub
+
+    _run_job(spark, folder)
+    root = locations.results_root(spark, folder)
+    database = locations.database_for(folder)
+    rows = []
+    for table in pub.RESULT_TABLES:
+        pub.register_table(spark, database, table, f"{root}/{table.name}")
+        data, parts = pub.describe_layout(spark, database, table)
+        rows.append((table.name, data, parts))
+    return spark.createDataFrame(
+        rows, "table_name string, data_columns array<string>, partition_columns array<string>"
+    )
+
+
+def sync_result_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """After a rewrite, the catalog partitions of each result table."""
+    from tickwise.plans import locations
+    from tickwise.plans import publish as pub
+
+    _run_job(spark, folder)
+    database = locations.database_for(folder)
+    out = None
+    for table in pub.RESULT_TABLES:
+        part = pub.list_partitions(spark, database, table)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def query_published_year(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """Rows of the published average_daily_return for one year, reading one partition."""
+    table = publish_average_daily_return(spark, folder)
+    return table.where(F.col("year") == F.lit(year))

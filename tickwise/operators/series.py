@@ -36,6 +36,20 @@ def series_order() -> list[Column]:
     return [F.col("date").asc(), F.col("close").asc_nulls_last(), F.col("volume").asc_nulls_first()]
 
 
+def filled_order(columns: list[str]) -> list[Column]:
+    """Series order, with ties of filled rows broken the way the fill saw them.
+
+    Two identical priced lines take different previous closes (the second
+    one's is the first one's close), so after a fill they are ordered by
+    prev_date and prev_close as well; rows still equal then are equal in
+    every derived value.
+    """
+    order = series_order()
+    if "prev_date" in columns and "prev_close" in columns:
+        order += [F.col("prev_date").asc_nulls_first(), F.col("prev_close").asc_nulls_first()]
+    return order
+
+
 def bucket_of(date_col: str | Column = "date") -> Column:
     """The month a row belongs to: the unit of parallelism of series scans."""
     c = F.col(date_col) if isinstance(date_col, str) else date_col
@@ -49,8 +63,8 @@ def with_bucket(df: DataFrame, key: str = SERIES_KEY) -> DataFrame:
     return df.repartition(key, BUCKET)
 
 
-def local_window(key: str = SERIES_KEY) -> Window:
-    return Window.partitionBy(key, BUCKET).orderBy(*series_order())
+def local_window(key: str = SERIES_KEY, order: list[Column] | None = None) -> Window:
+    return Window.partitionBy(key, BUCKET).orderBy(*(order or series_order()))
 
 
 def _earlier_buckets(key: str = SERIES_KEY) -> Window:
@@ -144,7 +158,7 @@ def with_series_position(df: DataFrame, key: str = SERIES_KEY) -> DataFrame:
     offsets = counts.select(
         key, BUCKET, F.coalesce(F.sum("_n").over(_earlier_buckets(key)), F.lit(0)).alias("_offset")
     )
-    rows = df.withColumn("_rn", F.row_number().over(local_window(key)))
+    rows = df.withColumn("_rn", F.row_number().over(local_window(key, filled_order(df.columns))))
     out = rows.join(offsets, [key, BUCKET], "left")
     return out.withColumn(POSITION, F.col("_offset") + F.col("_rn")).drop("_offset", "_rn")
 
@@ -211,3 +225,33 @@ def asof_lookup(
         F.col("_m").getField("on").alias("asof_on"),
         F.col("_m").getField("value").alias("asof_value"),
     )
+
+
+CHUNK_ROWS = 4096
+
+
+def with_trailing_rows(df: DataFrame, rows: int, aggregates: dict[str, Column], key: str = SERIES_KEY) -> DataFrame:
+    """Add window aggregates over each row and the ``rows - 1`` rows before it.
+
+    The series is numbered and cut into chunks of ``CHUNK_ROWS`` positions;
+    each chunk also receives the last ``rows - 1`` rows of the chunk before
+    it as read-only context.  A row-framed window inside each chunk then
+    sees exactly the rows it would see over the whole series, and a ticker
+    of any length is spread over many tasks.  ``aggregates`` maps new column
+    names to window aggregate expressions (``F.stddev_samp('x')``, ...).
+    """
+    if not 1 <= rows <= CHUNK_ROWS:
+        raise ValueError(f"rows must be between 1 and {CHUNK_ROWS}")
+    positioned = with_series_position(df, key)
+    offset = (F.col(POSITION) - 1) % CHUNK_ROWS
+    chunk = F.floor((F.col(POSITION) - 1) / CHUNK_ROWS)
+    own = positioned.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
+    context = (
+        positioned.where(offset >= CHUNK_ROWS - (rows - 1))
+        .withColumn("_chunk", chunk + 1)
+        .withColumn("_own", F.lit(False))
+    )
+    both = own.unionByName(context) if rows > 1 else own
+    w = Window.partitionBy(key, "_chunk").orderBy(POSITION).rowsBetween(-(rows - 1), 0)
+    out = both.withColumns({name: agg.over(w) for name, agg in aggregates.items()})
+    return out.where(F.col("_own")).drop("_chunk", "_own")
