@@ -142,3 +142,269 @@ TOP_PERIOD_RETURNS = "WITH " + PERIOD_RETURN_PREVIOUS_ROW_CTE + r"""
 SELECT CAST(row_number() OVER (ORDER BY period_return DESC NULLS LAST, ticker, date) AS INTEGER) AS rank,
        ticker, date, period_return
 FROM coded ORDER BY period_return DESC NULLS LAST, ticker, date LIMIT 3"""
+
+
+def _number(text: str) -> str:
+    """The cleaning number rule in DuckDB SQL for one text column."""
+    core = (
+        f"TRY_CAST(regexp_extract({text}, "
+        r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE)"
+    )
+    return f"CASE WHEN isfinite({core}) THEN {core} END"
+
+
+# The same typed lines, computed from one copy of each file line.
+DEDUP_TYPED_CTE = (
+    "dedup AS (SELECT DISTINCT * FROM price_rows),\n"
+    + TYPED_PRICE_LINES_CTE.strip().replace("FROM price_rows", "FROM dedup")
+    + f""",
+dclean AS (
+  SELECT *, {_number('open_text')} AS open, {_number('high_text')} AS high, {_number('low_text')} AS low
+  FROM typed WHERE date IS NOT NULL AND ticker IS NOT NULL
+)"""
+)
+
+# Filled rows in the order the fill saw them, ties broken by the previous close.
+ORDERED_CTE = RETURNS_CTE + r""",
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date, close ASC NULLS LAST, volume ASC NULLS FIRST,
+                                                       prev_date ASC NULLS FIRST, prev_close ASC NULLS FIRST) AS pos
+  FROM returns
+)"""
+
+PRICE_QUALITY_BY_EXCHANGE = "WITH " + TYPED_PRICE_LINES_CTE + r"""
+SELECT exchange,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE date IS NULL OR ticker IS NULL) AS BIGINT) AS rejected,
+       CAST(count(*) FILTER (WHERE date IS NOT NULL AND ticker IS NOT NULL AND close IS NULL) AS BIGINT) AS missing_close,
+       CAST(count(*) FILTER (WHERE date IS NOT NULL AND ticker IS NOT NULL AND close = 0) AS BIGINT) AS zero_close,
+       CAST(count(*) FILTER (WHERE date IS NOT NULL AND ticker IS NOT NULL AND volume IS NULL) AS BIGINT) AS null_volume,
+       CAST(count(DISTINCT ticker) FILTER (WHERE date IS NOT NULL AND ticker IS NOT NULL) AS BIGINT) AS tickers,
+       min(date) FILTER (WHERE date IS NOT NULL AND ticker IS NOT NULL) AS first_date,
+       max(date) FILTER (WHERE date IS NOT NULL AND ticker IS NOT NULL) AS last_date
+FROM typed GROUP BY exchange"""
+
+CLOSE_PARSE_FAILURES = "WITH " + TYPED_PRICE_LINES_CTE + r"""
+SELECT close_text, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT exchange) AS BIGINT) AS exchanges
+FROM typed WHERE close_text IS NOT NULL AND close IS NULL GROUP BY close_text"""
+
+DATE_PARSE_FAILURES_BY_FILE = "WITH " + TYPED_PRICE_LINES_CTE + r"""
+SELECT source_file, min(exchange) AS exchange, CAST(count(*) AS BIGINT) AS failed_lines,
+       min(date_text) AS min_text, max(date_text) AS max_text
+FROM typed WHERE date_text IS NOT NULL AND date_text <> '' AND date IS NULL GROUP BY source_file"""
+
+DUPLICATE_PRICE_KEYS = "WITH " + CLEAN_CTE + r"""
+SELECT ticker, date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT close) AS BIGINT) AS distinct_closes, CAST(count(DISTINCT volume) AS BIGINT) AS distinct_volumes
+FROM clean GROUP BY ticker, date HAVING count(*) > 1"""
+
+REPEATED_LINES = r"""
+SELECT source_file, line_no, CAST(count(*) AS BIGINT) AS copies
+FROM price_rows GROUP BY source_file, line_no HAVING count(*) > 1"""
+
+DEDUPE_PRICE_LINES = "SELECT DISTINCT * FROM price_rows"
+
+LATE_LINES = "WITH " + DEDUP_TYPED_CTE + r"""
+SELECT source_file, line_no, exchange, ticker, date, received_at,
+       CAST(CAST(received_at AS DATE) - date AS INTEGER) AS lateness_days
+FROM dclean WHERE CAST(received_at AS DATE) - date > 3"""
+
+OHLC_INCONSISTENCIES = "WITH " + DEDUP_TYPED_CTE + r"""
+SELECT source_file, line_no, ticker, date, open, high, low, close
+FROM dclean
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND (low > high OR open < low OR open > high OR close < low OR close > high)"""
+
+RESTATED_PRICE_CHANGES = "WITH " + DEDUP_TYPED_CTE + r""",
+versions AS (
+  SELECT ticker, date, close,
+         row_number() OVER (PARTITION BY ticker, date ORDER BY received_at, source_file, line_no) AS from_start,
+         row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC, source_file DESC, line_no DESC) AS from_end,
+         count(*) OVER (PARTITION BY ticker, date) AS versions,
+         count(DISTINCT close) OVER (PARTITION BY ticker, date) AS closes
+  FROM dclean WHERE close IS NOT NULL
+)
+SELECT f.ticker, f.date, CAST(f.versions AS BIGINT) AS versions, f.close AS first_close, l.close AS last_close,
+       (l.close - f.close) * (100.0 / nullif(f.close, 0)) AS change_pct
+FROM versions f JOIN versions l ON f.ticker = l.ticker AND f.date = l.date AND l.from_end = 1
+WHERE f.from_start = 1 AND f.closes > 1"""
+
+OFF_CALENDAR_LINES = "WITH " + CLEAN_CTE + r"""
+SELECT c.source_file, c.line_no, c.exchange, c.ticker, c.date,
+       CASE WHEN t.cal_date IS NOT NULL THEN 'holiday'
+            WHEN dayofweek(c.date) IN (0, 6) THEN 'weekend' ELSE 'outside' END AS reason
+FROM clean c LEFT JOIN trading_calendar t ON t.exchange = c.exchange AND t.cal_date = c.date
+WHERE t.is_session IS DISTINCT FROM TRUE"""
+
+CALENDAR_GAPS = "WITH " + CLEAN_CTE + r""",
+series AS (SELECT exchange, ticker, min(date) AS first_date, max(date) AS last_date FROM clean GROUP BY exchange, ticker),
+seen AS (SELECT DISTINCT exchange, ticker, date FROM clean)
+SELECT s.exchange, s.ticker, t.cal_date AS session_date
+FROM series s JOIN trading_calendar t
+  ON t.exchange = s.exchange AND t.is_session AND t.cal_date > s.first_date AND t.cal_date < s.last_date
+WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.exchange = s.exchange AND x.ticker = s.ticker AND x.date = t.cal_date)"""
+
+FILL_RUN_LENGTHS = "WITH " + FILLED_ALL_CTE + r""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date, close ASC NULLS LAST, volume ASC NULLS FIRST,
+                                                       prev_date ASC NULLS FIRST, prev_close ASC NULLS FIRST) AS pos,
+         close IS NULL AND final_close IS NOT NULL AS is_filled
+  FROM filled_all
+),
+islands AS (
+  SELECT ticker, pos - row_number() OVER (PARTITION BY ticker ORDER BY pos) AS island
+  FROM numbered WHERE is_filled
+),
+runs AS (SELECT ticker, max(n) AS longest FROM (SELECT ticker, island, count(*) AS n FROM islands GROUP BY ALL) GROUP BY ticker)
+SELECT n.ticker,
+       CAST(count(*) FILTER (WHERE final_close IS NOT NULL) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE is_filled) AS BIGINT) AS filled_rows,
+       CAST(coalesce(any_value(r.longest), 0) AS BIGINT) AS longest_run,
+       CAST(count(*) FILTER (WHERE final_close IS NULL) AS BIGINT) AS dropped_rows
+FROM numbered n LEFT JOIN runs r ON r.ticker = n.ticker GROUP BY n.ticker"""
+
+LISTING_CURRENT_CTE = r"""
+listing_current AS (
+  SELECT DISTINCT listing_id, ticker, exchange, company_name, sector, currency, listed_on, delisted_on, updated_at
+  FROM listings l
+  WHERE updated_at = (SELECT max(updated_at) FROM listings m WHERE m.listing_id = l.listing_id)
+)"""
+
+LISTING_CURRENT = "WITH " + LISTING_CURRENT_CTE + "\nSELECT * FROM listing_current"
+
+TICKER_REUSE = "WITH " + LISTING_CURRENT_CTE + r"""
+SELECT exchange, ticker, CAST(count(DISTINCT listing_id) AS BIGINT) AS listings,
+       min(listed_on) AS first_listed_on, max(listed_on) AS last_listed_on
+FROM listing_current GROUP BY exchange, ticker HAVING count(DISTINCT listing_id) > 1"""
+
+WITH_LISTING_CTE = RETURNS_CTE + "," + LISTING_CURRENT_CTE + r""",
+matches AS (
+  SELECT k.ticker, k.date, min(l.listing_id) AS listing_id
+  FROM (SELECT DISTINCT ticker, date FROM returns) k
+  JOIN listing_current l ON l.ticker = k.ticker AND l.listed_on <= k.date AND (l.delisted_on IS NULL OR k.date < l.delisted_on)
+  GROUP BY k.ticker, k.date
+),
+with_listing AS (
+  SELECT r.ticker, r.date, r.final_close, r.daily_return, r.traded_value, m.listing_id, l.exchange, l.sector
+  FROM returns r LEFT JOIN matches m ON m.ticker = r.ticker AND m.date = r.date
+  LEFT JOIN listing_current l ON l.listing_id = m.listing_id
+)"""
+
+PRICES_WITH_LISTING = "WITH " + WITH_LISTING_CTE + "\nSELECT * FROM with_listing"
+
+AVERAGE_DAILY_RETURN_BY_EXCHANGE = "WITH " + WITH_LISTING_CTE + r"""
+SELECT exchange, date, avg(daily_return) AS average_return, CAST(count(DISTINCT ticker) AS BIGINT) AS tickers
+FROM with_listing GROUP BY exchange, date"""
+
+AVERAGE_DAILY_RETURN_BY_SECTOR = "WITH " + WITH_LISTING_CTE + r"""
+SELECT sector, date, avg(daily_return) AS average_return, CAST(count(DISTINCT ticker) AS BIGINT) AS tickers
+FROM with_listing GROUP BY sector, date"""
+
+TRADED_VALUE_BY_EXCHANGE = "WITH " + WITH_LISTING_CTE + r"""
+SELECT exchange, date, sum(traded_value) AS total_traded_value, CAST(count(traded_value) AS BIGINT) AS priced_rows
+FROM with_listing GROUP BY exchange, date"""
+
+MOST_VOLATILE_BY_EXCHANGE = "WITH " + WITH_LISTING_CTE + r""",
+dev AS (SELECT exchange, ticker, stddev_samp(daily_return) * sqrt(252) AS annualized_std
+        FROM with_listing WHERE exchange IS NOT NULL GROUP BY exchange, ticker)
+SELECT exchange, ticker, annualized_std FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange ORDER BY annualized_std DESC NULLS LAST, ticker) AS rn FROM dev
+) WHERE rn = 1"""
+
+PERIOD_RETURN_30_SESSIONS = "WITH " + WITH_LISTING_CTE + r""",
+sessions AS (
+  SELECT exchange, cal_date, lag(cal_date, 30) OVER (PARTITION BY exchange ORDER BY cal_date) AS target
+  FROM (SELECT DISTINCT exchange, cal_date FROM trading_calendar WHERE is_session)
+),
+ordered AS (
+  SELECT ticker, date, final_close,
+         row_number() OVER (PARTITION BY ticker, date ORDER BY close DESC NULLS FIRST, volume DESC NULLS LAST) AS from_end
+  FROM filled
+),
+day_close AS (SELECT ticker, date, final_close AS day_close FROM ordered WHERE from_end = 1),
+targeted AS (
+  SELECT w.ticker, w.date, w.exchange, w.final_close, s.target
+  FROM with_listing w ASOF LEFT JOIN sessions s ON s.exchange = w.exchange AND w.date >= s.cal_date
+)
+SELECT t.ticker, t.date, t.exchange, (t.final_close - d.day_close) * (100.0 / nullif(d.day_close, 0)) AS period_return
+FROM targeted t ASOF LEFT JOIN day_close d ON d.ticker = t.ticker AND t.target >= d.date"""
+
+VOLATILITY_BY_YEAR = "WITH " + RETURNS_CTE + r"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(count(daily_return) AS BIGINT) AS returns,
+       stddev_samp(daily_return) AS daily_std, stddev_samp(daily_return) * sqrt(252) AS annualized_std
+FROM returns GROUP BY ticker, year(date)"""
+
+ROLLING_VOLATILITY_30_ROWS = "WITH " + ORDERED_CTE + r"""
+SELECT ticker, date, CAST(count(daily_return) OVER w AS INTEGER) AS returns_in_window,
+       stddev_samp(daily_return) OVER w * sqrt(252) AS rolling_std
+FROM ordered WINDOW w AS (PARTITION BY ticker ORDER BY pos ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+_PERIOD_CLOSES = r"""
+period_rows AS (
+  SELECT ticker, {period} AS period, final_close,
+         row_number() OVER (PARTITION BY ticker, {period}
+                            ORDER BY date DESC, close DESC NULLS FIRST, volume DESC NULLS LAST) AS from_end
+  FROM filled
+),
+closes AS (SELECT ticker, period, final_close AS period_close FROM period_rows WHERE from_end = 1)"""
+
+MONTHLY_RETURNS = "WITH " + RETURNS_CTE + "," + _PERIOD_CLOSES.format(period="CAST(date_trunc('month', date) AS DATE)") + r"""
+SELECT ticker, period AS month, period_close AS month_close,
+       (period_close - lag(period_close) OVER w) * (100.0 / nullif(lag(period_close) OVER w, 0)) AS monthly_return
+FROM closes WINDOW w AS (PARTITION BY ticker ORDER BY period)"""
+
+YEARLY_RETURNS = "WITH " + RETURNS_CTE + "," + _PERIOD_CLOSES.format(period="CAST(year(date) AS INTEGER)") + r"""
+SELECT ticker, period AS year, period_close AS year_close,
+       (period_close - lag(period_close) OVER w) * (100.0 / nullif(lag(period_close) OVER w, 0)) AS yearly_return
+FROM closes WINDOW w AS (PARTITION BY ticker ORDER BY period)"""
+
+MAX_DRAWDOWN = "WITH " + ORDERED_CTE + r""",
+peaks AS (SELECT ticker, final_close, max(final_close) OVER (PARTITION BY ticker ORDER BY pos) AS peak FROM ordered)
+SELECT ticker, max(CASE WHEN peak > 0 THEN (peak - final_close) * 100.0 / peak END) AS max_drawdown
+FROM peaks GROUP BY ticker"""
+
+TOP_DAILY_GAINERS = "WITH " + RETURNS_CTE + r"""
+SELECT date, CAST(rn AS INTEGER) AS rank, ticker, daily_return FROM (
+  SELECT date, ticker, daily_return,
+         row_number() OVER (PARTITION BY date ORDER BY daily_return DESC, ticker) AS rn
+  FROM returns WHERE daily_return IS NOT NULL
+) WHERE rn <= 3"""
+
+MOST_TRADED_BY_YEAR = "WITH " + RETURNS_CTE + r""",
+means AS (SELECT CAST(year(date) AS INTEGER) AS year, ticker, avg(traded_value) AS average_traded_value
+          FROM returns GROUP BY ALL)
+SELECT year, ticker, average_traded_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY average_traded_value DESC NULLS LAST, ticker) AS rn FROM means
+) WHERE rn = 1"""
+
+MARKET_BETA = "WITH " + RETURNS_CTE + r""",
+averages AS (SELECT date, avg(daily_return) AS average_return FROM returns GROUP BY date),
+pairs AS (
+  SELECT r.ticker,
+         CASE WHEN r.daily_return IS NOT NULL AND a.average_return IS NOT NULL THEN a.average_return END AS x,
+         CASE WHEN r.daily_return IS NOT NULL AND a.average_return IS NOT NULL THEN r.daily_return END AS y
+  FROM returns r LEFT JOIN averages a ON a.date = r.date
+)
+SELECT ticker, CAST(count(x) AS BIGINT) AS pairs,
+       CASE WHEN count(x) >= 30 AND var_samp(x) <> 0 THEN covar_samp(x, y) / var_samp(x) END AS beta
+FROM pairs GROUP BY ticker"""
+
+# Written as a recursion, one return at a time, rather than a closed form.
+EWMA_VOLATILITY = "WITH RECURSIVE " + ORDERED_CTE + r""",
+seq AS (
+  SELECT ticker, date, daily_return, row_number() OVER (PARTITION BY ticker ORDER BY pos) AS k
+  FROM ordered WHERE daily_return IS NOT NULL
+),
+state AS (
+  SELECT ticker, k, daily_return * daily_return AS v FROM seq WHERE k = 1
+  UNION ALL
+  SELECT s.ticker, s.k, 0.94 * st.v + 0.06 * s.daily_return * s.daily_return
+  FROM state st JOIN seq s ON s.ticker = st.ticker AND s.k = st.k + 1
+)
+SELECT s.ticker, s.date, s.daily_return, sqrt(st.v) * sqrt(252) AS ewma_vol
+FROM seq s JOIN state st ON st.ticker = s.ticker AND st.k = s.k"""
+
+CROSS_SECTIONAL_DISPERSION = "WITH " + RETURNS_CTE + r"""
+SELECT date, CAST(count(daily_return) AS BIGINT) AS returns, avg(daily_return) AS average_return,
+       stddev_samp(daily_return) AS dispersion
+FROM returns GROUP BY date"""
