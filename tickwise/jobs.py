@@ -439,3 +439,70 @@ def query_published_year(spark: SparkSession, folder: str, year: int = 2024) ->
     """Rows of the published average_daily_return for one year, reading one partition."""
     table = publish_average_daily_return(spark, folder)
     return table.where(F.col("year") == F.lit(year))
+
+
+# -- keyed table, incremental loads and streams ---------------------------------
+
+def _state_root(spark: SparkSession, folder: str, name: str) -> str:
+    from tickwise.plans import locations
+
+    return f"{locations.results_root(spark, folder)}/{name}"
+
+
+def merge_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert all accepted lines into the keyed (ticker, date) table; the table read back."""
+    from tickwise.plans import keyed_table
+
+    path = _state_root(spark, folder, "price_history")
+    keyed_table.upsert_prices(spark, path, price_lines(spark, folder))
+    return keyed_table.read_keyed_prices(spark, path)
+
+
+def incremental_price_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load files not loaded before into the clean price table; the table read back."""
+    from tickwise.plans import incremental
+
+    root = _state_root(spark, folder, "incremental_load")
+    incremental.load_new_files(spark, price_lines(spark, folder), root)
+    return incremental.loaded_prices(spark, root)
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+
+
+def streaming_fill_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill kept current by a stream of price files; the fill table read back."""
+    from tickwise.streaming.prices import FillState, price_line_stream
+
+    state = FillState(_state_root(spark, folder, "stream_fill"))
+    _run_stream(state.start(price_line_stream(spark, folder)))
+    return state.filled(spark)
+
+
+def streaming_average_daily_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily return kept current by a stream of price files, late lines revising dates."""
+    from tickwise.streaming.prices import FillState, price_line_stream
+
+    state = FillState(_state_root(spark, folder, "stream_average"))
+    _run_stream(state.start(price_line_stream(spark, folder)))
+    return state.average_daily_return(spark)
+
+
+def streaming_rejected_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of lines read, rejected and kept over a stream of price files."""
+    from tickwise.streaming.prices import RejectedCounts, price_line_stream
+
+    counts = RejectedCounts(_state_root(spark, folder, "stream_counts"))
+    _run_stream(counts.start(price_line_stream(spark, folder)))
+    return counts.counts(spark)
+
+
+def streaming_merge_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed price table upserted by every micro-batch of a stream of price files."""
+    from tickwise.plans import keyed_table
+    from tickwise.streaming.prices import MergedPrices, price_line_stream
+
+    merged = MergedPrices(_state_root(spark, folder, "stream_merge"))
+    _run_stream(merged.start(price_line_stream(spark, folder)))
+    return keyed_table.read_keyed_prices(spark, merged.table)

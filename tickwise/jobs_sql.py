@@ -408,3 +408,18 @@ CROSS_SECTIONAL_DISPERSION = "WITH " + RETURNS_CTE + r"""
 SELECT date, CAST(count(daily_return) AS BIGINT) AS returns, avg(daily_return) AS average_return,
        stddev_samp(daily_return) AS dispersion
 FROM returns GROUP BY date"""
+
+MERGE_PRICE_HISTORY = "WITH " + CLEAN_CTE + r"""
+SELECT ticker, date, close, volume, received_at, source_file, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+  FROM clean
+) WHERE rn = 1"""
+
+INCREMENTAL_PRICE_LOAD = "WITH " + DEDUP_TYPED_CTE + r"""
+SELECT source_file, line_no, date, ticker, close, volume FROM dclean"""
+
+# A stream that has processed every line ends where the batch jobs are.
+STREAMING_FILL_CLOSE = FILL_CLOSE
+STREAMING_AVERAGE_DAILY_RETURN = AVERAGE_DAILY_RETURN
+STREAMING_REJECTED_COUNT = REJECTED_ROW_COUNT
+STREAMING_MERGE_PRICES = MERGE_PRICE_HISTORY
