@@ -506,3 +506,12 @@ def streaming_merge_prices(spark: SparkSession, folder: str) -> DataFrame:
     merged = MergedPrices(_state_root(spark, folder, "stream_merge"))
     _run_stream(merged.start(price_line_stream(spark, folder)))
     return keyed_table.read_keyed_prices(spark, merged.table)
+
+
+def return_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Tickers grouped by k-means over statistics of their daily returns."""
+    from tickwise.operators import clusters
+
+    rows = with_returns(spark, folder)
+    features = clusters.return_features(rows, metrics.average_daily_return(rows))
+    return clusters.cluster_tickers(features, k=k)
