@@ -515,3 +515,10 @@ def return_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     rows = with_returns(spark, folder)
     features = clusters.return_features(rows, metrics.average_daily_return(rows))
     return clusters.cluster_tickers(features, k=k)
+
+
+def return_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of daily returns for ticker pairs of a venue with at least 60 common dates."""
+    from tickwise.operators import correlation
+
+    return correlation.return_correlation_pairs(rows_with_listing(spark, folder), min_common=60)

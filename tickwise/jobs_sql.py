@@ -423,3 +423,12 @@ STREAMING_FILL_CLOSE = FILL_CLOSE
 STREAMING_AVERAGE_DAILY_RETURN = AVERAGE_DAILY_RETURN
 STREAMING_REJECTED_COUNT = REJECTED_ROW_COUNT
 STREAMING_MERGE_PRICES = MERGE_PRICE_HISTORY
+
+# Written as the direct pairing of every two tickers on every common date.
+RETURN_CORRELATION_PAIRS = "WITH " + WITH_LISTING_CTE + r""",
+vals AS (SELECT exchange, ticker, date, avg(daily_return) AS v FROM with_listing
+         WHERE exchange IS NOT NULL AND daily_return IS NOT NULL GROUP BY ALL)
+SELECT a.exchange, a.ticker AS ticker_a, b.ticker AS ticker_b, CAST(count(*) AS BIGINT) AS common_dates,
+       CASE WHEN var_pop(a.v) > 0 AND var_pop(b.v) > 0 THEN corr(a.v, b.v) END AS correlation
+FROM vals a JOIN vals b ON a.exchange = b.exchange AND a.date = b.date AND a.ticker < b.ticker
+GROUP BY ALL HAVING count(*) >= 60"""
