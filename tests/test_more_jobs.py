@@ -40,6 +40,7 @@ JOBS = [
     ("market_beta", jobs_sql.MARKET_BETA),
     ("ewma_volatility", jobs_sql.EWMA_VOLATILITY),
     ("cross_sectional_dispersion", jobs_sql.CROSS_SECTIONAL_DISPERSION),
+    ("split_candidates", jobs_sql.SPLIT_CANDIDATES),
 ]
 
 

@@ -522,3 +522,8 @@ def return_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
     from tickwise.operators import correlation
 
     return correlation.return_correlation_pairs(rows_with_listing(spark, folder), min_common=60)
+
+
+def split_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely unadjusted splits: one-day moves to about 1/2, 1/3, 1/4 or 2, 3, 4 times the close."""
+    return analytics.split_candidates(filled(spark, folder))

@@ -432,3 +432,21 @@ SELECT a.exchange, a.ticker AS ticker_a, b.ticker AS ticker_b, CAST(count(*) AS
        CASE WHEN var_pop(a.v) > 0 AND var_pop(b.v) > 0 THEN corr(a.v, b.v) END AS correlation
 FROM vals a JOIN vals b ON a.exchange = b.exchange AND a.date = b.date AND a.ticker < b.ticker
 GROUP BY ALL HAVING count(*) >= 60"""
+
+SPLIT_CANDIDATES = "WITH " + RETURNS_CTE + r""",
+moves AS (
+  SELECT ticker, date, prev_date, prev_close, close, close / prev_close AS ratio FROM filled
+  WHERE close > 0 AND prev_close > 0
+),
+labelled AS (
+  SELECT *,
+         CASE WHEN abs(ratio * 2 - 1) <= 0.03 OR abs(ratio * 3 - 1) <= 0.03 OR abs(ratio * 4 - 1) <= 0.03 THEN 'split'
+              WHEN abs(ratio / 2 - 1) <= 0.03 OR abs(ratio / 3 - 1) <= 0.03 OR abs(ratio / 4 - 1) <= 0.03 THEN 'reverse'
+         END AS kind,
+         CASE WHEN abs(ratio * 2 - 1) <= 0.03 OR abs(ratio / 2 - 1) <= 0.03 THEN 2
+              WHEN abs(ratio * 3 - 1) <= 0.03 OR abs(ratio / 3 - 1) <= 0.03 THEN 3
+              WHEN abs(ratio * 4 - 1) <= 0.03 OR abs(ratio / 4 - 1) <= 0.03 THEN 4
+         END AS factor
+  FROM moves
+)
+SELECT * FROM labelled WHERE kind IS NOT NULL"""

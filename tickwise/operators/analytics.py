@@ -368,3 +368,32 @@ def approx_median_daily_return(returns: DataFrame, accuracy: int = 10_000) -> Da
 def approx_distinct_tickers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per date: the approximate number of distinct ticker texts (HyperLogLog++)."""
     return clean.groupBy("date").agg(F.approx_count_distinct("ticker", rsd).alias("distinct_tickers"))
+
+
+# -- splits -----------------------------------------------------------------------
+
+SPLIT_FACTORS = (2, 3, 4)
+
+
+def split_candidates(filled: DataFrame, tolerance: float = 0.03) -> DataFrame:
+    """Priced rows whose close moved to about 1/f or f times the previous close, f in 2, 3, 4.
+
+    Prices are not adjusted for splits, so a split shows as a one-day fall
+    to a half, a third or a quarter (a reverse split as a rise by the same
+    factors).  A row qualifies when close * f / prev_close, or
+    close / (f * prev_close) for a reverse split, lies within ``tolerance``
+    of 1; both closes must be positive.  A per-row filter, no shuffle.
+    """
+    ratio = F.col("close") / F.col("prev_close")
+    kind = F.lit(None).cast("string")
+    factor = F.lit(None).cast("int")
+    for f in SPLIT_FACTORS:
+        is_split = F.abs(ratio * f - 1) <= tolerance
+        is_reverse = F.abs(ratio / f - 1) <= tolerance
+        kind = F.when(kind.isNull() & is_split, F.lit("split")).when(kind.isNull() & is_reverse, F.lit("reverse")).otherwise(kind)
+        factor = F.when(factor.isNull() & (is_split | is_reverse), F.lit(f)).otherwise(factor)
+    priced = filled.where((F.col("close") > 0) & (F.col("prev_close") > 0))
+    return (
+        priced.select("ticker", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"), kind.alias("kind"), factor.alias("factor"))
+        .where(F.col("kind").isNotNull())
+    )
