@@ -103,13 +103,16 @@ def fill_close(clean: DataFrame, leading: str = "drop", key: str = SERIES_KEY) -
     if leading not in ("drop", "keep"):
         raise ValueError("leading must be 'drop' or 'keep'")
     base = with_bucket(clean.select(key, "date", "close", "volume"), key)
+    # volume rides along in the struct: it keeps series order for the maximum
+    # and makes both branches read the same columns, so they share one shuffle
     priced = F.when(
-        F.col("close").isNotNull(), F.struct(F.col("date").alias("date"), F.col("close").alias("close"))
+        F.col("close").isNotNull(),
+        F.struct(F.col("date").alias("date"), F.col("close").alias("close"), F.col("volume").alias("volume")),
     )
     before = local_window(key).rowsBetween(Window.unboundedPreceding, -1)
     rows = base.withColumn("_prev", F.last(priced, ignorenulls=True).over(before))
-    # Latest priced (date, close) of each month; max of the struct is the last
-    # priced row in series order because priced rows sort by close ascending.
+    # Latest priced (date, close, volume) of each month: the maximum of the
+    # struct is the last priced row in series order.
     month_last = base.groupBy(key, BUCKET).agg(F.max(priced).alias("_last"))
     carry = month_last.select(key, BUCKET, F.max("_last").over(_earlier_buckets(key)).alias("_carry"))
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
