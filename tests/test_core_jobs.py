@@ -1,4 +1,4 @@
-"""Core jobs compared with their reference SQL in DuckDB over the same tables."""
+"""Core jobs compared with their DuckDB statements over the same tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,6 @@ CORE = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CORE, ids=[c[0] for c in CORE])
-def test_job_matches_reference_sql(spark, scale, name, sql):
+def test_job_matches_duckdb_statement(spark, scale, name, sql):
     folder = table_folder(scale)
     assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql, rel=1e-9, abs_tol=1e-7)

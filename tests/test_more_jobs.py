@@ -1,4 +1,4 @@
-"""Validation, listing, calendar and analytics jobs compared with reference SQL in DuckDB."""
+"""Validation, listing, calendar and analytics jobs compared with their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -41,12 +41,13 @@ JOBS = [
     ("ewma_volatility", jobs_sql.EWMA_VOLATILITY),
     ("cross_sectional_dispersion", jobs_sql.CROSS_SECTIONAL_DISPERSION),
     ("split_candidates", jobs_sql.SPLIT_CANDIDATES),
+    ("price_coverage_by_ticker", jobs_sql.PRICE_COVERAGE_BY_TICKER),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_job_matches_reference_sql(spark, scale, name, sql):
+def test_job_matches_duckdb_statement(spark, scale, name, sql):
     folder = table_folder(scale)
     assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql, rel=1e-9, abs_tol=1e-7)
 

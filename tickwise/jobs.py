@@ -527,3 +527,8 @@ def return_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def split_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Likely unadjusted splits: one-day moves to about 1/2, 1/3, 1/4 or 2, 3, 4 times the close."""
     return analytics.split_candidates(filled(spark, folder))
+
+
+def price_coverage_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: cleaned lines, priced lines, distinct dates and first and last date."""
+    return validation.price_coverage_by_ticker(cleaned(spark, folder))

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`tickwise.jobs`, written for DuckDB.
+"""Expected results of the jobs in :mod:`tickwise.jobs`, stated in DuckDB SQL.
 
 Each constant states in plain SQL what one job returns, over views named
 ``price_rows``, ``listings`` and ``trading_calendar``.  The test suite runs
@@ -450,3 +450,8 @@ labelled AS (
   FROM moves
 )
 SELECT * FROM labelled WHERE kind IS NOT NULL"""
+
+PRICE_COVERAGE_BY_TICKER = "WITH " + CLEAN_CTE + r"""
+SELECT ticker, CAST(count(*) AS BIGINT) AS lines, CAST(count(close) AS BIGINT) AS priced_lines,
+       CAST(count(DISTINCT date) AS BIGINT) AS dates, min(date) AS first_date, max(date) AS last_date
+FROM clean GROUP BY ticker"""

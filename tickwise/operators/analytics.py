@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.finance import TRADING_DAYS_PER_YEAR, annualize, percent_return
 from tickwise.operators.metrics import top_per_group
-from tickwise.plans.locations import ensure_checkpoint_dir
 from tickwise.operators.series import (
     BUCKET,
     POSITION,
@@ -28,6 +27,7 @@ from tickwise.operators.series import (
     with_series_position,
     with_trailing_rows,
 )
+from tickwise.plans.locations import ensure_checkpoint_dir
 
 
 # -- per-period statistics ----------------------------------------------------
@@ -209,7 +209,7 @@ def ewma_volatility(
     positive weighted terms (exact, no cancellation); each chunk is then an
     affine map v -> a * v + b, and the maps of all earlier chunks are
     composed by a doubling scan over the small per-chunk table, whose
-    number of rounds grows with the logarithm of the longest series.
+    number of passes grows with the logarithm of the longest series.
     """
     d = float(decay)
     ln_d = math.log(d)
@@ -224,8 +224,8 @@ def ewma_volatility(
     upto = Window.partitionBy(key, "_chunk").orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
     weighted = F.lit(1.0 - d) * F.exp(-F.col("_j") * F.lit(ln_d)) * F.col("_sq")
     rows = rows.withColumn("_local", F.exp(F.col("_j") * F.lit(ln_d)) * F.sum(weighted).over(upto))
-    # the per-chunk maps feed a few scan rounds; cut their lineage once so the
-    # rounds do not recompute the fill
+    # the per-chunk maps feed a few scan passes; cut their lineage once so the
+    # passes do not recompute the fill
     spark = returns.sparkSession
     ensure_checkpoint_dir(spark)
 
@@ -235,10 +235,10 @@ def ewma_volatility(
         F.count(F.lit(1)).alias("_m"),
         F.min(F.struct(POSITION, "_sq")).getField("_sq").alias("_first_sq"),
     ).withColumn("_a", F.exp(F.col("_m") * F.lit(ln_d))).checkpoint()
-    rounds = _doubling_rounds(maps)
+    passes = _doubling_passes(maps)
     scanned = maps.select(key, "_chunk", "_a", "_b")
     shift = 1
-    for _ in range(rounds):
+    for _ in range(passes):
         earlier = scanned.select(
             key, (F.col("_chunk") + shift).alias("_chunk"), F.col("_a").alias("_ea"), F.col("_b").alias("_eb")
         )
@@ -265,8 +265,8 @@ def ewma_volatility(
     )
 
 
-def _doubling_rounds(maps: DataFrame) -> int:
-    """Rounds a doubling scan needs to cover the longest series: ceil(log2(chunks))."""
+def _doubling_passes(maps: DataFrame) -> int:
+    """Passes a doubling scan needs to cover the longest series: ceil(log2(chunks))."""
     most = maps.agg(F.max("_chunk")).first()[0]
     chunks = 1 if most is None else int(most) + 1
     return max(0, math.ceil(math.log2(chunks))) if chunks > 1 else 0

@@ -166,3 +166,25 @@ def restated_price_changes(clean_lines: DataFrame) -> DataFrame:
     return per_key.where(F.col("_closes") > 1).select(
         "ticker", "date", "versions", "first_close", "last_close", change.alias("change_pct")
     )
+
+
+# Per-ticker coverage of the cleaned lines, stated in Spark SQL over a DataFrame argument.
+PRICE_COVERAGE_SQL = """
+SELECT ticker,
+       count(*) AS lines,
+       count(close) AS priced_lines,
+       count(DISTINCT date) AS dates,
+       min(date) AS first_date,
+       max(date) AS last_date
+FROM {clean}
+GROUP BY ticker
+"""
+
+
+def price_coverage_by_ticker(clean: DataFrame) -> DataFrame:
+    """Per ticker: lines, lines with a price, distinct dates and the date range.
+
+    Written as SQL with the cleaned frame passed as a parameter, so no view
+    name is registered in the session.
+    """
+    return clean.sparkSession.sql(PRICE_COVERAGE_SQL, clean=clean)

@@ -1,4 +1,4 @@
-"""Readers for delivered price lines and the reference tables."""
+"""Readers for delivered price lines, listings and the trading calendar."""
 
 from tickwise.sources.tables import (
     load_calendar,
