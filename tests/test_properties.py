@@ -117,3 +117,21 @@ def test_core_jobs_run_without_python_evaluation(spark):
 def test_fill_reads_the_price_lines_once(spark):
     plan = _final_plan(jobs.fill_close(spark, table_folder("sf0.001")))
     assert "ReusedExchange" in plan
+
+
+@SLOW
+@given(rows_strategy, st.sampled_from(["drop", "keep"]))
+def test_fused_previous_row_close_equals_separate_pass(spark, rows, leading):
+    df = spark.createDataFrame(rows, SCHEMA)
+    cols = ["ticker", "date", "close", "volume", "final_close", "period_return"]
+    fused = returns.period_return_previous_row(series.fill_close(df, leading=leading, previous_row_close=True))
+    separate = returns.period_return_previous_row(series.fill_close(df, leading=leading))
+    assert _multiset(fused, cols) == _multiset(separate, cols)
+
+
+def test_daily_measures_scan_rows_in_one_window(spark):
+    from tickwise.plans.daily_job import per_row_measures
+
+    lines = spark.read.parquet(table_folder("sf0.001") + "/price_rows.parquet")
+    plan = per_row_measures(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [last(") == 1

@@ -28,8 +28,8 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_prices(price_lines(spark, folder))
 
 
-def filled(spark: SparkSession, folder: str, leading: str = "drop") -> DataFrame:
-    return series.fill_close(cleaned(spark, folder), leading=leading)
+def filled(spark: SparkSession, folder: str, leading: str = "drop", previous_row_close: bool = False) -> DataFrame:
+    return series.fill_close(cleaned(spark, folder), leading=leading, previous_row_close=previous_row_close)
 
 
 def with_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def most_volatile(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_return_previous_row(spark: SparkSession, folder: str) -> DataFrame:
     """Filled close against the raw close of the previous filled row (one-row horizon)."""
-    return returns.period_return_previous_row(filled(spark, folder)).select("ticker", "date", "period_return")
+    return returns.period_return_previous_row(filled(spark, folder, previous_row_close=True)).select("ticker", "date", "period_return")
 
 
 def period_return_30_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def period_return_30_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_period_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The three (ticker, date) rows with the highest one-row period return."""
-    return metrics.top_period_returns(returns.period_return_previous_row(filled(spark, folder)), 3)
+    return metrics.top_period_returns(returns.period_return_previous_row(filled(spark, folder, previous_row_close=True)), 3)
 
 
 # -- validation ------------------------------------------------------------------
@@ -380,7 +380,7 @@ def publish_period_return(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the one-row period return partitioned by year, month and day; read back."""
     from tickwise.plans import publish as pub
 
-    rows = returns.period_return_previous_row(filled(spark, folder)).select("ticker", "date", "period_return")
+    rows = returns.period_return_previous_row(filled(spark, folder, previous_row_close=True)).select("ticker", "date", "period_return")
     return _publish_one(spark, folder, pub.PERIOD_RETURN, pub.with_date_parts(rows))
 
 

@@ -35,8 +35,13 @@ def period_return_previous_row(filled: DataFrame) -> DataFrame:
     """Filled close against the raw close of the previous filled row.
 
     The base is the unfilled close, so the row after a gap gets NULL.  The
-    horizon is one row whatever the period is called.
+    horizon is one row whatever the period is called.  A fill made with
+    ``previous_row_close=True`` already carries the base.
     """
+    if "prev_row_close" in filled.columns:
+        return filled.withColumn("period_return", percent_return("final_close", "prev_row_close")).drop(
+            "prev_row_close"
+        )
     with_base = with_previous_row(filled, F.col("close"), "_base")
     return with_base.withColumn("period_return", percent_return("final_close", "_base")).drop("_base")
 

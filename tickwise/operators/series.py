@@ -86,7 +86,9 @@ def last_row_key(value: Column) -> Column:
     )
 
 
-def fill_close(clean: DataFrame, leading: str = "drop", key: str = SERIES_KEY) -> DataFrame:
+def fill_close(
+    clean: DataFrame, leading: str = "drop", key: str = SERIES_KEY, previous_row_close: bool = False
+) -> DataFrame:
     """Carry each ticker's last known close forward over gaps of any length.
 
     Adds prev_date and prev_close, the date and close of the nearest earlier
@@ -99,6 +101,13 @@ def fill_close(clean: DataFrame, leading: str = "drop", key: str = SERIES_KEY) -
     ticker's first close, or tickers never priced); ``leading='keep'`` keeps
     them with NULLs.  The result keeps the ``series_bucket`` column and is
     partitioned by (ticker, series_bucket) for the scans that follow.
+
+    ``previous_row_close=True`` also adds prev_row_close, the raw close of
+    the previous row in series order (NULL when that row has none, and for
+    a series' first row), computed in the same window and month summary as
+    the fill instead of a second pass over all rows.  Dropped leading rows
+    have no close, so the previous kept row and the previous raw row give
+    the same value.
     """
     if leading not in ("drop", "keep"):
         raise ValueError("leading must be 'drop' or 'keep'")
@@ -109,12 +118,29 @@ def fill_close(clean: DataFrame, leading: str = "drop", key: str = SERIES_KEY) -
         F.col("close").isNotNull(),
         F.struct(F.col("date").alias("date"), F.col("close").alias("close"), F.col("volume").alias("volume")),
     )
-    before = local_window(key).rowsBetween(Window.unboundedPreceding, -1)
+    window = local_window(key)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
     rows = base.withColumn("_prev", F.last(priced, ignorenulls=True).over(before))
     # Latest priced (date, close, volume) of each month: the maximum of the
     # struct is the last priced row in series order.
-    month_last = base.groupBy(key, BUCKET).agg(F.max(priced).alias("_last"))
-    carry = month_last.select(key, BUCKET, F.max("_last").over(_earlier_buckets(key)).alias("_carry"))
+    summaries = [F.max(priced).alias("_last")]
+    carries = [F.max("_last").over(_earlier_buckets(key)).alias("_carry")]
+    extra = []
+    if previous_row_close:
+        # the lagged struct is NULL only for a month's first row, which takes
+        # the last row of the month before
+        rows = rows.withColumn("_lag_row", F.lag(F.struct(F.col("close").alias("close"))).over(window))
+        summaries.append(F.max(last_row_key(F.col("close"))).alias("_row_last"))
+        carries.append(
+            F.lag("_row_last").over(Window.partitionBy(key).orderBy(BUCKET)).getField("value").alias("_row_carry")
+        )
+        extra.append(
+            F.when(F.col("_lag_row").isNull(), F.col("_row_carry"))
+            .otherwise(F.col("_lag_row").getField("close"))
+            .alias("prev_row_close")
+        )
+    month_last = base.groupBy(key, BUCKET).agg(*summaries)
+    carry = month_last.select(key, BUCKET, *carries)
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     filled = rows.join(carry, [key, BUCKET], "left").select(
         key,
@@ -124,6 +150,7 @@ def fill_close(clean: DataFrame, leading: str = "drop", key: str = SERIES_KEY) -
         prev.getField("date").alias("prev_date"),
         prev.getField("close").alias("prev_close"),
         F.coalesce(F.col("close"), prev.getField("close")).alias("final_close"),
+        *extra,
         BUCKET,
     )
     if leading == "drop":

@@ -44,7 +44,7 @@ class DailyJobResult:
 
 def per_row_measures(lines: DataFrame) -> DataFrame:
     """Filled rows with daily_return, traded_value and the one-row period_return."""
-    filled = series.fill_close(cleaning.clean_prices(lines))
+    filled = series.fill_close(cleaning.clean_prices(lines), previous_row_close=True)
     measured = returns.traded_value(returns.daily_return(filled))
     return returns.period_return_previous_row(measured)
 
