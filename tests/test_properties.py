@@ -135,3 +135,25 @@ def test_daily_measures_scan_rows_in_one_window(spark):
     lines = spark.read.parquet(table_folder("sf0.001") + "/price_rows.parquet")
     plan = per_row_measures(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [last(") == 1
+
+
+def test_many_copies_of_a_line_expand_exactly(spark):
+    n = series.COPY_CHUNK + 4_465
+    lines = spark.range(n).select(
+        F.lit("B").alias("ticker"),
+        F.lit(dt.date(2024, 1, 2)).alias("date"),
+        F.lit(7.0).alias("close"),
+        F.lit(3.0).alias("volume"),
+    )
+    filled = series.fill_close(lines, previous_row_close=True)
+    counts = filled.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("prev_date").alias("with_prev"),
+        F.count("prev_row_close").alias("with_prev_row"),
+    ).first()
+    assert (counts["rows"], counts["with_prev"], counts["with_prev_row"]) == (n, n - 1, n - 1)
+
+
+def test_copies_collapse_before_the_series_shuffle(spark):
+    plan = jobs.fill_close(spark, table_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan

@@ -111,12 +111,23 @@ def fill_close(
     """
     if leading not in ("drop", "keep"):
         raise ValueError("leading must be 'drop' or 'keep'")
-    base = with_bucket(clean.select(key, "date", "close", "volume"), key)
-    # volume rides along in the struct: it keeps series order for the maximum
-    # and makes both branches read the same columns, so they share one shuffle
+    # Exact copies (same ticker, date, close and volume) collapse into one row
+    # with a count before anything moves: the partial aggregate runs map-side,
+    # so a line delivered many times is never shuffled, sorted or windowed as
+    # many rows.  The fill runs over distinct rows; copies are expanded after.
+    distinct = clean.groupBy(key, "date", "close", "volume").agg(F.count(F.lit(1)).alias("_copies"))
+    base = with_bucket(distinct, key)
+    # volume rides along in the struct to keep series order for the maximum;
+    # the copy count never decides it (distinct rows differ before it) but
+    # makes both branches read the same columns, so they share one shuffle
     priced = F.when(
         F.col("close").isNotNull(),
-        F.struct(F.col("date").alias("date"), F.col("close").alias("close"), F.col("volume").alias("volume")),
+        F.struct(
+            F.col("date").alias("date"),
+            F.col("close").alias("close"),
+            F.col("volume").alias("volume"),
+            F.col("_copies").alias("copies"),
+        ),
     )
     window = local_window(key)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -125,7 +136,6 @@ def fill_close(
     # struct is the last priced row in series order.
     summaries = [F.max(priced).alias("_last")]
     carries = [F.max("_last").over(_earlier_buckets(key)).alias("_carry")]
-    extra = []
     if previous_row_close:
         # the lagged struct is NULL only for a month's first row, which takes
         # the last row of the month before
@@ -134,15 +144,19 @@ def fill_close(
         carries.append(
             F.lag("_row_last").over(Window.partitionBy(key).orderBy(BUCKET)).getField("value").alias("_row_carry")
         )
-        extra.append(
-            F.when(F.col("_lag_row").isNull(), F.col("_row_carry"))
-            .otherwise(F.col("_lag_row").getField("close"))
-            .alias("prev_row_close")
-        )
     month_last = base.groupBy(key, BUCKET).agg(*summaries)
     carry = month_last.select(key, BUCKET, *carries)
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    filled = rows.join(carry, [key, BUCKET], "left").select(
+    copies = expand_copies(rows.join(carry, [key, BUCKET], "left"))
+    # The first copy of a row sees the rows before it; a later copy of a
+    # priced row sees the copy just before it, that is the row itself.
+    first = F.col("_first_copy")
+    own = F.when(F.col("close").isNotNull(), priced)
+    prev = F.when(first | F.col("close").isNull(), F.coalesce(F.col("_prev"), F.col("_carry"))).otherwise(own)
+    extra = []
+    if previous_row_close:
+        earlier = F.when(F.col("_lag_row").isNull(), F.col("_row_carry")).otherwise(F.col("_lag_row").getField("close"))
+        extra.append(F.when(first, earlier).otherwise(F.col("close")).alias("prev_row_close"))
+    filled = copies.select(
         key,
         "date",
         "close",
@@ -158,6 +172,22 @@ def fill_close(
     return filled
 
 
+COPY_CHUNK = 1 << 16
+
+
+def expand_copies(df: DataFrame, count: str = "_copies") -> DataFrame:
+    """One row per copy of each row of ``df`` (``count`` copies), flagging the first as ``_first_copy``.
+
+    Copies are generated in chunks of at most ``COPY_CHUNK``, so no array
+    grows with the number of copies; generation streams and keeps the
+    input's partitioning.
+    """
+    chunked = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / COPY_CHUNK))))
+    in_chunk = F.least(F.lit(COPY_CHUNK).cast("long"), F.col(count) - F.col("_chunk") * COPY_CHUNK)
+    expanded = chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+    return expanded.withColumn("_first_copy", (F.col("_chunk") == 0) & (F.col("_copy") == 1)).drop("_chunk", "_copy")
+
+
 def with_previous_row(df: DataFrame, value: Column, name: str, key: str = SERIES_KEY) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the same series, NULL for the first.
 

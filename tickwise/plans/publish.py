@@ -74,13 +74,15 @@ def write_partitioned(df: DataFrame, path: str, table: ResultTable) -> None:
     Rows are range-partitioned on the partition keys followed by the row
     key, so every task holds a balanced, contiguous run of folders: a folder
     gets files from few tasks, and a heavy folder value is split between
-    tasks instead of landing in one.  The task count is the session's
-    shuffle partition count, which the cluster sizes for its data.
+    tasks instead of landing in one.  A row id ends the range key, so even
+    many copies of one row are split between tasks.  The task count is the
+    session's shuffle partition count, which the cluster sizes for its data.
     """
     parts = [c for c, _ in table.partition_columns]
     order = parts + [c for c in table.row_key if c not in parts]
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    out = df.select(*table.columns).repartitionByRange(tasks, *order)
+    out = df.select(*table.columns, F.monotonically_increasing_id().alias("_row_id"))
+    out = out.repartitionByRange(tasks, *order, "_row_id").drop("_row_id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
