@@ -1,27 +1,32 @@
 """Where jobs keep their published tables and working state.
 
 Jobs write only below a shared root that the cluster names: the session's
-``spark.checkpoint.dir`` when set, otherwise its warehouse directory.  Both
-are cluster-wide locations; nothing is written to a machine-local folder.
+``spark.checkpoint.dir`` when set, otherwise the warehouse directory that the
+session was given.  Both must be cluster-wide locations.  A session on one
+machine may leave both unset; on a cluster that is an error, because tables
+written to one machine's disk would be missing on the others.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "tickwise"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared working location."""
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a shared location")
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoints:
+        return checkpoints.rstrip("/")
+    context_conf = spark.sparkContext.getConf()
+    if context_conf.contains("spark.sql.warehouse.dir") or spark.sparkContext.master.startswith("local"):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def results_root(spark: SparkSession, source: str) -> str:
@@ -45,3 +50,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = posixpath.join(shared_root(spark), "_checkpoints")
     sc.setCheckpointDir(path)
     return path
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new folder name below the shared root; no two calls give the same one."""
+    return posixpath.join(shared_root(spark), "tickwise-work", f"{label}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to shared storage and read it back.
+
+    Later steps then see one fixed set of rows, read only the columns they
+    need, and do not repeat the work behind it when an executor is lost.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
