@@ -28,29 +28,52 @@ _workers: dict[int, ChunkEncoder] = {}
 
 
 class ChunkEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
+
+    New chunks are encoded in one call, joined by a special token that no
+    chunk contains; the library splits a text at such tokens before anything
+    else, so the ids between two of them are those of one chunk.
+    """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # a control string inside a text is ordinary text
+        self.joint = Tokenizer.from_str(model)
+        special = {t.content: i for i, t in self.joint.get_added_tokens_decoder().items() if t.special}
+        self.special = list(special)
+        self.border, self.border_id = next(iter(special.items()), (None, None))
+        self.plain = Tokenizer.from_str(model)
+        self.plain.encode_special_tokens = True  # a control string inside a text is ordinary text
         self.known: dict[str, bytes] = {}
 
+    def learn(self, chunks: list[str]) -> None:
+        """Add the ids of new chunks to the table."""
+        if self.border is None:
+            plain, joint = chunks, []
+        else:
+            plain = [c for c in chunks if any(s in c for s in self.special)]
+            joint = [c for c in chunks if c not in set(plain)] if plain else chunks
+        for chunk, encoded in zip(plain, self.plain.encode_batch(plain, add_special_tokens=False)):
+            self.known[chunk] = np.array(encoded.ids, dtype="<u4").tobytes()
+        if joint:
+            text = self.border.join(joint)
+            ids = np.array(self.joint.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            borders = (4 * np.flatnonzero(ids == self.border_id)).tolist()
+            raw = ids.tobytes()
+            edges = zip([0, *(b + 4 for b in borders)], [*borders, len(raw)])
+            self.known.update(zip(joint, [raw[a:b] for a, b in edges], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [CHUNK.findall(t) for t in texts]
         if len(self.known) > MAX_KEPT_CHUNKS:
             self.known.clear()
-        table = self.known
-        new = list({c for parts in chunks for c in parts if c not in table})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {c: np.array(e.ids, dtype="<u4").tobytes() for c, e in zip(new, encoded)}
-        table.update(found)
-        out = [b"".join(map(table.__getitem__, parts)) for parts in chunks]
+        new = list(set().union(*chunks).difference(self.known))
+        self.learn(new)
+        out = [b"".join(map(self.known.__getitem__, parts)) for parts in chunks]
         for c in new:
             if len(c) > MAX_KEPT_CHARS:
-                del table[c]
+                del self.known[c]
         return out
 
 
