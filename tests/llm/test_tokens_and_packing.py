@@ -17,7 +17,7 @@ from tickwise.llm import packing, queries, token_files, tokens
 TEXTS = [
     None, "", " ", "one  two\n\n three\t", "a<|endoftext|>b", "é ü 漢字  x  y\x1cz", "it's 12 o'clock!  ",
     "word " * 3000, "x" * 5000, "same", "same", "\r\n \r\nend",
-]
+]
 
 
 @pytest.fixture(scope="module")

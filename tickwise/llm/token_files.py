@@ -27,7 +27,7 @@ from tickwise.llm.tokens import slices, worker_encoder
 SELECTORS = (
     (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7),
     (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60),
-)
+)
 ESCAPE = 15
 GROUP = 240
 BLOCK = (
@@ -125,7 +125,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     names=["part", "start", "doc_ids", "lengths", "words", "groups", "exceptions"],
                 )
 
-    ordered = source.orderBy("doc_id", "text").withColumn("part", F.spark_partition_id())
+    # only doc_id sets the ranges, so no text is sampled for them
+    ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = ordered.withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(encode, BLOCK).write.parquet(path)
 
 
