@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import chat, packing, quality, token_files, tokens
+from tickwise.llm import chat, near_duplicates, packing, quality, token_files, tokens
 from tickwise.plans.locations import saved, scratch_path
 from tickwise.sources.tables import table_path
 
@@ -72,3 +72,8 @@ def chat_formatting(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(-1, 0, "user", hostile), (-1, 1, "assistant", hostile)]
     columns = ("conv_id", "turn", "role", "text")
     return digest_chats(turns.select(*columns).unionByName(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least 80 percent of their four-word shingles."""
+    return near_duplicates.near_duplicates(load_documents(spark, folder), shingle_words=4)
