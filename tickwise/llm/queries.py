@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import chat, near_duplicates, packing, quality, token_files, tokens
+from tickwise.llm import chat, near_duplicates, packing, quality, repeats, token_files, tokens
 from tickwise.plans.locations import saved, scratch_path
 from tickwise.sources.tables import table_path
 
@@ -77,3 +77,8 @@ def chat_formatting(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least 80 percent of their four-word shingles."""
     return near_duplicates.near_duplicates(load_documents(spark, folder), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every repeated 400-byte string is removed."""
+    return repeats.remove_repeats(load_documents(spark, folder), 400).drop("kept_text")
