@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import chat, near_duplicates, packing, quality, repeats, token_files, tokens
+from tickwise.llm import chat, embeddings, near_duplicates, packing, quality, repeats, token_files, tokens
 from tickwise.plans.locations import saved, scratch_path
 from tickwise.sources.tables import table_path
 
@@ -82,3 +82,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every repeated 400-byte string is removed."""
     return repeats.remove_repeats(load_documents(spark, folder), 400).drop("kept_text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.95 or more."""
+    return embeddings.similar_embeddings(spark.read.parquet(table_path(folder, "embeddings")), 0.95)
