@@ -8,7 +8,19 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import chat, embeddings, near_duplicates, packing, quality, repeats, token_files, tokens
+from tickwise.llm import (
+    chat,
+    embeddings,
+    lines,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    repeats,
+    scoring,
+    token_files,
+    tokens,
+)
 from tickwise.plans.locations import saved, scratch_path
 from tickwise.sources.tables import table_path
 
@@ -32,8 +44,8 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize, cut and pack documents; one row for each piece with a checksum of its ids."""
-    pieces = tokens.token_pieces(docs, tokenizer_file(), END_OF_TEXT, SEQUENCE_TOKENS)
-    digests = saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    cut = tokens.token_pieces(docs, tokenizer_file(), END_OF_TEXT, SEQUENCE_TOKENS)
+    digests = saved(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack_pieces(digests, ["doc_id", "piece"], SEQUENCE_TOKENS)
 
 
@@ -87,3 +99,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of 0.95 or more."""
     return embeddings.similar_embeddings(spark.read.parquet(table_path(folder, "embeddings")), 0.95)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without repeated and nearly repeated lines."""
+    return lines.remove_repeated_lines(load_documents(spark, folder))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of each document's piece ids, and whether decoding gives back its text."""
+    docs = load_documents(spark, folder)
+    # a hash of the text travels in the key, so that it can be compared without a join
+    coded = pieces.encode_pieces(
+        docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("doc_id"), "text"),
+        tokenizer_file("piece_bpe_32k.model"),
+    )
+    same = F.xxhash64("decoded") == F.col("doc_id.hash")
+    return coded.select("doc_id.doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), same.alias("round_trip"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document against those labelled as good."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return scoring.score_documents(load_documents(spark, folder), labels.where("quality = 1 and toxic = 0"))
