@@ -8,14 +8,16 @@ it reaches the wanted similarity falls below ``MISS``.  Survivors are compared
 on their full sets.
 
 A band can hold very many near copies.  So documents are first compared only
-with the smallest one of their bands.  Once these links are joined to
-components, the pairs left are those in one band but in different components,
-and all of them are compared.
+with one leader of each of their bands, and the links found are joined to
+components.  Pairs in one band but in different components are still open.
+While there are many of them and new leaders go on finding links, this is
+repeated; then all open pairs are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from math import comb
 
 import numpy as np
@@ -32,6 +34,8 @@ from tickwise.plans.locations import saved
 BANDS, ROWS = 36, 6
 MISS = 1e-6
 BATCH = 24
+#: All open pairs are compared once there are at most so many for each row of the bands.
+OPEN_PAIRS = 1
 _rng = np.random.default_rng(20240229)
 FACTORS = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -101,8 +105,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     width = 2 * ROWS
     keys = [F.xxhash64(F.lit(b), F.expr(f"substring(value, {b * width + 1}, {width})")) for b in range(BANDS)]
     members = classes.select("id", F.explode(F.array(*keys)).alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
-    members = saved(members.join(shared.select("band", "leader"), "band"), "bands")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = saved(members.join(shared, "band"), "bands")
 
     wanted = members.select("id").distinct()
     sources = docs.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -141,18 +145,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def verified(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, sets, "shingles").where(similar("a_shingles", "b_shingles")).select("a", "b")
 
-    first = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = saved(verified(survivors(first).groupBy("a").agg(F.min("b").alias("b"))), "first-links")
-    found = connected_components(links)
-
-    placed = members.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    placed = saved(placed, "placed-bands")
-    mixed_bands = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).where("open")
-    open_ = placed.join(mixed_bands.select("band"), "band", "left_semi")
-    other = open_.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    across = open_.join(other, "band").where("component < other").select(F.col("id").alias("a"), "b").distinct()
-    links = links.union(saved(verified(survivors(across)), "more-links"))
-    found = connected_components(links)
+    found = links = None
+    final = False
+    for turn in count():
+        # leaders change from turn to turn; the components so far say which pairs are still open
+        placed = members.withColumn("component", F.col("id"))
+        if found is not None:
+            placed = members.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+        placed = saved(placed, "placed-bands")
+        if turn:
+            sizes = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
+            sizes = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+            rows, open_pairs = sizes.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("inside")) / 2).first()
+            if not open_pairs:
+                break
+            final = new_links == 0 or open_pairs <= OPEN_PAIRS * rows
+        if final:
+            mixed_bands = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).where("open")
+            open_ = placed.join(mixed_bands.select("band"), "band", "left_semi")
+            other = open_.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
+            pairs = open_.join(other, "band").where("component < other").select(F.col("id").alias("a"), "b").distinct()
+            new = verified(survivors(pairs))
+        else:
+            leader = F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("leader")
+            pairs = placed.join(placed.groupBy("band").agg(leader), "band").where("component <> leader.component")
+            pairs = survivors(pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
+            new = verified(pairs.groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("b")))
+        new = saved(new, "near-links")
+        new_links = new.count()
+        links = new if links is None else links.union(new)
+        found = connected_components(links)
+        if final:
+            break
 
     groups = classes.join(found, "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component_id")

@@ -48,11 +48,8 @@ def line_fails(line: Column) -> Column:
     menu = (count_of(line, "|»›•") >= 2) & (3 * count_of(line, "|»›•") >= words - 1)
     littered = (symbols >= 3) & (2 * symbols >= words)
     shouting = (count_of(line, "!") >= 4) & (count_of(line, "!") >= words)
-    lower = F.lower(line)
-    boilerplate = F.lit(False)
-    for phrase in BOILERPLATE:
-        boilerplate = boilerplate | lower.contains(phrase)
-    return no_sentence | menu | littered | shouting | (boilerplate & (words <= 40))
+    boilerplate = (words <= 40) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return no_sentence | menu | littered | shouting | boilerplate
 
 
 def repeated_words(table: DataFrame) -> DataFrame:
