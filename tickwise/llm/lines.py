@@ -8,8 +8,9 @@ place differ in that character only; a line that equals a variant of a longer on
 lacks one character.  Either way a group needs only its earliest line, so no
 pairs are formed.
 
-Lines within one edit agree in their first or second half.  Only lines that share
-a half with a line of fitting length get variants.  Everything is Spark's own
+One edit lies in one of the SEGMENTS parts of a line, and all around that part
+is equal.  So a line gets variants only for parts whose surroundings it shares
+with another line, and only that part is varied.  Everything is Spark's own
 functions.
 """
 
@@ -23,68 +24,68 @@ from tickwise.plans.locations import saved
 
 #: One edit in a shorter line makes another line, not a near copy.
 MIN_CHARS = 20
+SEGMENTS = 4
 
 
-def half_keys(line: Column) -> Column:
-    """Hashes of both halves, cut as for a line of this length and of one character less."""
-    n = F.char_length(line)
+def part(line: Column, extra: int | Column, j: int | Column) -> tuple[Column, Column, Column]:
+    """Length without ``extra`` characters, and the start and end of part ``j`` in a line of that length."""
+    length = F.char_length(line) - extra
+    return length, F.floor(length * j / SEGMENTS).cast("int"), F.floor(length * (j + 1) / SEGMENTS).cast("int")
+
+
+def surroundings(line: Column) -> Column:
+    """Hashes of the line without each part, then the same with a part one character longer."""
     keys = []
-    for length in (n, n - 1):
-        half = F.floor(length / 2).cast("int")
-        rest = (length - half).cast("int")
-        keys.append(F.xxhash64(length, F.lit(0), F.left(line, half)))
-        keys.append(F.xxhash64(length, F.lit(1), F.right(line, rest)))
-    return F.when(n >= MIN_CHARS, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+    for extra in (0, 1):
+        for j in range(SEGMENTS):
+            length, start, end = part(line, extra, j)
+            keys.append(F.xxhash64(length, F.lit(j), F.left(line, start), F.right(line, length - end)))
+    return F.when(F.char_length(line) >= MIN_CHARS, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
 
 
 def near_copies(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """k0 and k1 of lines that have an earlier line within one edit.
+    """Those lines, by ``first``, that have an earlier line within one edit.
 
-    ``classes`` has k0, k1, first (doc_id and place) and halves.
+    ``classes`` has first (doc_id and place of a line) and around.
     """
-    halves = classes.select("k0", "k1", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    wanted = halves.join(shared, "half", "left_semi").select("k0", "k1").distinct()
-    wanted = wanted.join(classes.select("k0", "k1", "first"), ["k0", "k1"])
-    by_doc = wanted.groupBy(F.col("first.doc_id").alias("w_doc")).agg(F.collect_list(F.struct("first", "k0", "k1")).alias("lines"))
-    sources = docs.join(by_doc, F.col("doc_id").eqNullSafe(F.col("w_doc")))
+    around = classes.select("first", F.posexplode("around").alias("i", "key"))
+    shared = around.groupBy("key").agg(F.count("*").alias("n"), F.min("i").alias("i"))
+    shared = shared.where((F.col("n") > 1) & (F.col("i") < SEGMENTS)).select("key")
+    wanted = around.join(shared, "key", "left_semi")
+    wanted = wanted.groupBy(F.col("first.doc_id").alias("w_doc"), "first").agg(F.collect_list(F.struct("i", "key")).alias("parts"))
+    wanted = wanted.groupBy("w_doc").agg(F.collect_list(F.struct("first", "parts")).alias("lines"))
+    sources = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("w_doc")))
     sources = sources.select(F.split("text", "\n", -1).alias("all"), F.explode("lines").alias("l"))
-    texts = sources.select("l.first", "l.k0", "l.k1", F.get("all", F.col("l.first.at")).alias("line"))
-    # a doc_id may be on several rows; only the one that holds the line counts
-    texts = texts.where(F.xxhash64("line") == F.col("k0")).dropDuplicates(["k0", "k1"])
-    texts = saved(texts, "near-line-candidates")
-
-    characters = texts.select("k0", "k1", "first", F.char_length("line").alias("n"), F.posexplode(F.split("line", "")).alias("p", "c"))
-    characters = characters.where("c <> ''")
-    line = Window.partitionBy("k0", "k1").orderBy("p")
-    # the characters after the deleted one move up by a place
-    before = F.bit_xor(F.xxhash64("c", "p")).over(line.rowsBetween(Window.unboundedPreceding, -1))
-    whole = F.bit_xor(F.xxhash64("c", F.col("p") - 1)).over(line.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.bit_xor(F.xxhash64("c", F.col("p") - 1)).over(Window.partitionBy("k0", "k1"))
-    full = F.bit_xor(F.xxhash64("c", "p")).over(Window.partitionBy("k0", "k1"))
-    rows = characters.select(
-        "k0", "k1", "first", "n", "p", full.alias("full"),
-        F.coalesce(before, F.lit(0)).bitwiseXOR(total.bitwiseXOR(whole)).alias("variant"),
-    )
-    own = rows.where("p = 0").select("k0", "k1", "first", F.xxhash64("n", "full").alias("key"), F.lit("whole").alias("kind"))
-    shorter = rows.select("k0", "k1", "first", F.xxhash64(F.col("n") - 1, "variant").alias("key"), F.lit("shorter").alias("kind"))
-    placed = rows.select("k0", "k1", "first", F.xxhash64("n", "p", "variant").alias("key"), F.lit("placed").alias("kind"))
-    variants = own.union(shorter).union(placed)
-    earliest = variants.groupBy("key").agg(
-        *(F.min(F.when(F.col("kind") == k, F.col("first"))).alias(f"first_{k}") for k in ("whole", "shorter", "placed")),
-        F.count("*").alias("size"),
+    texts = sources.select("l.first", "l.parts", F.get("all", F.col("l.first.at")).alias("line")).where("line is not null")
+    texts = saved(texts.dropDuplicates(["first"]), "near-line-candidates")
+
+    rows = texts.select("first", "line", F.explode("parts").alias("part"))
+    extra = F.when(F.col("part.i") >= SEGMENTS, 1).otherwise(0)
+    _, start, end = part(F.col("line"), extra, F.col("part.i") % SEGMENTS)
+    rows = rows.select(
+        "first", F.col("part.key").alias("key"), extra.alias("longer"), F.substring("line", start + 1, end - start + extra).alias("text")
     )
+
+    def without(p: Column) -> Column:
+        return F.concat(F.left("text", p - 1), F.right("text", F.char_length("text") - p))
+
+    places = F.sequence(F.lit(1), F.char_length("text"))
+    shorter = F.transform(places, lambda p: F.struct(F.xxhash64("key", without(p)).alias("h"), F.lit("shorter").alias("kind")))
+    placed = F.transform(places, lambda p: F.struct(F.xxhash64("key", p, without(p)).alias("h"), F.lit("placed").alias("kind")))
+    whole = F.array(F.struct(F.xxhash64("key", "text").alias("h"), F.lit("whole").alias("kind")))
+    variants = rows.select("first", F.inline(F.when(F.col("longer") == 1, shorter).otherwise(F.concat(whole, placed))))
+    # a group holds lines that differ in one character at one place
+    group = Window.partitionBy("h")
+    earliest = {k: F.min(F.when(F.col("kind") == k, F.col("first"))).over(group) for k in ("whole", "shorter", "placed")}
     partner = (
-        F.when(F.col("kind") == "whole", F.col("first_shorter"))
-        .when(F.col("kind") == "shorter", F.col("first_whole"))
-        .otherwise(F.col("first_placed"))
-    )
-    found = variants.join(earliest.where("size > 1"), "key").withColumn("partner", partner)
-    found = found.where("partner < first").groupBy("k0", "k1").agg(F.min("partner").alias("partner"))
-    pairs = found.join(texts.select("k0", "k1", "line"), ["k0", "k1"]).join(
-        texts.select(F.col("first").alias("partner"), F.col("line").alias("other")), "partner"
+        F.when(F.col("kind") == "whole", earliest["shorter"])
+        .when(F.col("kind") == "shorter", earliest["whole"])
+        .otherwise(earliest["placed"])
     )
-    return pairs.where(F.levenshtein("line", "other", 1) >= 0).select("k0", "k1")
+    found = variants.withColumn("partner", partner).where("partner < first").groupBy("first").agg(F.min("partner").alias("partner"))
+    pairs = found.join(texts.select("first", "line"), "first")
+    pairs = pairs.join(texts.select(F.col("first").alias("partner"), F.col("line").alias("other")), "partner")
+    return pairs.where(F.levenshtein("line", "other", 1) >= 0).select("first")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -100,16 +101,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     lines = lines.where(F.translate("line", BLANKS, "") != "")
-    lines = lines.select(
-        "doc_id", "at", F.xxhash64("line").alias("k0"), F.xxhash64(F.lit(1), "line").alias("k1"), half_keys(F.col("line")).alias("halves")
-    )
-    lines = saved(lines, "lines")
-    classes = saved(
-        lines.groupBy("k0", "k1").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.first("halves").alias("halves")),
-        "line-classes",
-    )
+    keys = (F.xxhash64("line").alias("k0"), F.xxhash64(F.lit(1), "line").alias("k1"))
+    lines = lines.select("doc_id", "at", *keys, surroundings(F.col("line")).alias("around"))
+    first = F.min(F.struct("doc_id", "at")).alias("first")
+    classes = saved(lines.groupBy("k0", "k1").agg(first, F.first("around").alias("around")), "line-classes")
     near = near_copies(classes, docs).withColumn("near", F.lit(True))
-    state = classes.select("k0", "k1", "first").join(near, ["k0", "k1"], "left")
+    state = classes.select("k0", "k1", "first").join(near, "first", "left")
     again = lines.select("doc_id", "at", "k0", "k1").join(state, ["k0", "k1"])
     again = again.where(F.col("near") | ~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
     gone = again.groupBy(F.col("doc_id").alias("g_doc")).agg(F.collect_set("at").alias("gone"))
