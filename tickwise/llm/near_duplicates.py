@@ -9,15 +9,14 @@ on their full sets.
 
 A band can hold very many near copies.  So documents are first compared only
 with one leader of each of their bands, and the links found are joined to
-components.  Pairs in one band but in different components are still open.
-While there are many of them and new leaders go on finding links, this is
-repeated; then all open pairs are compared.
+components.  Bands that still hold several components are compared in full, in
+blocks of bounded size: a task gets each document of two blocks once and returns
+only links that join components, so no table of pairs is made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 from math import comb
 
 import numpy as np
@@ -34,8 +33,8 @@ from tickwise.plans.locations import saved
 BANDS, ROWS = 36, 6
 MISS = 1e-6
 BATCH = 24
-#: All open pairs are compared once there are at most so many for each row of the bands.
-OPEN_PAIRS = 1
+#: Documents of a band that a task compares with each other, or with as many others.
+BLOCK = 2000
 _rng = np.random.default_rng(20240229)
 FACTORS = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -104,7 +103,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = saved(classes, "shingle-classes")
     width = 2 * ROWS
     keys = [F.xxhash64(F.lit(b), F.expr(f"substring(value, {b * width + 1}, {width})")) for b in range(BANDS)]
-    members = classes.select("id", F.explode(F.array(*keys)).alias("band"))
+    members = classes.select("id", F.posexplode(F.array(*keys)).alias("place", "band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = saved(members.join(shared, "band"), "bands")
 
@@ -114,69 +113,72 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     marks = classes.select("id", "value")
     steps = fewest_matches(percent / 100)
 
-    @F.pandas_udf("boolean")
-    def plausible(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(v), dtype="<u2").reshape(len(v), -1) for v in (a, b))
-        alive, matches, done = np.arange(len(a)), np.zeros(len(a), dtype=np.int64), 0
+    def alike(p: bytes, q: bytes) -> bool:
+        x, y = np.frombuffer(p, dtype="<u8"), np.frombuffer(q, dtype="<u8")
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= percent * (len(x) + len(y) - both)
+
+    def survivors(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Rows of two tables of signatures that no batch gives up."""
+        alive, matches, done = np.arange(len(y)), np.zeros(len(y), dtype=np.int64), 0
         for n, fewest in steps:
             matches[alive] += (x[alive, done:n] == y[alive, done:n]).sum(axis=1)
             alive, done = alive[matches[alive] >= fewest], n
+        return alive
+
+    @F.pandas_udf("boolean")
+    def plausible(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(v), dtype="<u2").reshape(len(v), -1) for v in (a, b))
         out = np.zeros(len(a), dtype=bool)
-        out[alive] = True
+        out[survivors(x, y)] = True
         return pd.Series(out)
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for p, q in zip(a, b):
-            x, y = np.frombuffer(p, dtype="<u8"), np.frombuffer(q, dtype="<u8")
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([alike(p, q) for p, q in zip(a, b)], dtype=bool)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between components among the documents of one or two blocks of a band."""
+        x = np.frombuffer(b"".join(rows["value"]), dtype="<u2").reshape(len(rows), -1)
+        place, blocks = int(rows["place"].iloc[0]), rows["block"].to_numpy()
+        two = blocks.min() != blocks.max()
+        ids, component, sets = rows["id"].to_numpy(), rows["component"].to_numpy().copy(), rows["shingles"].tolist()
+        bands = x.reshape(len(x), BANDS, ROWS)[:, :place]
+        links = []
+        for i in range(len(rows) - 1):
+            other = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+            other = other[blocks[other] != blocks[i]] if two else other
+            other = other[survivors(np.broadcast_to(x[i], (len(other), x.shape[1])), x[other])]
+            # a pair that shares an earlier band is compared there
+            for j in other[~(bands[other] == bands[i]).all(axis=2).any(axis=1)]:
+                if component[i] != component[j] and alike(sets[i], sets[j]):
+                    links.append((ids[i], ids[j]))
+                    component[component == component[j]] = component[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     def with_both(pairs: DataFrame, of: DataFrame, value: str) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(of.select(F.col("id").alias(side), F.col(value).alias(f"{side}_{value}")), side)
         return pairs
 
-    def survivors(pairs: DataFrame) -> DataFrame:
-        return with_both(pairs, marks, "value").where(plausible("a_value", "b_value")).select("a", "b")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return with_both(pairs, sets, "shingles").where(similar("a_shingles", "b_shingles")).select("a", "b")
-
-    found = links = None
-    final = False
-    for turn in count():
-        # leaders change from turn to turn; the components so far say which pairs are still open
-        placed = members.withColumn("component", F.col("id"))
-        if found is not None:
-            placed = members.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-        placed = saved(placed, "placed-bands")
-        if turn:
-            sizes = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
-            sizes = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-            rows, open_pairs = sizes.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("inside")) / 2).first()
-            if not open_pairs:
-                break
-            final = new_links == 0 or open_pairs <= OPEN_PAIRS * rows
-        if final:
-            mixed_bands = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).where("open")
-            open_ = placed.join(mixed_bands.select("band"), "band", "left_semi")
-            other = open_.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = open_.join(other, "band").where("component < other").select(F.col("id").alias("a"), "b").distinct()
-            new = verified(survivors(pairs))
-        else:
-            leader = F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("leader")
-            pairs = placed.join(placed.groupBy("band").agg(leader), "band").where("component <> leader.component")
-            pairs = survivors(pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
-            new = verified(pairs.groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("b")))
-        new = saved(new, "near-links")
-        new_links = new.count()
-        links = new if links is None else links.union(new)
-        found = connected_components(links)
-        if final:
-            break
+    first = members.join(members.groupBy("band").agg(F.min("id").alias("leader")), "band").where("id <> leader")
+    first = with_both(first.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), marks, "value")
+    first = first.where(plausible("a_value", "b_value")).groupBy("a").agg(F.min("b").alias("b"))
+    links = with_both(first, sets, "shingles").where(similar("a_shingles", "b_shingles")).select("a", "b")
+    links = saved(links, "first-links")
+    found = connected_components(links)
+
+    placed = members.join(found, "id", "left").select("band", "place", "id", F.coalesce("component", "id").alias("component"))
+    placed = saved(placed, "placed-bands")
+    sizes = placed.groupBy("band").agg(F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("open"))
+    open_ = placed.join(sizes.where("open").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "band")
+    open_ = open_.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    open_ = open_.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    open_ = open_.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
+    open_ = open_.join(marks, "id").join(sets, "id")
+    more = open_.groupBy("band", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    links = links.union(saved(more, "more-links"))
+    found = connected_components(links)
 
     groups = classes.join(found, "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component_id")
