@@ -50,9 +50,10 @@ def count_ngrams(docs: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"place": own, "n": totals[0, own], "n_target": totals[1, own]})
 
     parts = docs.select("text", "target").mapInPandas(count, "place bigint, n bigint, n_target bigint")
-    sums = parts.groupBy("place").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
+    sums = parts.groupBy("place").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
     out = np.zeros((2, size))
-    out[:, sums["place"].to_numpy(dtype=np.int64)] = sums[["n", "n_target"]].to_numpy(dtype=np.float64).T
+    for row, column in zip(out, ("n", "n_target")):
+        row[sums["place"].to_numpy()] = sums[column].to_numpy()
     return out
 
 
