@@ -436,20 +436,14 @@ GROUP BY ALL HAVING count(*) >= 60"""
 SPLIT_CANDIDATES = "WITH " + RETURNS_CTE + r""",
 moves AS (
   SELECT ticker, date, prev_date, prev_close, close, close / prev_close AS ratio FROM filled
-  WHERE close > 0 AND prev_close > 0
+  WHERE close > 0 AND prev_close > 0 AND date - prev_date BETWEEN 1 AND 5
 ),
 labelled AS (
-  SELECT *,
-         CASE WHEN abs(ratio * 2 - 1) <= 0.03 OR abs(ratio * 3 - 1) <= 0.03 OR abs(ratio * 4 - 1) <= 0.03 THEN 'split'
-              WHEN abs(ratio / 2 - 1) <= 0.03 OR abs(ratio / 3 - 1) <= 0.03 OR abs(ratio / 4 - 1) <= 0.03 THEN 'reverse'
-         END AS kind,
-         CASE WHEN abs(ratio * 2 - 1) <= 0.03 OR abs(ratio / 2 - 1) <= 0.03 THEN 2
-              WHEN abs(ratio * 3 - 1) <= 0.03 OR abs(ratio / 3 - 1) <= 0.03 THEN 3
-              WHEN abs(ratio * 4 - 1) <= 0.03 OR abs(ratio / 4 - 1) <= 0.03 THEN 4
-         END AS factor
-  FROM moves
+  SELECT m.*, CASE WHEN abs(ratio * f - 1) <= 0.03 THEN 'split' ELSE 'reverse' END AS kind, CAST(f AS INTEGER) AS factor
+  FROM moves m, (VALUES (2), (3), (4), (5), (10)) AS factors(f)
+  WHERE abs(ratio * f - 1) <= 0.03 OR abs(ratio / f - 1) <= 0.03
 )
-SELECT * FROM labelled WHERE kind IS NOT NULL"""
+SELECT * FROM labelled"""
 
 PRICE_COVERAGE_BY_TICKER = "WITH " + CLEAN_CTE + r"""
 SELECT ticker, CAST(count(*) AS BIGINT) AS lines, CAST(count(close) AS BIGINT) AS priced_lines,

@@ -214,7 +214,7 @@ def ewma_volatility(
     d = float(decay)
     ln_d = math.log(d)
     r = returns.where(F.col("daily_return").isNotNull()).select(
-        key, "date", "close", "volume", "daily_return", BUCKET
+        key, "date", "close", "volume", "prev_date", "prev_close", "daily_return", BUCKET
     )
     positioned = with_series_position(r, key)
     chunk = F.floor((F.col(POSITION) - 1) / EWMA_CHUNK)
@@ -372,19 +372,21 @@ def approx_distinct_tickers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # -- splits -----------------------------------------------------------------------
 
-SPLIT_FACTORS = (2, 3, 4)
+SPLIT_FACTORS = (2, 3, 4, 5, 10)
+#: Adjacent sessions are at most so many days apart: a weekend and two holidays.
+MAX_SESSION_GAP_DAYS = 5
 
 
 def split_candidates(filled: DataFrame, tolerance: float = 0.03) -> DataFrame:
-    """Priced rows whose close moved to about 1/f or f times the previous close, f in 2, 3, 4.
+    """Priced rows whose close moved to about 1/f or f times that of the session before, f in 2, 3, 4, 5, 10.
 
     Prices are not adjusted for splits, so a split shows as a one-day fall
-    to a half, a third or a quarter (a reverse split as a rise by the same
-    factors).  A row qualifies when close * f / prev_close, or
-    close / (f * prev_close) for a reverse split, lies within ``tolerance``
-    of 1; both closes must be positive.  A per-row filter, no shuffle.
+    to a half, a third and so on (a reverse split as a rise by the same
+    factors).  Moves within a date or over a longer gap are no such signs.
+    A row qualifies when close * f / prev_close, or close / (f * prev_close)
+    for a reverse split, lies within ``tolerance`` of 1; both closes must be positive.  A per-row filter, no shuffle.
     """
-    ratio = F.col("close") / F.col("prev_close")
+    ratio = F.try_divide("close", "prev_close")
     kind = F.lit(None).cast("string")
     factor = F.lit(None).cast("int")
     for f in SPLIT_FACTORS:
@@ -392,7 +394,8 @@ def split_candidates(filled: DataFrame, tolerance: float = 0.03) -> DataFrame:
         is_reverse = F.abs(ratio / f - 1) <= tolerance
         kind = F.when(kind.isNull() & is_split, F.lit("split")).when(kind.isNull() & is_reverse, F.lit("reverse")).otherwise(kind)
         factor = F.when(factor.isNull() & (is_split | is_reverse), F.lit(f)).otherwise(factor)
-    priced = filled.where((F.col("close") > 0) & (F.col("prev_close") > 0))
+    adjacent = F.date_diff("date", "prev_date").between(1, MAX_SESSION_GAP_DAYS)
+    priced = filled.where((F.col("close") > 0) & (F.col("prev_close") > 0) & adjacent)
     return (
         priced.select("ticker", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"), kind.alias("kind"), factor.alias("factor"))
         .where(F.col("kind").isNotNull())

@@ -16,11 +16,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.plans.locations import saved
+
 FEATURES = ("mean_return", "std_return", "skewness", "kurtosis", "zero_share", "market_corr", "market_beta")
 
 
-def return_features(returns: DataFrame, averages: DataFrame, min_returns: int = 30) -> DataFrame:
-    """One row per ticker with at least ``min_returns`` returns and a complete feature set."""
+def return_features(returns: DataFrame, averages: DataFrame) -> DataFrame:
+    """One row per ticker with a return.
+
+    A measure that a short or constant history does not define, such as the
+    deviation of one return or the correlation with a flat market, is 0.
+    """
     joined = returns.select("ticker", "date", "daily_return").join(
         averages.select("date", "average_return"), "date", "left"
     )
@@ -35,13 +41,16 @@ def return_features(returns: DataFrame, averages: DataFrame, min_returns: int =
         F.skewness(r).alias("skewness"),
         F.kurtosis(r).alias("kurtosis"),
         F.avg(F.when(r.isNotNull(), (r == 0).cast("double"))).alias("zero_share"),
-        F.corr(x, y).alias("market_corr"),
-        (F.covar_samp(x, y) / F.var_samp(x)).alias("market_beta"),
+        F.covar_pop(x, y).alias("_xy"),
+        F.var_pop(x).alias("_xx"),
+        F.var_pop(F.when(x.isNotNull(), y)).alias("_yy"),
     )
-    complete = F.lit(True)
-    for f in FEATURES:
-        complete = complete & F.col(f).isNotNull() & ~F.isnan(F.col(f))
-    return stats.where((F.col("returns") >= min_returns) & complete)
+    stats = stats.withColumns({
+        "market_corr": F.try_divide(F.col("_xy"), F.sqrt(F.col("_xx") * F.col("_yy"))),
+        "market_beta": F.try_divide(F.col("_xy"), F.col("_xx")),
+    }).drop("_xy", "_xx", "_yy")
+    defined = {f: F.coalesce(F.nanvl(F.col(f), F.lit(0.0)), F.lit(0.0)) for f in FEATURES}
+    return stats.where(F.col("returns") > 0).withColumns(defined)
 
 
 def cluster_tickers(features: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 50) -> DataFrame:
@@ -50,6 +59,7 @@ def cluster_tickers(features: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     Returns ticker, cluster and distance (Euclidean, in standardized units,
     to the cluster's centre).
     """
+    features = saved(features, "return-features")  # scaling, fitting and assigning each read it
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(features)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)

@@ -68,6 +68,10 @@ def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+#: A variance below this share of the squares it is taken from counts as zero.
+ZERO_VARIANCE = 1e-12
+
+
 def return_correlation_pairs(rows: DataFrame, min_common: int = 60, block_size: int = 64) -> DataFrame:
     """Correlation of daily returns for ticker pairs of one venue with enough common dates.
 
@@ -102,7 +106,9 @@ def return_correlation_pairs(rows: DataFrame, min_common: int = 60, block_size:
     cov = n * F.col("sxy") - sx * sy
     var_a = n * F.col("sxx") - sx * sx
     var_b = n * F.col("syy") - sy * sy
-    corr = F.when((var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    # sums of equal values leave a rounding error where the variance is zero
+    varies = (var_a > ZERO_VARIANCE * n * F.col("sxx")) & (var_b > ZERO_VARIANCE * n * F.col("syy"))
+    corr = F.when(varies, cov / F.sqrt(var_a * var_b))
     return totals.where(F.col("n") >= min_common).select(
         "exchange", "ticker_a", "ticker_b", F.col("n").alias("common_dates"), corr.alias("correlation")
     )

@@ -9,6 +9,8 @@ inference, which would strip leading zeros from numeric tickers such as
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,27 @@ def price_line_columns(lines: DataFrame, keep: tuple[str, ...] = ("source_file",
     return lines.select(*identity, *fields)
 
 
+def files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
+    """Paths of delivered files, those with the same first line together."""
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # a file's first block is read by one task, in order
+    lines = lines.withColumn("n", F.monotonically_increasing_id()).where("file_block_start = 0")
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
+    return [r["files"] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()]
+
+
 def read_price_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read delivered CSV price files with their header, every column as text.
+    """Read delivered CSV price files with their headers, every column as text.
 
-    Returns source_file (the file's path) and date, ticker, close and volume
-    picked by name.  Files are split and read in parallel by Spark.
+    Files may differ in the order and case of their columns and have further
+    ones: each layout is read by itself.  Returns source_file (the file's path)
+    and date, ticker, close and volume picked by name.  Files are split and read
+    in parallel by Spark.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
-    return price_line_columns(raw, keep=("source_file",))
+    parts = []
+    for files in files_by_header(spark, paths):
+        raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(files)
+        parts.append(price_line_columns(raw.withColumn("source_file", F.col("_metadata.file_path")), keep=("source_file",)))
+    if not parts:
+        return spark.createDataFrame([], "source_file string, date string, ticker string, close string, volume string")
+    return reduce(DataFrame.unionByName, parts)

@@ -35,15 +35,14 @@ BUCKET = "ticker_bucket"
 def price_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the price line files of a folder of stored tables.
 
-    Every file named like the price table in ``folder`` is read once, in
-    the order the source discovers it.
+    Tables named like the price table are read, each a file or a folder of
+    part files.  Every file is read once, in the order the source discovers it.
     """
-    pattern = "price_rows*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    tables = posixpath.join(folder.rstrip("/"), "price_rows*.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(tables).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(tables)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, *parts: str) -> None:
