@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("price_rows", "listings", "trading_calendar")
+TABLES = ("price_rows", "listings", "trading_calendar", "corporate_actions")
 
 
 def data_root() -> str:

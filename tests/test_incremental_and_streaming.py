@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,31 @@ def test_jobs_twice_give_the_same_table(spark, name):
     sql = getattr(jobs_sql, name.upper())
     for _ in range(2):
         assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql)
+
+
+def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, monkeypatch):
+    folder = table_folder("odd")
+    _, batches = _deliveries(spark, folder, 2)
+    path = tempfile.mkdtemp(prefix="stopped-") + "/prices"
+    keyed_table.upsert_prices(spark, path, batches[0], buckets=4)
+    before = sorted(keyed_table.read_keyed_prices(spark, path).collect(), key=str)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        # new bucket versions are on storage by now, their record is not
+        m.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(InterruptedError):
+            keyed_table.upsert_prices(spark, path, batches[1], buckets=4)
+    assert sorted(keyed_table.read_keyed_prices(spark, path).collect(), key=str) == before
+    keyed_table.upsert_prices(spark, path, batches[1], buckets=4)
+    assert_matches_sql(keyed_table.read_keyed_prices(spark, path), folder, jobs_sql.MERGE_PRICE_HISTORY)
+
+
+@pytest.mark.parametrize("name", ["merge_price_history", "incremental_price_load", "streaming_rejected_count"])
+def test_a_replaced_price_file_starts_afresh(spark, name, tmp_path):
+    source = os.path.join(table_folder("sf0.001"), "price_rows.parquet")
+    for rows in (100, 50):
+        duckdb.sql(f"COPY (FROM '{source}' LIMIT {rows}) TO '{tmp_path}/price_rows.parquet'")
+        assert_matches_sql(getattr(jobs, name)(spark, str(tmp_path)), str(tmp_path), getattr(jobs_sql, name.upper()))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, cleaning, listings, metrics, returns, series, validation
+from tickwise.operators import analytics, cleaning, listings, metrics, returns, series, splits, validation
 from tickwise.sources.price_lines import price_line_columns
-from tickwise.sources.tables import load_calendar, load_listings, load_price_rows
+from tickwise.sources.tables import load_actions, load_calendar, load_listings, load_price_rows, table_path
 
 FILL_COLUMNS = list(series.FILL_COLUMNS)
 
@@ -441,12 +441,63 @@ def query_published_year(spark: SparkSession, folder: str, year: int = 2024) ->
     return table.where(F.col("year") == F.lit(year))
 
 
+# -- listings with their splits ---------------------------------------------------
+
+def ticker_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt tickers of price lines and the listed ticker each stands for."""
+    return splits.ticker_repairs(price_lines(spark, folder), current_listings(spark, folder))
+
+
+def adjusted_daily_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily returns with declared splits divided out."""
+    return splits.adjusted_daily_return(
+        filled(spark, folder), current_listings(spark, folder), load_actions(spark, folder)
+    )
+
+
+def _price_history(spark: SparkSession, folder: str) -> DataFrame:
+    placed = splits.lines_with_listing(price_lines(spark, folder), current_listings(spark, folder))
+    return splits.price_history(placed, load_actions(spark, folder))
+
+
+def adjusted_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one split-adjusted price per listing and date, and the lines set aside; the history read back."""
+    from tickwise.plans import publish as pub
+
+    placed = splits.lines_with_listing(price_lines(spark, folder), current_listings(spark, folder))
+    _publish_one(spark, folder, pub.LINES_SET_ASIDE, placed.where("reason is not null"))
+    history = splits.price_history(placed, load_actions(spark, folder))
+    return _publish_one(spark, folder, pub.PRICE_HISTORY, history).select(*history.columns)
+
+
+def exchange_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily equal-weighted price index of each venue from adjusted closes."""
+    return splits.exchange_index(_price_history(spark, folder))
+
+
+def split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared splits against what prices did, and split-like moves that nobody declared."""
+    return splits.split_reconciliation(
+        _price_history(spark, folder), load_actions(spark, folder), load_calendar(spark, folder)
+    )
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly returns of past winners against all listings."""
+    from tickwise.plans.locations import saved
+
+    return splits.momentum_backtest(saved(splits.month_closes(_price_history(spark, folder)), "month-closes"))
+
+
 # -- keyed table, incremental loads and streams ---------------------------------
 
 def _state_root(spark: SparkSession, folder: str, name: str) -> str:
+    """The job's state for this folder; a new one if price files were replaced."""
     from tickwise.plans import locations
+    from tickwise.plans.state import state_for
 
-    return f"{locations.results_root(spark, folder)}/{name}"
+    prices = table_path(folder, "price_rows*")
+    return state_for(spark, f"{locations.results_root(spark, folder)}/{name}", prices)
 
 
 def merge_price_history(spark: SparkSession, folder: str) -> DataFrame:

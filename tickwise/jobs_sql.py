@@ -449,3 +449,123 @@ PRICE_COVERAGE_BY_TICKER = "WITH " + CLEAN_CTE + r"""
 SELECT ticker, CAST(count(*) AS BIGINT) AS lines, CAST(count(close) AS BIGINT) AS priced_lines,
        CAST(count(DISTINCT date) AS BIGINT) AS dates, min(date) AS first_date, max(date) AS last_date
 FROM clean GROUP BY ticker"""
+
+
+# Splits and listings in force; these also read corporate_actions.
+ACTIONS_CTE = r"""
+actions AS (
+  SELECT DISTINCT a.* FROM corporate_actions a
+  JOIN (SELECT action_id, max(updated_at) AS updated_at FROM corporate_actions GROUP BY action_id) USING (action_id, updated_at)
+  WHERE new_shares > 0 AND old_shares > 0
+),
+current_listings AS (
+  SELECT DISTINCT l.* FROM listings l
+  JOIN (SELECT listing_id, max(updated_at) AS updated_at FROM listings GROUP BY listing_id) USING (listing_id, updated_at)
+),
+spelled AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{1,5}') THEN lpad(t, 6, '0') ELSE t END AS clean_ticker
+  FROM (SELECT *, translate(regexp_replace(ticker, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'),
+                            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS t FROM clean)
+)"""
+
+TICKER_REPAIRS = "WITH " + CLEAN_CTE + "," + ACTIONS_CTE + r"""
+SELECT s.exchange, s.ticker, count(DISTINCT (s.source_file, s.line_no)) AS lines,
+       any_value((SELECT max(l.ticker) FROM current_listings l WHERE l.exchange = s.exchange AND l.ticker = s.clean_ticker)) AS repaired_ticker
+FROM spelled s
+WHERE NOT EXISTS (SELECT 1 FROM current_listings l WHERE l.exchange = s.exchange AND l.ticker = s.ticker)
+GROUP BY s.exchange, s.ticker"""
+
+ADJUSTED_DAILY_RETURN = "WITH " + FILLED_ALL_CTE + "," + ACTIONS_CTE + r""",
+matched AS (
+  SELECT f.ticker, f.date, min(l.listing_id) AS listing_id
+  FROM (SELECT DISTINCT ticker, date FROM clean) f
+  JOIN current_listings l ON l.ticker = f.ticker AND l.listed_on <= f.date AND (l.delisted_on IS NULL OR f.date < l.delisted_on)
+  GROUP BY f.ticker, f.date
+),
+factors AS (
+  SELECT f.ticker, f.date, f.prev_date, product(a.new_shares / a.old_shares) AS factor
+  FROM (SELECT DISTINCT ticker, date, prev_date FROM filled_all) f JOIN matched m USING (ticker, date)
+  JOIN actions a ON a.listing_id = m.listing_id AND f.prev_date < a.effective_on AND a.effective_on <= f.date
+  GROUP BY f.ticker, f.date, f.prev_date
+),
+restated AS (
+  SELECT f.*, CASE WHEN f.close IS NULL THEN 1.0::DOUBLE ELSE coalesce(x.factor, 1.0) END AS split_factor
+  FROM filled_all f LEFT JOIN factors x USING (ticker, date, prev_date) WHERE f.final_close IS NOT NULL
+)
+SELECT ticker, date, final_close, prev_close, split_factor,
+       (final_close - prev_close / split_factor) * (100 / nullif(prev_close / split_factor, 0)) AS adjusted_return
+FROM restated"""
+
+HISTORY_CTE = CLEAN_CTE + "," + ACTIONS_CTE + r""",
+owned AS (
+  SELECT s.source_file, s.line_no, s.received_at, s.date, s.exchange, s.close, s.volume, min(l.listing_id) AS listing_id
+  FROM (SELECT DISTINCT * FROM spelled) s
+  JOIN current_listings l ON l.exchange = s.exchange AND l.ticker = s.clean_ticker
+   AND l.listed_on <= s.date AND (l.delisted_on IS NULL OR s.date < l.delisted_on)
+  WHERE s.close > 0 GROUP BY ALL
+),
+best AS (
+  SELECT * FROM owned
+  QUALIFY row_number() OVER (PARTITION BY listing_id, date ORDER BY received_at DESC, source_file DESC, line_no DESC) = 1
+),
+adjusted AS (
+  SELECT b.*, coalesce((SELECT product(a.new_shares / a.old_shares) FROM actions a
+                        WHERE a.listing_id = b.listing_id AND a.effective_on > b.date), 1.0) AS split_factor
+  FROM best b
+),
+history AS (
+  SELECT listing_id, exchange, date, close, volume, split_factor,
+         close / split_factor AS adjusted_close, volume * split_factor AS adjusted_volume
+  FROM adjusted
+)"""
+
+ADJUSTED_PRICE_HISTORY = "WITH " + HISTORY_CTE + " SELECT * FROM history"
+
+EXCHANGE_INDEX = "WITH " + HISTORY_CTE + r""",
+grown AS (
+  SELECT exchange, date, adjusted_close / lag(adjusted_close) OVER (PARTITION BY listing_id ORDER BY date) AS growth FROM history
+),
+days AS (SELECT exchange, date, count(growth) AS members, coalesce(avg(growth), 1) AS mean FROM grown GROUP BY exchange, date)
+SELECT exchange, date, members, 100 * exp(sum(ln(mean)) OVER (PARTITION BY exchange ORDER BY date)) AS index_level FROM days"""
+
+SPLIT_RECONCILIATION = "WITH " + HISTORY_CTE + r""",
+pairs AS (
+  SELECT listing_id, exchange, date, lag(date) OVER w AS previous_date, lag(close) OVER w / close AS observed_factor
+  FROM history WINDOW w AS (PARTITION BY listing_id ORDER BY date)
+),
+declared AS (
+  SELECT p.*, (SELECT product(a.new_shares / a.old_shares) FROM actions a WHERE a.listing_id = p.listing_id
+               AND p.previous_date < a.effective_on AND a.effective_on <= p.date) AS declared_factor
+  FROM pairs p WHERE previous_date IS NOT NULL
+),
+judged AS (
+  SELECT *, CASE
+    WHEN declared_factor IS NOT NULL AND abs(ln(observed_factor) - ln(declared_factor)) < abs(ln(observed_factor)) THEN 'confirmed'
+    WHEN declared_factor IS NOT NULL THEN 'not_seen'
+    WHEN list_min([abs(abs(ln(observed_factor)) - ln(f)) FOR f IN [2, 3, 4, 5, 10]]) < 0.1
+     AND NOT EXISTS (SELECT 1 FROM trading_calendar c WHERE c.exchange = d.exchange AND c.is_session
+                     AND c.cal_date > d.previous_date AND c.cal_date < d.date) THEN 'undeclared' END AS status
+  FROM declared d
+)
+SELECT listing_id, date, previous_date, declared_factor, observed_factor, status FROM judged WHERE status IS NOT NULL"""
+
+MOMENTUM_BACKTEST = "WITH " + HISTORY_CTE + r""",
+months AS (
+  SELECT listing_id, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(adjusted_close, date) AS close FROM history GROUP BY ALL
+),
+ranked AS (
+  SELECT m.month, a.close AS last, n.close AS now,
+         row_number() OVER (PARTITION BY m.month ORDER BY a.close / b.close DESC, a.listing_id) AS place,
+         count(*) OVER (PARTITION BY m.month) AS listings
+  FROM (SELECT DISTINCT month FROM months) m
+  JOIN months a ON a.month = m.month - INTERVAL 1 MONTH
+  JOIN months b ON b.month = m.month - INTERVAL 12 MONTH AND b.listing_id = a.listing_id
+  LEFT JOIN months n ON n.month = m.month AND n.listing_id = a.listing_id
+),
+gains AS (SELECT month, place <= ceil(listings / 10) AS held, coalesce((now / last - 1) * 100, 0) AS gain FROM ranked),
+results AS (
+  SELECT month, count(*) AS eligible, count(*) FILTER (held) AS held,
+         avg(gain) FILTER (held) AS portfolio_return, avg(gain) AS market_return
+  FROM gains GROUP BY month
+)
+SELECT *, 100 * product(1 + portfolio_return / 100) OVER (ORDER BY month) AS portfolio_value FROM results"""

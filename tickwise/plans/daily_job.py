@@ -10,7 +10,7 @@ Steps:
    and a lost executor only re-reads staged files;
 4. derive and publish the four result tables from the staged rows,
    replacing earlier content in full, register them and sync partitions;
-5. read the reports back from the published tables.
+5. compute the short reports from the published tables, log them and return them.
 
 A rerun over any earlier state -- a complete run, a run stopped while
 writing, results of older input -- leaves exactly the tables of one clean
@@ -23,12 +23,15 @@ import logging
 import posixpath
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import cleaning, metrics, returns, series
+from tickwise.operators.ranking import top_k
 from tickwise.plans import publish as pub
+from tickwise.plans.locations import saved
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +42,7 @@ class DailyJobResult:
 
     tables: DataFrame
     rejected: DataFrame
-    reports: dict[str, DataFrame] = field(default_factory=dict)
+    reports: list[Row] = field(default_factory=list)
 
 
 def per_row_measures(lines: DataFrame) -> DataFrame:
@@ -92,24 +95,36 @@ def table_counts(spark: SparkSession, database: str) -> DataFrame:
     return out
 
 
-def reports(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The four short reports, computed from the published tables."""
-    averages = spark.table(pub.qualified(database, pub.AVERAGE_DAILY_RETURN.name)).select("date", "average_return")
-    traded = spark.table(pub.qualified(database, pub.AVERAGE_TRADED_VALUE.name))
-    deviation = spark.table(pub.qualified(database, pub.VOLATILITY.name))
-    periods = spark.table(pub.qualified(database, pub.PERIOD_RETURN.name))
-    from tickwise.operators.ranking import top_k
+def report_lines(
+    rejected: DataFrame, averages: DataFrame, traded: DataFrame, deviation: DataFrame, periods: DataFrame
+) -> DataFrame:
+    """The short reports of the job as lines: report, position, ticker, date and value.
 
-    return {
-        "latest_average_returns": metrics.latest_average_returns(averages, 20),
-        "most_traded": top_k(
-            traded, [F.col("average_traded_value").desc_nulls_last(), F.col("ticker").asc()], 1
-        ).select("ticker", "average_traded_value"),
-        "most_volatile": top_k(
-            deviation, [F.col("annualized_std").desc_nulls_last(), F.col("ticker").asc()], 1
-        ).select("ticker", "daily_std", "annualized_std"),
-        "top_period_returns": metrics.top_period_returns(periods, 3),
-    }
+    They tell the rejected lines, the 20 latest average returns, the most traded
+    and the most volatile ticker and the three highest period returns.
+    """
+
+    def lines(df: DataFrame, report: str, value: str, position="rank") -> DataFrame:
+        columns = [F.col(c) if c in df.columns else F.lit(None).cast(t) for c, t in (("ticker", "string"), ("date", "date"))]
+        place = F.col(position) if position in df.columns else F.lit(1)
+        named = [c.alias(n) for c, n in zip(columns, ("ticker", "date"))]
+        return df.select(F.lit(report).alias("report"), place.cast("int").alias("position"), *named, F.col(value).cast("double").alias("value"))
+
+    highest = {c: [F.col(c).desc_nulls_last(), F.col("ticker").asc()] for c in ("average_traded_value", "annualized_std")}
+    parts = [
+        lines(rejected, "rejected_rows", "rejected"),
+        lines(metrics.latest_average_returns(averages, 20), "latest_average_returns", "average_return"),
+        lines(top_k(traded, highest["average_traded_value"], 1), "most_traded", "average_traded_value"),
+        lines(top_k(deviation, highest["annualized_std"], 1), "most_volatile", "annualized_std"),
+        lines(metrics.top_period_returns(periods, 3), "top_period_returns", "period_return"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def price_reports(lines: DataFrame) -> DataFrame:
+    """The short reports straight from price lines, without publishing any table."""
+    frames = result_frames(saved(per_row_measures(lines), "row-measures"))
+    return report_lines(cleaning.rejected_row_count(lines), *(frames[t.name] for t in pub.RESULT_TABLES))
 
 
 def run_daily_price_job(spark: SparkSession, lines: DataFrame, root: str, database: str) -> DailyJobResult:
@@ -125,4 +140,8 @@ def run_daily_price_job(spark: SparkSession, lines: DataFrame, root: str, databa
             pub.publish(spark, frame, root, database, table)
     finally:
         remove_own_folder(spark, staging_path)
-    return DailyJobResult(tables=table_counts(spark, database), rejected=rejected, reports=reports(spark, database))
+    published = (spark.table(pub.qualified(database, t.name)) for t in pub.RESULT_TABLES)
+    found = report_lines(spark.createDataFrame([counts], rejected.schema), *published).collect()
+    for r in found:
+        log.info("%s %s: %s %s %s", r["report"], r["position"], r["ticker"] or "", r["date"] or "", r["value"])
+    return DailyJobResult(tables=table_counts(spark, database), rejected=rejected, reports=found)

@@ -1,9 +1,11 @@
-"""A price table keyed by (ticker, date), updated in place by upserts.
+"""A price table keyed by (ticker, date), kept current by upserts.
 
-The table is Parquet partitioned by a hash bucket of the ticker.  An upsert
-reads only the buckets its lines touch, merges them with the new lines and
-rewrites just those buckets with dynamic partition overwrite, so its cost
-grows with what it changes, not with the whole table.
+The table is Parquet in hash buckets of the ticker.  An upsert reads only the
+buckets its lines touch, merges them with the new lines and writes a new version
+of just those buckets.  A record of the new versions, one small file, is written
+last and makes them valid.  An upsert that stops before then changes nothing, and
+readers never see half of one.  Replaced versions stay on storage; they may be
+deleted once no reader uses them.
 
 The winner of a key is the line with the latest (received_at, source_file,
 line_no); it is the maximum of a struct led by those fields.  A maximum is
@@ -13,12 +15,18 @@ batches, or twice yields the same table: a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_prices
 
 KEY_BUCKET = "key_bucket"
+VERSION = "version"
 DEFAULT_BUCKETS = 64
 TABLE_COLUMNS = ("ticker", "date", "close", "volume", "received_at", "source_file", "line_no")
 
@@ -59,30 +67,53 @@ def winners(versions: DataFrame) -> DataFrame:
     )
 
 
+def current_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The valid version of each bucket; at most one entry for each bucket."""
+    commits = posixpath.join(path, "commits")
+    if not path_exists(spark, commits):
+        return {}
+    valid = spark.read.schema(f"{KEY_BUCKET} int, {VERSION} string").parquet(commits)
+    return {r[0]: r[1] for r in valid.groupBy(KEY_BUCKET).agg(F.max(VERSION)).collect()}
+
+
+def _buckets(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame:
+    """Rows of the given bucket versions; other folders are not read."""
+    schema = (
+        "ticker string, date date, close double, volume double, received_at timestamp, source_file string, "
+        f"line_no bigint, {VERSION} string, {KEY_BUCKET} int"
+    )
+    if not versions:
+        return spark.createDataFrame([], schema)
+    together: dict[str, list[int]] = {}
+    for bucket, version in versions.items():
+        together.setdefault(version, []).append(bucket)
+    wanted = reduce(or_, ((F.col(VERSION) == v) & F.col(KEY_BUCKET).isin(b) for v, b in together.items()))
+    return spark.read.schema(schema).parquet(posixpath.join(path, "data")).where(wanted)
+
+
 def upsert_prices(spark: SparkSession, path: str, lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert the accepted lines of ``lines`` into the keyed table at ``path``.
 
-    Only buckets touched by the new lines are read and rewritten.  The list
+    Only buckets touched by the new lines are read and written.  The list
     of touched buckets has at most ``buckets`` entries.
     """
     new = accepted_versions(lines).withColumn(KEY_BUCKET, bucket_of_ticker(buckets))
     touched = [r[0] for r in new.select(KEY_BUCKET).distinct().collect()]
     if not touched:
         return
-    merged = new
-    if path_exists(spark, path):
-        current = spark.read.parquet(path).where(F.col(KEY_BUCKET).isin(touched))
-        merged = current.select(*TABLE_COLUMNS, KEY_BUCKET).unionByName(new)
-    out = winners(merged).withColumn(KEY_BUCKET, bucket_of_ticker(buckets))
-    (
-        out.repartition(KEY_BUCKET, "ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(KEY_BUCKET)
-        .parquet(path)
+    before = current_versions(spark, path)
+    number = 1 + max((int(v.split("-")[0]) for v in before.values()), default=0)
+    version = f"{number:012d}-{uuid.uuid4().hex}"
+    current = _buckets(spark, path, {b: v for b, v in before.items() if b in touched})
+    out = winners(current.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)))
+    out = out.withColumns({VERSION: F.lit(version), KEY_BUCKET: bucket_of_ticker(buckets)})
+    out.repartition(KEY_BUCKET, "ticker").write.mode("append").partitionBy(VERSION, KEY_BUCKET).parquet(
+        posixpath.join(path, "data")
     )
+    commit = spark.createDataFrame([(b, version) for b in touched], f"{KEY_BUCKET} int, {VERSION} string")
+    commit.coalesce(1).write.mode("append").parquet(posixpath.join(path, "commits"))
 
 
 def read_keyed_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    """The keyed table as of its last finished upsert."""
+    return _buckets(spark, path, current_versions(spark, path)).select(*TABLE_COLUMNS)

@@ -52,6 +52,25 @@ PERIOD_RETURN = ResultTable(
     (("year", "INT"), ("month", "INT"), ("day", "INT")),
     ("ticker", "date"),
 )
+#: Tables of the split-adjusted history, which its own job publishes.
+PRICE_HISTORY = ResultTable(
+    "adjusted_price_history",
+    (
+        ("listing_id", "BIGINT"), ("date", "DATE"), ("close", "DOUBLE"), ("volume", "DOUBLE"),
+        ("split_factor", "DOUBLE"), ("adjusted_close", "DOUBLE"), ("adjusted_volume", "DOUBLE"),
+    ),
+    (("exchange", "STRING"),),
+    ("listing_id", "date"),
+)
+LINES_SET_ASIDE = ResultTable(
+    "price_lines_set_aside",
+    (
+        ("source_file", "STRING"), ("line_no", "BIGINT"), ("exchange", "STRING"), ("ticker", "STRING"),
+        ("date", "DATE"), ("close", "DOUBLE"), ("volume", "DOUBLE"),
+    ),
+    (("reason", "STRING"),),
+    ("source_file", "line_no"),
+)
 RESULT_TABLES = (AVERAGE_DAILY_RETURN, AVERAGE_TRADED_VALUE, VOLATILITY, PERIOD_RETURN)
 
 
@@ -114,9 +133,10 @@ def register_table(spark: SparkSession, database: str, table: ResultTable, path:
 
 
 def _qualify_path(spark: SparkSession, path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path
-    return "file:" + path if path.startswith("/") else path
+    """``path`` with the scheme and host of the file system it lies on."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(hpath).toString()
 
 
 def _table_location(spark: SparkSession, name: str) -> str | None:

@@ -45,18 +45,21 @@ def files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[st
     return [r["files"] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()]
 
 
-def read_price_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_price_files(spark: SparkSession, paths: str | list[str], extra: tuple[str, ...] = ()) -> DataFrame:
     """Read delivered CSV price files with their headers, every column as text.
 
     Files may differ in the order and case of their columns and have further
-    ones: each layout is read by itself.  Returns source_file (the file's path)
-    and date, ticker, close and volume picked by name.  Files are split and read
-    in parallel by Spark.
+    ones: each layout is read by itself.  Returns file_path, the ``extra``
+    columns, and date, ticker, close and volume, all picked by name.  Text is
+    kept exactly, but empty text is NULL.  Files are split and read in parallel.
     """
     parts = []
     for files in files_by_header(spark, paths):
-        raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(files)
-        parts.append(price_line_columns(raw.withColumn("source_file", F.col("_metadata.file_path")), keep=("source_file",)))
+        raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(files)
+        raw = raw.withColumn("file_path", F.col("_metadata.file_path"))
+        named = price_line_columns(raw, keep=("file_path", *extra))
+        parts.append(named.replace("", None))
     if not parts:
-        return spark.createDataFrame([], "source_file string, date string, ticker string, close string, volume string")
-    return reduce(DataFrame.unionByName, parts)
+        columns = ("file_path", *extra, *PRICE_FIELDS)
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -2,8 +2,8 @@
 
 A folder holds one Parquet dataset per table: ``price_rows`` (raw vendor
 lines, all values as text), ``listings`` (listing master, one row per
-version) and ``trading_calendar`` (every weekday of every venue).  Readers
-are lazy; Spark prunes columns and pushes filters into the scan.
+version), ``trading_calendar`` (every weekday of every venue) and
+``corporate_actions`` (declared splits, one row per version).  Readers are lazy; Spark prunes columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -31,3 +31,8 @@ def load_listings(spark: SparkSession, folder: str) -> DataFrame:
 def load_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Trading calendar: one row per venue and weekday."""
     return spark.read.parquet(table_path(folder, "trading_calendar"))
+
+
+def load_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared splits and reverse splits with every stored version."""
+    return spark.read.parquet(table_path(folder, "corporate_actions"))
