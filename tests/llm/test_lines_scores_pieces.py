@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from tickwise.llm import pieces, queries, scoring
@@ -64,6 +67,30 @@ def test_scores_tell_good_from_bad_texts_that_were_not_counted_as_target(spark):
     assert few[1]["score"] is None and few[2]["n_words"] == 0 and few[3]["n_words"] == 2
 
 
+def test_scores_use_the_own_count_of_every_word_and_pair(spark):
+    rng = random.Random(5)
+    # made-up words, more of them than a table of 2 ** 18 places could keep apart
+    texts = [[f"w{int(600_000 * rng.random() ** 2)}" for _ in range(3_000)] for _ in range(300)]
+    texts += [["one"], ["one", "two", "one", "two"]]
+    models = []
+    for part in (texts, texts[::3]):
+        singles = Counter(w for t in part for w in t)
+        models.append((singles, Counter(p for t in part for p in zip(t, t[1:])), sum(singles.values())))
+    vocabulary = len(models[0][0])
+    assert vocabulary > 1 << 18
+
+    def loss(model: tuple, before: str | None, word: str) -> float:
+        singles, pairs, total = model
+        alone = (singles[word] + 1) / (total + vocabulary)
+        return -math.log(0.6 * pairs[before, word] / singles[before] + 0.4 * alone if singles[before] else alone)
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(5)
+    found = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, docs.where("doc_id % 3 = 0")).collect()}
+    for i, text in enumerate(texts):
+        background, target = (sum(loss(m, b, w) for b, w in zip([None, *text], text)) for m in models)
+        assert found[i] == pytest.approx((target - background) / len(text), abs=1e-9)
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     path = queries.tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

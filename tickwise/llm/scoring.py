@@ -4,8 +4,10 @@ A target model is counted on texts of the wanted kind, a background model on the
 whole corpus.  Both share one vocabulary.  A word that the target model predicts
 better than the background model lowers its document's score.
 
-Words and pairs of words are hashed into tables of fixed length, so the models'
-size has a bound that does not depend on the corpus, while all of it is counted.
+Words and pairs of words are counted under 64-bit hashes in a table that grows
+with the corpus.  Documents are taken in chunks.  A chunk gives each of its
+n-grams once, with its own count, and gets back the counts that other chunks
+raise, so a task holds the n-grams of one chunk and never those of the corpus.
 """
 
 from __future__ import annotations
@@ -13,48 +15,109 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.words import ODD, mixed, worker_words
+from tickwise.plans.locations import saved
 
-WORD_BITS, PAIR_BITS = 18, 20
+#: A chunk is closed after the batch of documents that brings it to so many words.
+CHUNK_WORDS = 2_000_000
 #: Weight of the pair model; the rest goes to single words.
 PAIR_WEIGHT = 0.6
 
 
-def table_places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Places of a text's words and of its pairs; the first word has the text's start before it."""
-    words = worker_words.of(text)
-    before = np.concatenate([np.zeros(1, dtype=np.uint64), words[:-1]])[: len(words)]
-    pairs = mixed(before * ODD + words) >> np.uint64(64 - PAIR_BITS)
-    return (mixed(words) >> np.uint64(64 - WORD_BITS)).astype(np.int64), pairs.astype(np.int64)
+class Chunk:
+    """N-grams of some documents: words by their number in the chunk, then distinct pairs in order.
 
+    ``counts`` has two rows, all documents and those with ``target``.
+    """
 
-def count_ngrams(docs: DataFrame) -> np.ndarray:
-    """Counts in two rows, all documents and those with ``target``; words first, then pairs."""
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, target: np.ndarray):
+        self.words = words.astype(np.int64)
+        self.n_words = int(self.words.max(initial=-1)) + 1
+        inner = np.ones(len(words), dtype=bool)
+        inner[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
+        #: Places of words that have another before them in their document.
+        self.later = np.flatnonzero(inner)
+        pairs = self.words[self.later - 1] * self.n_words + self.words[self.later]
+        self.pairs, at = np.unique(pairs, return_inverse=True)
+        self.pair_at = at + self.n_words
+        wanted = np.repeat(target, lengths)
+        size = self.n_words + len(self.pairs)
+        every = np.concatenate([self.words, self.pair_at])
+        marked = every[np.concatenate([wanted, wanted[self.later]])]
+        self.counts = np.stack([np.bincount(every, minlength=size), np.bincount(marked, minlength=size)])
+
+    def hashes(self, words: np.ndarray) -> np.ndarray:
+        """Hashes of all n-grams from those of the words."""
+        before, after = np.divmod(self.pairs, max(self.n_words, 1))
+        return np.concatenate([words, mixed(words[before] * ODD + words[after])])
+
+
+def chunk_documents(docs: DataFrame) -> DataFrame:
+    """One row for each chunk of documents, with their words as numbers into its distinct ``hashes``.
+
+    ``docs`` has doc_id, text and target, in this order.
+    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, size), dtype=np.int64)
+    def close(number: int, held: list[tuple]) -> pa.RecordBatch:
+        texts = [words for _, own, _ in held for words in own]
+        hashes, words = np.unique(np.concatenate(texts), return_inverse=True)
+        ids = pa.concat_arrays([ids for ids, _, _ in held])
+        lengths = pa.array([len(w) for w in texts], pa.int64())
+        targets = pa.concat_arrays([target for _, _, target in held])
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), column) for column in (ids, lengths, targets)]
+        coded = [pa.array([column.tobytes()], pa.binary()) for column in (words.astype(np.int32), hashes)]
+        names = ["chunk", "doc_ids", "lengths", "targets", "words", "hashes"]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *coded], names=names)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for text, target in zip(batch["text"], batch["target"]):
-                words, pairs = table_places(text)
-                for own in totals[: 1 + bool(target)]:
-                    np.add.at(own, words, 1)
-                    np.add.at(own, pairs + (1 << WORD_BITS), 1)
-        at = np.flatnonzero(totals[0])
-        for i in range(0, len(at), 100_000):
-            own = at[i : i + 100_000]
-            yield pd.DataFrame({"place": own, "n": totals[0, own], "n_target": totals[1, own]})
-
-    parts = docs.select("text", "target").mapInPandas(count, "place bigint, n bigint, n_target bigint")
-    sums = parts.groupBy("place").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
-    out = np.zeros((2, size))
-    for row, column in zip(out, ("n", "n_target")):
-        row[sums["place"].to_numpy()] = sums[column].to_numpy()
-    return out
+            if not len(batch):
+                continue
+            texts = [worker_words.of(text.as_py()) for text in batch.column(1)]
+            held.append((batch.column(0), texts, batch.column(2)))
+            size += sum(map(len, texts))
+            if size >= CHUNK_WORDS:
+                yield close(number, held)
+                number, held, size = number + 1, [], 0
+        if held:
+            yield close(number, held)
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    lists = f"doc_ids array<{key}>, lengths array<bigint>, targets array<boolean>"
+    return docs.mapInArrow(gather, f"chunk bigint, {lists}, words binary, hashes binary")
+
+
+def chunk_of(row: dict) -> Chunk:
+    """The n-grams of a row of ``chunk_documents``, whose lists are arrays."""
+    return Chunk(np.frombuffer(row["words"], dtype=np.int32), np.array(row["lengths"], dtype=np.int64), np.array(row["targets"], dtype=bool))
+
+
+def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of each chunk."""
+    for batch in batches:
+        for hashes in batch.column(0):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(hashes.as_py(), dtype=np.int64))], names=["word"])
+
+
+def chunk_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct n-grams of each chunk with their place in it and their counts."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
+            chunk = chunk_of(row)
+            grams = chunk.hashes(np.frombuffer(row["hashes"], dtype=np.uint64)).view(np.int64)
+            for start in range(0, len(grams), 100_000):
+                part = slice(start, start + 100_000)
+                places = np.arange(start, start + len(grams[part]))
+                columns = [np.full(len(places), row["chunk"]), grams[part], places, *chunk.counts[:, part]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "gram", "at", "n", "n_target"])
 
 
 def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -67,27 +130,36 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     marks = wanted.select("doc_id").distinct().withColumn("target", F.lit(True))
-    counts = count_ngrams(docs.join(marks, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
-    words, pairs = counts[:, : 1 << WORD_BITS], counts[:, 1 << WORD_BITS :]
-    single = (words + 1) / (words.sum(axis=1, keepdims=True) + words.shape[1])
-    model = docs.sparkSession.sparkContext.broadcast([a.astype(np.float32) for a in (words, pairs, single)])
-    key = docs.schema["doc_id"].dataType.simpleString()
+    marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    chunks = saved(chunk_documents(marked), "ngram-chunks")
+    words = chunks.select("hashes").mapInArrow(word_hashes, "word bigint")
+    vocabulary = words.distinct().count()
+    sizes = chunks.select(F.inline(F.arrays_zip("lengths", "targets")))
+    sums = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("targets"), F.col("lengths")))).first()
+    totals = [n or 0 for n in sums]
+    grams = chunks.drop("doc_ids").mapInArrow(chunk_ngrams, "chunk bigint, gram bigint, at bigint, n bigint, n_target bigint")
+    same = Window.partitionBy("gram")
+    everywhere = [F.sum(c).over(same).alias(f"all_{c}") for c in ("n", "n_target")]
+    raised = grams.select("chunk", "at", "n", *everywhere).where("all_n > n").drop("n")
+
+    def score(rows: pa.Table, raised: pa.Table) -> pa.Table:
+        row = rows.drop_columns("doc_ids").to_pylist()[0]
+        chunk, lengths = chunk_of(row), np.array(row["lengths"], dtype=np.int64)
+        for own, column in zip(chunk.counts, ("all_n", "all_n_target")):
+            own[raised["at"].to_numpy()] = raised[column].to_numpy()
+        losses = []
+        for own, total in zip(chunk.counts, totals):
+            chance = (own[chunk.words] + 1) / (total + vocabulary)
+            history = own[chunk.words[chunk.later - 1]]
+            mix = PAIR_WEIGHT * own[chunk.pair_at] / np.maximum(history, 1) + (1 - PAIR_WEIGHT) * chance[chunk.later]
+            chance[chunk.later] = np.where(history > 0, mix, chance[chunk.later])
+            losses.append(-np.log(chance))
+        background, target = losses
+        document = np.repeat(np.arange(len(lengths)), lengths)
+        sums = np.bincount(document, weights=target - background, minlength=len(lengths))
+        scores = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
+        return pa.table({"doc_id": pc.list_flatten(rows["doc_ids"]), "n_words": lengths, "score": scores})
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, pairs, single = model.value
-        for batch in batches:
-            lengths, scores = [], []
-            for text in batch["text"]:
-                at, pair_at = table_places(text)
-                lengths.append(len(at))
-                if not len(at):
-                    scores.append(None)
-                    continue
-                history = np.concatenate([np.zeros((2, 1), np.float32), words[:, at[:-1]]], axis=1)
-                seen = np.minimum(pairs[:, pair_at] / np.maximum(history, 1), 1)
-                chance = np.where(history > 0, PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT) * single[:, at], single[:, at])
-                background, target = np.log(chance)
-                scores.append(float((background - target).mean()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": lengths, "score": scores}, columns=["doc_id", "n_words", "score"])
-
-    return docs.mapInPandas(score, f"doc_id {key}, n_words bigint, score double")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    both = chunks.drop("hashes").groupBy("chunk").cogroup(raised.groupBy("chunk"))
+    return both.applyInArrow(score, f"doc_id {key}, n_words bigint, score double")
