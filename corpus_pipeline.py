@@ -41,8 +41,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that occur more than once."""
-    stripped = repeats.remove_repeats(docs, PASSAGE_BYTES)
+    """Documents without passages that occur earlier too; the earliest occurrence stays."""
+    stripped = repeats.remove_repeats(docs, PASSAGE_BYTES, keep_first=True)
     return with_texts(docs, stripped.select("doc_id", F.col("kept_text").alias("text")))
 
 

@@ -8,17 +8,21 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
+from tickwise.llm import quality
 from tickwise.llm.repeats import remove_repeats
 
 
-def by_hand(texts: list[str | None], length: int) -> list[tuple]:
+def by_hand(texts: list[str | None], length: int, keep_first: bool) -> list[tuple]:
     raw = [(t or "").encode() for t in texts]
     seen = Counter(r[i : i + length] for r in raw for i in range(len(r) - length + 1))
+    first: dict[bytes, tuple[int, int]] = {}
     out = []
-    for r in raw:
+    for n, r in enumerate(raw):
         gone = bytearray(len(r))
         for i in range(len(r) - length + 1):
-            if seen[r[i : i + length]] > 1:
+            doc, at = first.setdefault(r[i : i + length], (n, i))
+            if (doc < n or at + length <= i) if keep_first else seen[r[i : i + length]] > 1:
                 gone[i : i + length] = b"\1" * length
         left = bytes(b for b, g in zip(r, gone) if not g)
         runs = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
@@ -26,8 +30,9 @@ def by_hand(texts: list[str | None], length: int) -> list[tuple]:
     return out
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("length", [40, 400])
-def test_removed_bytes_equal_a_full_scan(spark, length):
+def test_removed_bytes_equal_a_full_scan(spark, length, keep_first):
     rng = random.Random(length)
 
     def make(n: int) -> str:  # made-up text from a small and a wide alphabet
@@ -42,8 +47,15 @@ def test_removed_bytes_equal_a_full_scan(spark, length):
         texts.append(parts[0] + picked[cut:] + parts[1] + rng.choice([picked, "", make(9)]) + parts[2])
     texts.append(texts[-1])
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, mark int")
-    found = {r["doc_id"]: tuple(r)[1:5] for r in remove_repeats(docs, length).collect()}
-    assert [found[i] for i in range(len(texts))] == by_hand(texts, length)
+    found = {r["doc_id"]: tuple(r)[1:5] for r in remove_repeats(docs, length, keep_first).collect()}
+    assert [found[i] for i in range(len(texts))] == by_hand(texts, length, keep_first)
+
+
+def test_the_pipeline_keeps_the_earliest_occurrence_of_a_passage(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"first {passage} end"), (2, f"second {passage} text")], "doc_id bigint, text string")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.passage_dedup(spark, quality.with_length(docs), "").collect()}
+    assert left[1] == f"first {passage} end" and "word30" not in left[2]
 
 
 def test_no_documents(spark):

@@ -43,16 +43,23 @@ def sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return best(backward[:n], onward[width - 1 : width - 1 + n])
 
 
-def anchors(text: bytes, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of anchors and hashes of the ``size`` bytes there; every ``length`` bytes hold one."""
-    if len(text) < length:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+def string_hashes(text: bytes, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each place on."""
+    if len(text) < size:
+        return np.zeros(0, dtype=np.uint64)
     h, have, factor = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + ODD, 1, ODD
     while have < size:
         step = min(have, size - have)
         h = h[:-step] * factor + h[step:]
         have, factor = have + step, factor * ODD
-    h = mixed(h)
+    return mixed(h)
+
+
+def anchors(text: bytes, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of anchors and hashes of the ``size`` bytes there; every ``length`` bytes hold one."""
+    if len(text) < length:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    h = string_hashes(text, size)
     width = length - size + 1
     least = sliding(np.minimum, h, width)
     # a value is the least of some window if the greatest least value of the windows around it is its own
@@ -215,19 +222,51 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return spans.groupBy("doc_id", "mark").agg(F.collect_list(span).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
+def later_spans(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
+    """Those ``length``-byte strings within ``spans`` that occur earlier too, in the form of ``spans``.
+
+    Rows are ordered by doc_id and mark.  An occurrence that overlaps the first
+    one is part of it, or a run of one character would lose its beginning.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (text, spans) in enumerate(zip(batch.column(2), batch.column(3))):
+                raw = text.as_py().encode()
+                for start, end in merged([(s["start"], s["end"]) for s in spans.as_py()]):
+                    h = string_hashes(raw[start:end], length).view(np.int64)
+                    row = pa.array(np.full(len(h), i))
+                    columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.arange(start, start + len(h))), pa.array(h)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "mark", "at", "string"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    same_row = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("doc_id", "mark")]
+    sources = docs.alias("d").join(spans.alias("s"), same_row).select("d.doc_id", "d.mark", "d.text", "s.spans")
+    strings = saved(sources.mapInArrow(find, f"doc_id {key}, mark bigint, at bigint, string bigint"), "repeated-strings")
+    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "mark", "at")).alias("first"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
+    again = strings.join(first, "string").where(~same_text | (F.col("at") >= F.col("first.at") + length))
+    span = F.struct(F.col("at").alias("start"), (F.col("at") + length).alias("end"))
+    return again.groupBy("doc_id", "mark").agg(F.collect_set(span).alias("spans"))
+
+
+def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
     """Documents without the bytes of strings of ``length`` bytes that occur more than once.
 
     ``docs`` needs doc_id and text; a null text is empty.  Texts are taken as
     UTF-8; matches never cross documents but may overlap within one.  All
-    occurrences go, the first included.  Returns doc_id, n_bytes, n_removed,
+    occurrences go, the first included, unless ``keep_first`` keeps the earliest
+    by doc_id and place.  Returns doc_id, n_bytes, n_removed,
     n_spans (unbroken removed runs), kept_sha256 (of the bytes left) and
     kept_text (the same as text, without parts of a character).  Rows that are
-    equal are copies of each other, so both lose what they share.
+    equal are copies of each other, so both lose what they share; with
+    ``keep_first`` they count as one.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("mark", F.xxhash64("text"))
     spans = repeated_spans(docs, length)
+    if keep_first:
+        spans = later_spans(docs, spans, length)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
