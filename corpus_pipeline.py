@@ -31,7 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier line repeats."""
-    return with_texts(docs, lines.remove_repeated_lines(docs))
+    return with_texts(docs, lines.remove_repeated_lines(docs, lines.LONG_LINE_WORDS))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

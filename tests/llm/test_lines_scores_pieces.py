@@ -54,6 +54,17 @@ def test_lines_are_removed_as_by_comparing_all_pairs(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_lines_that_differ_in_one_word_are_near_copies(spark):
+    words = [f"word{i}" for i in range(12)]
+    texts = [" ".join(words)]
+    for at in range(12):
+        texts += [" ".join([*words[:at], *new, *words[at + 1 :]]) for new in (["another"], [], ["something", words[at]])]
+    far = [" ".join(["another", *words[1:7], "thing", "more", "here", *words[10:]]), "one two three four five six seven", "one two three four five six other"]
+    docs = spark.createDataFrame(list(enumerate(texts + far)), "doc_id bigint, text string")
+    left = {r["doc_id"] for r in remove_repeated_lines(docs, 8).where("n_removed = 0").collect()}
+    assert left == {0, *range(len(texts), len(texts + far))}
+
+
 def test_scores_tell_good_from_bad_texts_that_were_not_counted_as_target(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = queries.load_documents(spark, folder)

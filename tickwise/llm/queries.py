@@ -103,7 +103,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without repeated and nearly repeated lines."""
-    return lines.remove_repeated_lines(load_documents(spark, folder))
+    return lines.remove_repeated_lines(load_documents(spark, folder), lines.LONG_LINE_WORDS)
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
