@@ -29,18 +29,18 @@ def folder(tmp_path_factory):
     return str(path)
 
 
-def published(spark, table):
-    return spark.table(pub.qualified(locations.DEFAULT_DATABASE, table.name))
+def published(spark, folder, table):
+    return spark.table(pub.qualified(locations.database_for(folder), table.name))
 
 
 def assert_published(spark, folder):
-    assert_matches_sql(published(spark, pub.AVERAGE_DAILY_RETURN).drop("year"), folder, jobs_sql.AVERAGE_DAILY_RETURN)
+    assert_matches_sql(published(spark, folder, pub.AVERAGE_DAILY_RETURN).drop("year"), folder, jobs_sql.AVERAGE_DAILY_RETURN)
     traded = f"SELECT ticker, average_traded_value, left(ticker, 1) FROM ({jobs_sql.AVERAGE_TRADED_VALUE})"
-    assert_matches_sql(published(spark, pub.AVERAGE_TRADED_VALUE), folder, traded)
+    assert_matches_sql(published(spark, folder, pub.AVERAGE_TRADED_VALUE), folder, traded)
     deviation = f"SELECT ticker, daily_std, annualized_std, left(ticker, 1) FROM ({jobs_sql.VOLATILITY})"
-    assert_matches_sql(published(spark, pub.VOLATILITY), folder, deviation)
+    assert_matches_sql(published(spark, folder, pub.VOLATILITY), folder, deviation)
     periods = f"SELECT ticker, date, period_return, year(date), month(date), day(date) FROM ({jobs_sql.PERIOD_RETURN_PREVIOUS_ROW})"
-    assert_matches_sql(published(spark, pub.PERIOD_RETURN), folder, periods)
+    assert_matches_sql(published(spark, folder, pub.PERIOD_RETURN), folder, periods)
 
 
 def test_single_tables(spark, folder):
@@ -52,7 +52,7 @@ def test_single_tables(spark, folder):
     root = locations.results_root(spark, folder)
     assert {f for f in os.listdir(f"{root}/average_daily_return") if "=" in f} == {"year=2023", "year=2024"}
     assert "ticker_initial=0" in os.listdir(f"{root}/volatility")
-    assert published(spark, pub.VOLATILITY).where("ticker_initial = '0'").first()["ticker"] == "004417"
+    assert published(spark, folder, pub.VOLATILITY).where("ticker_initial = '0'").first()["ticker"] == "004417"
     assert {f for f in os.listdir(f"{root}/period_return/year=2024") if "=" in f} == {"month=1"}
 
 
@@ -63,7 +63,7 @@ def test_rerun_over_leftovers_gives_the_tables_of_one_run(spark, folder):
     # made-up remains of an older and of a stopped run
     old = spark.createDataFrame([("OLD", 1.0, 2.0)], "ticker string, daily_std double, annualized_std double")
     old.write.parquet(f"{root}/volatility/ticker_initial=~")
-    pub.sync_partitions(spark, locations.DEFAULT_DATABASE, pub.VOLATILITY)
+    pub.sync_partitions(spark, locations.database_for(folder), pub.VOLATILITY)
     os.makedirs(f"{root}/average_daily_return/_temporary/0/year=1999", exist_ok=True)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -72,10 +72,21 @@ def test_rerun_over_leftovers_gives_the_tables_of_one_run(spark, folder):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert again == counts
     assert_published(spark, folder)
-    parts = {r["partition"] for r in pub.list_partitions(spark, locations.DEFAULT_DATABASE, pub.VOLATILITY).collect()}
+    parts = {r["partition"] for r in pub.list_partitions(spark, locations.database_for(folder), pub.VOLATILITY).collect()}
     assert "ticker_initial=~" not in parts and "ticker_initial=0" in parts
 
 
+def test_publishing_a_second_folder_leaves_the_first_alone(spark, folder, tmp_path):
+    source = os.path.join(folder, "price_rows.parquet")
+    duckdb.sql(f"COPY (SELECT * FROM '{source}' WHERE ticker > 'M') TO '{tmp_path}/price_rows.parquet'")
+    first = jobs.publish_average_traded_value(spark, folder)
+    jobs.publish_average_daily_return(spark, folder)
+    counts = jobs.daily_price_job(spark, str(tmp_path))
+    second = {r["table_name"]: r["row_count"] for r in counts.collect()}
+    assert_published(spark, folder)
+    assert first.count() == published(spark, folder, pub.AVERAGE_TRADED_VALUE).count() > second["average_traded_value"]
+
+
 def test_registration_and_partitions(spark, folder):
     layouts = {r["table_name"]: r["partition_columns"] for r in jobs.register_result_tables(spark, folder).collect()}
     assert layouts == {t.name: [c for c, _ in t.partition_columns] for t in pub.RESULT_TABLES}
@@ -93,7 +104,7 @@ def test_query_of_one_year_reads_one_partition(spark, folder):
 
 def test_reports(spark, folder):
     lines = jobs.price_lines(spark, folder)
-    result = daily_job.run_daily_price_job(spark, lines, locations.results_root(spark, folder), locations.DEFAULT_DATABASE)
+    result = daily_job.run_daily_price_job(spark, lines, locations.results_root(spark, folder), locations.database_for(folder))
     assert sorted(map(tuple, result.reports), key=str) == sorted(rows_of_spark(daily_job.price_reports(lines)), key=str)
     found = {(r["report"], r["position"]): r for r in result.reports}
     con = duck_for(folder)

@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import assert_matches_sql, table_folder
 from tickwise import jobs, jobs_sql
 from tickwise.operators.splits import clean_ticker
+from tickwise.plans.locations import database_for
 
 JOBS = (
     "ticker_repairs", "adjusted_daily_return", "adjusted_price_history", "exchange_index", "split_reconciliation", "momentum_backtest"
@@ -23,7 +24,7 @@ def test_job_matches_sql(spark, name, scale):
 def test_every_line_is_placed_or_set_aside(spark):
     folder = table_folder("odd")
     jobs.adjusted_price_history(spark, folder)
-    aside = spark.table("tickwise.price_lines_set_aside")
+    aside = spark.table(f"{database_for(folder)}.price_lines_set_aside")
     assert {r["reason"] for r in aside.select("reason").distinct().collect()} <= {"no date or ticker", "no usable close", "no listing"}
     placed = jobs.splits.lines_with_listing(jobs.price_lines(spark, folder), jobs.current_listings(spark, folder))
     assert aside.count() + placed.where("reason is null").count() == jobs.price_lines(spark, folder).count()

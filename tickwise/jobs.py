@@ -271,9 +271,9 @@ def most_volatile_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_return_30_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Return over 30 trading sessions of the row's venue."""
-    fill = filled(spark, folder)
-    rows = listings.attach_listing(fill, current_listings(spark, folder))
-    return analytics.period_return_sessions(rows, fill, load_calendar(spark, folder), 30)
+    return returns.period_return_sessions(
+        filled(spark, folder), current_listings(spark, folder), load_calendar(spark, folder), 30
+    )
 
 
 # -- analytics --------------------------------------------------------------------

@@ -21,7 +21,6 @@ from tickwise.operators.series import (
     BUCKET,
     POSITION,
     SERIES_KEY,
-    asof_lookup,
     last_row_key,
     local_window,
     with_series_position,
@@ -309,46 +308,6 @@ def fill_run_lengths(filled_keep: DataFrame, key: str = SERIES_KEY) -> DataFrame
     )
 
 
-# -- trading sessions -------------------------------------------------------------
-
-def session_targets(calendar: DataFrame, sessions_back: int) -> DataFrame:
-    """For every session of every venue, the session ``sessions_back`` sessions earlier.
-
-    The calendar has a fixed size (venues times weekdays), so a window per
-    venue is bounded and does not grow with the price data.
-    """
-    w = Window.partitionBy("exchange").orderBy("cal_date")
-    sessions = calendar.where(F.col("is_session")).select("exchange", "cal_date").distinct()
-    return sessions.withColumn("target_date", F.lag("cal_date", sessions_back).over(w))
-
-
-def period_return_sessions(rows: DataFrame, filled: DataFrame, calendar: DataFrame, sessions: int = 30) -> DataFrame:
-    """Return over ``sessions`` trading sessions of each row's venue.
-
-    ``rows`` are filled rows with their matched exchange; ``filled`` is the
-    whole fill, which provides each ticker's closes.  The last session on
-    or before a row's date and the session ``sessions`` earlier come from an
-    as-of match on the calendar; the base is the ticker's last filled close
-    on or before that earlier session, from an as-of match on daily closes.
-    """
-    from tickwise.operators.returns import daily_last_close
-
-    targets = session_targets(calendar, sessions)
-    probes = rows.where(F.col("exchange").isNotNull()).select("exchange", "date").distinct()
-    on_session = asof_lookup(probes, targets, on="cal_date", value="target_date", key="exchange", probe_on="date")
-    day_target = on_session.select("exchange", "date", F.col("asof_value").alias("_target"))
-    with_target = rows.join(day_target, ["exchange", "date"], "left")
-    closes = daily_last_close(filled)
-    base_probes = with_target.where(F.col("_target").isNotNull()).select("ticker", "_target").distinct()
-    bases = asof_lookup(base_probes, closes, on="date", value="day_close", key="ticker", probe_on="_target").select(
-        "ticker", "_target", F.col("asof_value").alias("_base")
-    )
-    out = with_target.join(bases, ["ticker", "_target"], "left")
-    return out.select(
-        "ticker", "date", "exchange", percent_return("final_close", "_base").alias("period_return")
-    )
-
-
 # -- approximate statistics ---------------------------------------------------
 
 def approx_median_daily_return(returns: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.finance import percent_return
+from tickwise.operators.listings import listing_on_date
 from tickwise.operators.series import (
     BUCKET,
     SERIES_KEY,
@@ -15,6 +16,8 @@ from tickwise.operators.series import (
     with_previous_row,
 )
 
+from tickwise.plans.locations import saved
+
 
 def daily_return(filled: DataFrame) -> DataFrame:
     """Percent return of each filled row against its previous known close.
@@ -66,19 +69,50 @@ def daily_last_close(filled: DataFrame, key: str = SERIES_KEY) -> DataFrame:
 def period_return_days(filled: DataFrame, days: int = 30, key: str = SERIES_KEY) -> DataFrame:
     """Return against the last filled close dated at least ``days`` calendar days earlier.
 
-    Rows dated later never change earlier returns.  The base is looked up
-    once per (ticker, date) by an as-of match over daily closes and joined
-    back to the rows.
+    Rows dated later never change earlier returns.  The base is the same for
+    all rows of a date, so it is looked up among daily closes, whose number the
+    calendar bounds for each series, and joined back to the rows.
     """
-    closes = daily_last_close(filled, key)
-    probes = filled.select(key, "date").distinct().withColumn("_target", F.date_sub("date", days))
-    bases = asof_lookup(probes, closes, on="date", value="day_close", key=key, probe_on="_target").select(
-        key, "date", F.col("asof_value").alias("_base")
-    )
+    series = Window.partitionBy(key).orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -days)
+    bases = daily_last_close(filled, key).select(key, "date", F.last("day_close").over(series).alias("_base"))
     out = filled.join(bases, [key, "date"], "left")
     return out.withColumn("period_return", percent_return("final_close", "_base")).drop("_base")
 
 
+def period_return_sessions(filled: DataFrame, listings: DataFrame, calendar: DataFrame, sessions: int = 30) -> DataFrame:
+    """Return over ``sessions`` trading sessions of the venue where the ticker is listed on the row's date.
+
+    The base is the ticker's last filled close up to the session that lies
+    ``sessions`` before the last session on or before the date.  Sessions of a
+    venue are numbered; a session has twice its number as its place and the days
+    up to the next one have the place after it.  A fixed distance between places
+    then finds the base among the daily closes of a ticker.  A ticker that changed
+    venues has its closes placed once for each.
+    """
+    # read several times below; one row for each ticker and date
+    closes = saved(daily_last_close(filled), "daily-closes")
+    venues = listing_on_date(closes.select("ticker", "date"), listings).select("ticker", "date", "exchange")
+    on_venue = closes.join(venues.select("ticker", "exchange").distinct(), "ticker")
+
+    number = Window.partitionBy("exchange").orderBy("cal_date")
+    numbered = calendar.where("is_session").select("exchange", "cal_date").distinct()
+    numbered = numbered.withColumn("number", F.row_number().over(number))
+    days = on_venue.select("exchange", "date").distinct()
+    days = asof_lookup(days, numbered, on="cal_date", value="number", key="exchange", probe_on="date")
+    between = F.when(F.col("asof_on") == F.col("date"), 0).otherwise(1)
+    days = days.select("exchange", "date", between.alias("_between"), (2 * F.coalesce("asof_value", F.lit(0)) + between).alias("_place"))
+
+    series = Window.partitionBy("ticker", "exchange").orderBy("_place")
+    on_session, after_it = (
+        F.max(F.struct("date", "day_close")).over(series.rangeBetween(Window.unboundedPreceding, -2 * sessions - k)) for k in (0, 1)
+    )
+    bases = on_venue.join(days, ["exchange", "date"])
+    bases = bases.withColumn("_base", F.when(F.col("_between") == 0, on_session).otherwise(after_it)["day_close"])
+    bases = venues.join(bases.select("ticker", "exchange", "date", "_base"), ["ticker", "exchange", "date"])
+    out = filled.join(bases, ["ticker", "date"], "left")
+    return out.select("ticker", "date", "exchange", percent_return("final_close", "_base").alias("period_return"))
+
+
 __all__ = [
     "BUCKET",
     "daily_return",
@@ -87,4 +121,5 @@ __all__ = [
     "period_return_rows",
     "daily_last_close",
     "period_return_days",
+    "period_return_sessions",
 ]

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_DATABASE = "tickwise"
-
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared working location."""
@@ -29,16 +28,20 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+def source_tag(source: str) -> str:
+    """A short name for a source folder that no other folder has, fit for paths and catalogs."""
+    name = re.sub(r"\W+", "_", posixpath.basename(source.rstrip("/")).lower(), flags=re.ASCII) or "source"
+    return f"{name}_{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def results_root(spark: SparkSession, source: str) -> str:
     """A stable folder for the results derived from one source folder."""
-    tag = posixpath.basename(source.rstrip("/")) or "source"
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
-    return posixpath.join(shared_root(spark), "tickwise", f"{tag}-{digest}")
+    return posixpath.join(shared_root(spark), "tickwise", source_tag(source))
 
 
 def database_for(source: str) -> str:
-    """Catalog database for results derived from one source folder."""
-    return DEFAULT_DATABASE
+    """Catalog database for results derived from one source folder; other folders never touch it."""
+    return f"tickwise_{source_tag(source)}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -9,12 +9,14 @@ inference, which would strip leading zeros from numeric tickers such as
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRICE_FIELDS = ("date", "ticker", "close", "volume")
+FILES_AT_ONCE = 32
 
 
 def _by_name(df: DataFrame, wanted: str) -> str:
@@ -36,13 +38,32 @@ def price_line_columns(lines: DataFrame, keep: tuple[str, ...] = ("source_file",
     return lines.select(*identity, *fields)
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file on any file system that Spark reads; the rest is not read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+
+
 def files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
-    """Paths of delivered files, those with the same first line together."""
-    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    # a file's first block is read by one task, in order
-    lines = lines.withColumn("n", F.monotonically_increasing_id()).where("file_block_start = 0")
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
-    return [r["files"] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()]
+    """Paths of delivered files, those with the same first line together; empty files are left out.
+
+    Spark lists the files without opening them.  Opening one is mostly waiting,
+    so many are opened at a time.
+    """
+    files = sorted(r["path"] for r in spark.read.format("binaryFile").load(paths).select("path").collect())
+    together: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(lambda file: first_line(spark, file), files)):
+            if header is not None:
+                together.setdefault(header, []).append(file)
+    return list(together.values())
 
 
 def read_price_files(spark: SparkSession, paths: str | list[str], extra: tuple[str, ...] = ()) -> DataFrame:
