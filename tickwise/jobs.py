@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, cleaning, listings, metrics, returns, series, splits, validation
+from tickwise.operators import analytics, cleaning, listings, metrics, returns, risk, series, splits, validation, versions
 from tickwise.sources.price_lines import price_line_columns
 from tickwise.sources.tables import load_actions, load_calendar, load_listings, load_price_rows, table_path
 
@@ -489,6 +489,102 @@ def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return splits.momentum_backtest(saved(splits.month_closes(_price_history(spark, folder)), "month-closes"))
 
 
+# -- past versions of prices --------------------------------------------------------
+
+def price_history_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every value each ticker and date ever had and when it was valid; the table read back."""
+    from tickwise.plans import publish as pub
+    from tickwise.plans.keyed_table import accepted_versions
+
+    found = versions.price_versions(accepted_versions(price_lines(spark, folder)))
+    return _publish_one(spark, folder, pub.PRICE_VERSIONS, pub.with_year(found)).drop("year")
+
+
+def average_return_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each date's average return as known that evening beside today's value."""
+    return versions.average_return_revisions(price_history_as_known(spark, folder))
+
+
+# -- risk and common movement ---------------------------------------------------------
+
+def suspect_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes far off the running median of their neighbours."""
+    return risk.suspect_closes(_price_history(spark, folder))
+
+
+def volatility_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady volatility in each listing's history."""
+    return risk.volatility_regimes(_price_history(spark, folder))
+
+
+def value_at_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily loss limit of each venue's market and the losses that exceeded it."""
+    return risk.value_at_risk_backtest(_price_history(spark, folder))
+
+
+def peak_suspensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The most listings of each venue that were suspended at the same time, and when."""
+    return risk.peak_suspensions(_price_history(spark, folder), load_calendar(spark, folder))
+
+
+def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of each listing's volatility for the coming month, with what followed."""
+    from tickwise.plans.locations import saved
+
+    return risk.volatility_forecast(saved(risk.monthly_volatility(_price_history(spark, folder)), "month-volatility"))
+
+
+def volatility_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error of the volatility forecasts beside that of the previous month's volatility."""
+    return risk.forecast_errors(volatility_forecast(spark, folder))
+
+
+def recurring_price_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """For each listing, the 60-day pattern that came closest to one of another listing of its venue."""
+    from tickwise.operators import pairs
+
+    return pairs.recurring_price_patterns(_price_history(spark, folder))
+
+
+def correlation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The few correlations of each venue that hold its tickers together."""
+    from tickwise.operators import pairs
+
+    return pairs.correlation_tree(return_correlation_pairs(spark, folder))
+
+
+def mean_reverting_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings of one sector whose prices drift apart only for a time."""
+    from tickwise.operators import pairs
+    from tickwise.plans.locations import saved
+
+    sectors = current_listings(spark, folder).select("listing_id", "sector")
+    return pairs.mean_reverting_pairs(saved(_price_history(spark, folder).join(sectors, "listing_id"), "sector-prices"))
+
+
+def return_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Common factors of daily returns and each listing's loading."""
+    from tickwise.operators import factors
+
+    return factors.return_factors(_price_history(spark, folder))
+
+
+def return_quantiles_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one summary of returns a month and answer all periods from them."""
+    from tickwise.operators import quantiles
+    from tickwise.plans import publish as pub
+
+    summaries = quantiles.month_summaries(with_returns(spark, folder)).withColumn("year", F.year("month"))
+    return quantiles.return_quantiles(_publish_one(spark, folder, pub.RETURN_SUMMARIES, summaries))
+
+
+def issuer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that belong to one company under changed or slightly different names."""
+    from tickwise.operators import issuers
+
+    return issuers.issuer_groups(load_listings(spark, folder))
+
+
 # -- keyed table, incremental loads and streams ---------------------------------
 
 def _state_root(spark: SparkSession, folder: str, name: str) -> str:

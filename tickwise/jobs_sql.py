@@ -569,3 +569,61 @@ results AS (
   FROM gains GROUP BY month
 )
 SELECT *, 100 * product(1 + portfolio_return / 100) OVER (ORDER BY month) AS portfolio_value FROM results"""
+
+# Each delivery time of a key is asked for its winner among everything received so far.
+PRICE_HISTORY_AS_KNOWN = "WITH " + CLEAN_CTE + r""",
+moments AS (SELECT DISTINCT ticker, date, received_at AS known_from FROM clean),
+known AS (
+  SELECT m.*, c.close, c.volume FROM moments m JOIN clean c ON c.ticker = m.ticker AND c.date = m.date AND c.received_at <= m.known_from
+  QUALIFY row_number() OVER (PARTITION BY m.ticker, m.date, m.known_from
+                             ORDER BY c.received_at DESC, c.source_file DESC, c.line_no DESC) = 1
+),
+changes AS (
+  SELECT * FROM known WINDOW w AS (PARTITION BY ticker, date ORDER BY known_from)
+  QUALIFY row_number() OVER w = 1 OR close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w
+)
+SELECT ticker, date, close, volume, known_from, lead(known_from) OVER (PARTITION BY ticker, date ORDER BY known_from) AS known_until
+FROM changes"""
+
+SUSPECT_CLOSES = "WITH " + HISTORY_CTE + r""",
+placed AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY date) AS n FROM history),
+levels AS (
+  SELECT a.listing_id, a.n, a.date, a.adjusted_close, median(b.adjusted_close) AS median_close
+  FROM placed a JOIN placed b ON b.listing_id = a.listing_id AND b.n BETWEEN a.n - 10 AND a.n + 10 GROUP BY ALL
+),
+spreads AS (
+  SELECT a.listing_id, a.date, a.adjusted_close, a.median_close, 1.4826 * median(abs(b.adjusted_close - a.median_close)) AS spread
+  FROM levels a JOIN placed b ON b.listing_id = a.listing_id AND b.n BETWEEN a.n - 10 AND a.n + 10 GROUP BY ALL
+)
+SELECT * FROM spreads WHERE abs(adjusted_close - median_close) > greatest(5 * spread, 1e-9 * median_close)"""
+
+VALUE_AT_RISK_BACKTEST = "WITH " + HISTORY_CTE + r""",
+grown AS (
+  SELECT exchange, date, adjusted_close / lag(adjusted_close) OVER (PARTITION BY listing_id ORDER BY date) AS growth FROM history
+),
+market AS (
+  SELECT exchange, date, (avg(growth) - 1) * 100 AS market_return, row_number() OVER (PARTITION BY exchange ORDER BY date) AS n
+  FROM grown WHERE growth IS NOT NULL GROUP BY exchange, date
+),
+limits AS (
+  SELECT a.exchange, a.date, a.n, a.market_return, -list_sort(list(b.market_return))[3] AS value_at_risk
+  FROM market a JOIN market b ON b.exchange = a.exchange AND b.n BETWEEN a.n - 250 AND a.n - 1 WHERE a.n > 250 GROUP BY ALL
+),
+judged AS (SELECT *, market_return < -value_at_risk - 1e-9 AS breach FROM limits)
+SELECT exchange, date, market_return, value_at_risk, breach,
+       CAST(count(*) FILTER (breach) OVER (PARTITION BY exchange ORDER BY n ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) AS BIGINT) AS breaches
+FROM judged"""
+
+PEAK_SUSPENSIONS = "WITH " + HISTORY_CTE + r""",
+gaps AS (
+  SELECT listing_id, exchange, date AS next_date, lag(date) OVER (PARTITION BY listing_id ORDER BY date) AS last_date FROM history
+),
+suspended AS (
+  SELECT g.exchange, g.listing_id, c.cal_date FROM gaps g
+  JOIN (SELECT DISTINCT exchange, cal_date FROM trading_calendar WHERE is_session) c
+    ON c.exchange = g.exchange AND c.cal_date > g.last_date AND c.cal_date < g.next_date
+  QUALIFY count(*) OVER (PARTITION BY g.listing_id, g.next_date) >= 5
+),
+days AS (SELECT exchange, cal_date, count(*) AS n FROM suspended GROUP BY ALL),
+peaks AS (SELECT exchange, max(n) AS n FROM days GROUP BY exchange)
+SELECT exchange, n AS most_suspended, min(cal_date) AS first_session, count(*) AS sessions FROM days JOIN peaks USING (exchange, n) GROUP BY ALL"""

@@ -71,6 +71,23 @@ LINES_SET_ASIDE = ResultTable(
     (("reason", "STRING"),),
     ("source_file", "line_no"),
 )
+#: Every value a ticker and date ever had, with the time in which it was valid.
+PRICE_VERSIONS = ResultTable(
+    "price_versions",
+    (
+        ("ticker", "STRING"), ("date", "DATE"), ("close", "DOUBLE"), ("volume", "DOUBLE"),
+        ("known_from", "TIMESTAMP"), ("known_until", "TIMESTAMP"),
+    ),
+    (("year", "INT"),),
+    ("ticker", "date", "known_from"),
+)
+#: Summaries of daily returns from which quantiles of longer periods are answered.
+RETURN_SUMMARIES = ResultTable(
+    "return_summaries",
+    (("month", "DATE"), ("returns", "BIGINT"), ("first_date", "DATE"), ("sketch", "BINARY")),
+    (("year", "INT"),),
+    ("month",),
+)
 RESULT_TABLES = (AVERAGE_DAILY_RETURN, AVERAGE_TRADED_VALUE, VOLATILITY, PERIOD_RETURN)
 
 
