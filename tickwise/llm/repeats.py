@@ -15,6 +15,10 @@ together reach the wanted length lies in a repeat.
 
 Anchors with equal surroundings count as one suffix with a number of
 occurrences, so a passage copied many times is compared once.
+
+To keep the first occurrence of a passage, each suffix is compared with earlier ones
+only.  The latest suffix leaves the sorted order first, so the neighbours that are
+left always lie earlier in the corpus.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.words import ODD, mixed
@@ -143,12 +147,64 @@ def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def neighbours(values: list[bytes]) -> tuple[list[int], list[int]]:
+    """For each value the one before and after it in sorted order, -1 at the ends."""
+    before, after = [-1] * len(values), [-1] * len(values)
+    order = sorted(range(len(values)), key=values.__getitem__)
+    for a, b in zip(order, order[1:]):
+        before[b], after[a] = a, b
+    return before, after
+
+
+def earlier_repeats(rows: list[tuple], length: int) -> list[tuple[int, int, int, int]]:
+    """How far the suffixes of one anchor repeat earlier ones, where that makes ``length`` bytes or more.
+
+    ``rows`` has document, place, left bytes (nearest first), right bytes and
+    number of copies, in the order of the corpus.  Places of one document closer
+    than ``length`` belong to one occurrence.  Returns row, distance, left and
+    right reach; it holds for copies of the row in other documents and for those
+    that lie at least that distance behind it.
+    """
+    lefts, rights = [r[2] for r in rows], [r[3] for r in rows]
+    by_left, by_right = neighbours(lefts), neighbours(rights)
+    found = []
+    for x in range(len(rows) - 1, -1, -1):
+        document, at, _, _, copies = rows[x]
+        if copies > 1 and len(lefts[x]) + len(rights[x]) >= length:
+            found.append((x, length, len(lefts[x]), len(rights[x])))
+        most = max((common(lefts[x], lefts[y[x]]) for y in by_left if y[x] >= 0), default=0)
+        to_left = to_right = 0
+        for step in by_right:  # the farther in sorted order, the less is shared to the right
+            y = step[x]
+            while y >= 0:
+                right = common(rights[x], rights[y])
+                if right + most < length or (right <= to_right and to_left == most):
+                    break
+                left = common(lefts[x], lefts[y])
+                if left + right >= length:
+                    missing = length - (at - rows[y][1]) if document == rows[y][0] else 0
+                    if missing <= 0:
+                        to_left, to_right = max(to_left, left), max(to_right, right)
+                    elif copies > 1:
+                        found.append((x, missing, left, right))
+                y = step[y]
+        if to_right:
+            found.append((x, 0, to_left, to_right))
+        for before, after in (by_left, by_right):
+            if before[x] >= 0:
+                after[before[x]] = after[x]
+            if after[x] >= 0:
+                before[after[x]] = before[x]
+    return found
+
+
+def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Where each document has bytes of a ``length``-byte string that starts anywhere else too.
 
-    ``docs`` needs doc_id and mark (both together name a row) and text.
-    Returns doc_id, mark and spans (start and end in bytes), unmerged, for
-    documents with such bytes.
+    ``docs`` needs doc_id and mark (both together name a row) and text.  With
+    ``keep_first`` only strings count that also start earlier, by doc_id, mark
+    and place.  Returns doc_id, mark and spans (start and end in bytes), unmerged,
+    for documents with such bytes.
     """
     size = max(8, length // 128 * 32)
     before = length - size
@@ -179,75 +235,82 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "mark", "at")).alias("p")
     )
     wanted = distinct.groupBy("p.doc_id", "p.mark").agg(F.collect_list(F.struct("anchor", "around", "copies", "p.at")).alias("cuts"))
+    wanted = saved(wanted, "wanted-suffixes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, cuts in zip(batch.column(0), batch.column(1)):
+            for i, (text, cuts) in enumerate(zip(batch.column(2), batch.column(3))):
                 raw = (text.as_py() or "").encode()
                 cuts = cuts.as_py()
-                columns = [pa.array([c[k] for c in cuts], pa.int64()) for k in ("anchor", "around", "copies")]
+                row = pa.array(np.full(len(cuts), i))
+                columns = [pa.array([c[k] for c in cuts], pa.int64()) for k in ("at", "anchor", "around", "copies")]
                 left = pa.array([raw[max(0, c["at"] - before) : c["at"]][::-1] for c in cuts], pa.binary())
                 right = pa.array([raw[c["at"] : c["at"] + length] for c in cuts], pa.binary())
-                yield pa.RecordBatch.from_arrays([*columns, left, right], names=["anchor", "around", "copies", "left", "right"])
-
-    same_row = [F.col(f"d.{c}").eqNullSafe(F.col(f"w.{c}")) for c in ("doc_id", "mark")]
-    sources = docs.alias("d").join(wanted.alias("w"), same_row).select("d.text", "w.cuts")
-    suffixes = sources.mapInArrow(cut, "anchor bigint, around bigint, copies bigint, left binary, right binary")
-    suffixes = suffixes.repartition("anchor").sortWithinPartitions("anchor", "right")
+                columns = [batch.column(0).take(row), batch.column(1).take(row), *columns, left, right]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = ["doc_id", "mark", "at", "anchor", "around", "copies", "left", "right"]
+    sources = only(docs, wanted.select("doc_id", "mark")).alias("d").join(wanted.alias("w"), same_row("d", "w"))
+    sources = sources.select("d.*", "w.cuts")
+    suffixes = sources.mapInArrow(
+        cut, f"doc_id {key}, mark bigint, at bigint, anchor bigint, around bigint, copies bigint, left binary, right binary"
+    )
+    order = ["doc_id", "mark", "at"] if keep_first else ["right"]
+    suffixes = suffixes.repartition("anchor").sortWithinPartitions("anchor", *order)
+
+    def reach(rows: list[tuple]) -> list[tuple]:
+        """Suffixes of one anchor that lie in a repeat: their name, the distance from which it holds, and its reach."""
+        if keep_first:
+            found = earlier_repeats([((r[0], r[1]), r[2], r[6], r[7], r[5]) for r in rows], length)
+            return [(rows[x][4], *rest) for x, *rest in found]
+        state = IntervalScan(length)
+        for r in rows:
+            state.add(r[4], r[6], r[7], r[5])
+        return [(name, 0, *rest) for name, *rest in state.finish()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state, done = None, IntervalScan(length), []
+        current, rows, done = None, [], []
 
         def found() -> pa.RecordBatch:
-            columns = list(zip(*done)) or [()] * 4
+            columns = list(zip(*done)) or [()] * 5
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns], names=["anchor", "around", "to_left", "to_right"]
+                [pa.array(c, pa.int64()) for c in columns], names=["anchor", "around", "distance", "to_left", "to_right"]
             )
 
         for batch in batches:
-            for anchor, name, copies, left, right in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != current:
-                    done += [(current, *r) for r in state.finish()]
-                    current, state = anchor, IntervalScan(length)
-                state.add(name, left, right, copies)
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[3] != current:
+                    done += [(current, *r) for r in reach(rows)]
+                    current, rows = row[3], []
+                rows.append(row)
             yield found()
             done = []
-        done += [(current, *r) for r in state.finish()]
+        done += [(current, *r) for r in reach(rows)]
         yield found()
 
-    reach = suffixes.mapInArrow(scan, "anchor bigint, around bigint, to_left bigint, to_right bigint")
-    reach = reach.groupBy("anchor", "around").agg(F.max("to_left").alias("to_left"), F.max("to_right").alias("to_right"))
-    spans = places.join(reach, ["anchor", "around"])
+    reached = suffixes.mapInArrow(scan, "anchor bigint, around bigint, distance bigint, to_left bigint, to_right bigint")
+    reached = reached.groupBy("anchor", "around", "distance").agg(F.max("to_left").alias("to_left"), F.max("to_right").alias("to_right"))
+    if keep_first:
+        reached = reached.join(distinct.select("anchor", "around", "p"), ["anchor", "around"])
+    spans = places.join(reached, ["anchor", "around"])
+    if keep_first:
+        other = ~F.col("doc_id").eqNullSafe(F.col("p.doc_id")) | (F.col("mark") != F.col("p.mark"))
+        spans = spans.where(other | (F.col("at") - F.col("p.at") >= F.col("distance")))
     span = F.struct((F.col("at") - F.col("to_left")).alias("start"), (F.col("at") + F.col("to_right")).alias("end"))
     return spans.groupBy("doc_id", "mark").agg(F.collect_list(span).alias("spans"))
 
 
-def later_spans(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """Those ``length``-byte strings within ``spans`` that occur earlier too, in the form of ``spans``.
+def same_row(a: str, b: str) -> list[Column]:
+    return [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in ("doc_id", "mark")]
 
-    Rows are ordered by doc_id and mark.  An occurrence that overlaps the first
-    one is part of it, or a run of one character would lose its beginning.
-    """
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, (text, spans) in enumerate(zip(batch.column(2), batch.column(3))):
-                raw = text.as_py().encode()
-                for start, end in merged([(s["start"], s["end"]) for s in spans.as_py()]):
-                    h = string_hashes(raw[start:end], length).view(np.int64)
-                    row = pa.array(np.full(len(h), i))
-                    columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.arange(start, start + len(h))), pa.array(h)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "mark", "at", "string"])
+def only(docs: DataFrame, names: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` that ``names``, a stored table, has.
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    same_row = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("doc_id", "mark")]
-    sources = docs.alias("d").join(spans.alias("s"), same_row).select("d.doc_id", "d.mark", "d.text", "s.spans")
-    strings = saved(sources.mapInArrow(find, f"doc_id {key}, mark bigint, at bigint, string bigint"), "repeated-strings")
-    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "mark", "at")).alias("first"))
-    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
-    again = strings.join(first, "string").where(~same_text | (F.col("at") >= F.col("first.at") + length))
-    span = F.struct(F.col("at").alias("start"), (F.col("at") + length).alias("end"))
-    return again.groupBy("doc_id", "mark").agg(F.collect_set(span).alias("spans"))
+    While the names are few Spark sends them to all tasks, so that the texts of
+    other documents never move.
+    """
+    return docs.alias("d").join(names.alias("n"), same_row("d", "n"), how)
 
 
 def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
@@ -262,19 +325,17 @@ def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> Da
     equal are copies of each other, so both lose what they share; with
     ``keep_first`` they count as one.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("mark", F.xxhash64("text"))
-    spans = repeated_spans(docs, length)
-    if keep_first:
-        spans = later_spans(docs, spans, length)
+    spans = saved(repeated_spans(docs, length, keep_first), "repeated-spans")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
         for batch in batches:
             columns: list[list] = [[] for _ in names[1:]]
             for text, spans in zip(batch.column(1), batch.column(2)):
-                raw = (text.as_py() or "").encode()
-                gone = merged([(s["start"], s["end"]) for s in spans.as_py() or ()])
+                raw = text.as_py().encode()
+                gone = merged([(s["start"], s["end"]) for s in spans.as_py()])
                 edges = [0, *(e for span in gone for e in span), len(raw)]
                 left = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 row = (len(raw), len(raw) - len(left), len(gone), hashlib.sha256(left).hexdigest(), left.decode(errors="ignore"))
@@ -283,9 +344,15 @@ def remove_repeats(docs: DataFrame, length: int, keep_first: bool = False) -> Da
             kinds = [pa.int64()] * 3 + [pa.string()] * 2
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
-    same_row = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("doc_id", "mark")]
-    both = docs.alias("d").join(spans.alias("s"), same_row, "left").select("d.doc_id", "d.text", "s.spans")
+    names = spans.select("doc_id", "mark")
+    touched = only(docs, names).alias("d").join(spans.alias("s"), same_row("d", "s")).select("d.doc_id", "d.text", "s.spans")
     key = docs.schema["doc_id"].dataType.simpleString()
-    return both.mapInArrow(
+    stripped = touched.mapInArrow(
         strip, f"doc_id {key}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
     )
+    none = F.lit(0).cast("bigint")
+    whole = only(docs, names, "left_anti").select(
+        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"), F.col("text").alias("kept_text"),
+    )
+    return whole.unionByName(stripped)

@@ -1,10 +1,9 @@
 """Token ids of whole documents, encoded inside Spark tasks.
 
-Byte-level BPE never merges across the border between a non-space character
-and the white space after it, so a text's ids are the joined ids of its
-chunks, each being white space and the word behind it.  Natural text repeats
-most chunks: every worker encodes a chunk once and keeps its ids in a table of
-bounded size.
+Byte-level BPE splits a text into words before it merges anything.  So a text's ids
+are the joined ids of its chunks, each being white space and a word or what follows
+a word.  Natural text repeats most chunks: every worker encodes a chunk once and
+keeps its ids in a table of bounded size.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = re.compile(r"\s*\S+|\s+")
-MAX_KEPT_CHUNKS = 700_000
+#: A word ends before white space or ASCII punctuation, but an apostrophe may go on with it.
+CHUNK = re.compile(r"\s*[^\W_]+(?![^\s!-&(-/:-@\[-`{-~])|\s*\S+|\s+")
+MAX_KEPT_CHUNKS = 500_000
 MAX_KEPT_CHARS = 64
 #: Characters encoded before their ids are handed on.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 _workers: dict[int, ChunkEncoder] = {}
 
@@ -30,39 +30,42 @@ _workers: dict[int, ChunkEncoder] = {}
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    New chunks are encoded in one call, joined by a special token that no
-    chunk contains; the library splits a text at such tokens before anything
-    else, so the ids between two of them are those of one chunk.
+    New chunks are encoded as one text, which is faster than one by one.  Every
+    id stands for a known number of bytes, so the ids of each chunk are found by
+    where it starts and ends.
     """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.joint = Tokenizer.from_str(model)
-        special = {t.content: i for i, t in self.joint.get_added_tokens_decoder().items() if t.special}
-        self.special = list(special)
-        self.border, self.border_id = next(iter(special.items()), (None, None))
-        self.plain = Tokenizer.from_str(model)
-        self.plain.encode_special_tokens = True  # a control string inside a text is ordinary text
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True  # a control string inside a text is ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.id_bytes[i] = len(token)  # one character of a token stands for one byte
         self.known: dict[str, bytes] = {}
 
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def learn(self, chunks: list[str]) -> None:
         """Add the ids of new chunks to the table."""
-        if self.border is None:
-            plain, joint = chunks, []
-        else:
-            plain = [c for c in chunks if any(s in c for s in self.special)]
-            joint = [c for c in chunks if c not in set(plain)] if plain else chunks
-        for chunk, encoded in zip(plain, self.plain.encode_batch(plain, add_special_tokens=False)):
-            self.known[chunk] = np.array(encoded.ids, dtype="<u4").tobytes()
-        if joint:
-            text = self.border.join(joint)
-            ids = np.array(self.joint.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-            borders = (4 * np.flatnonzero(ids == self.border_id)).tolist()
-            raw = ids.tobytes()
-            edges = zip([0, *(b + 4 for b in borders)], [*borders, len(raw)])
-            self.known.update(zip(joint, [raw[a:b] for a, b in edges], strict=True))
+        if not chunks:
+            return
+        # a line end keeps a chunk apart from the one before it, unless white space does already
+        apart = ["" if c[0].isspace() else "\n" for c in chunks]
+        size = np.array([len(c) if c.isascii() else len(c.encode()) for c in chunks])
+        end = np.cumsum(size + np.array([len(a) for a in apart]))
+        ids = self.ids(["".join([part for pair in zip(apart, chunks) for part in pair])])[0]
+        border = np.append(0, np.cumsum(self.id_bytes[ids]))
+        first, last = np.searchsorted(border, end - size), np.searchsorted(border, end)
+        whole = (border[first] == end - size) & (border[last] == end)
+        raw = ids.tobytes()
+        for chunk, a, b, fits in zip(chunks, (4 * first).tolist(), (4 * last).tolist(), whole.tolist()):
+            # white space alone merges with what follows it
+            self.known[chunk] = raw[a:b] if fits and not chunk.isspace() else self.ids([chunk])[0].tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [CHUNK.findall(t) for t in texts]
