@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame.  The
 result is written as Parquet and read again as the next stage's documents.
+
+Documents may share a doc_id or have none; they are still separate documents.  Null
+and empty texts go, and rows equal in doc_id and text become one.
 """
 
 from __future__ import annotations
@@ -16,12 +19,17 @@ from tickwise.plans.locations import saved
 PASSAGE_BYTES = 200
 
 
-def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with new texts by doc_id; documents left without a word go."""
-    texts = texts.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    texts = texts.where(F.translate("_text", quality.BLANKS, "") != "").dropDuplicates(["_id"])
-    joined = docs.drop("text").join(texts, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return quality.with_length(joined.withColumnRenamed("_text", "text").select(*docs.columns))
+def with_row(docs: DataFrame) -> DataFrame:
+    """Add _row, which tells rows apart even where they share a doc_id or have none; equal rows have the same."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("mark")))
+
+
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows`` with the new text of each, found by _row as doc_id; documents left without a word go."""
+    texts = texts.select(F.col("doc_id").alias("_row"), F.col("text").alias("_text"))
+    texts = texts.where(F.translate("_text", quality.BLANKS, "") != "").dropDuplicates(["_row"])
+    columns = [F.col("_text").alias("text") if c == "text" else F.col(c) for c in rows.columns if c != "_row"]
+    return quality.with_length(rows.join(texts, "_row").select(*columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,20 +38,26 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that an earlier line repeats."""
-    return with_texts(docs, lines.remove_repeated_lines(docs, lines.LONG_LINE_WORDS))
+    """Documents without lines that an earlier line repeats; equal rows keep the same lines."""
+    rows = with_row(docs)
+    return with_texts(rows, lines.remove_repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text"), lines.LONG_LINE_WORDS))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    others = near_duplicates.near_duplicates(docs).where(~F.col("kept"))
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and one of equal rows."""
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = near_duplicates.near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"))
+    found = saved(found.groupBy(F.col("doc_id").alias("_key")).agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "kept-rows")
+    left = rows.join(found.where("not kept or n > 1"), "_key", "left_anti")
+    repeated = rows.join(found.where("kept and n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return left.unionByName(repeated).select(*docs.columns)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur earlier too; the earliest occurrence stays."""
-    stripped = repeats.remove_repeats(docs, PASSAGE_BYTES, keep_first=True)
-    return with_texts(docs, stripped.select("doc_id", F.col("kept_text").alias("text")))
+    rows = with_row(docs)
+    stripped = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), PASSAGE_BYTES, keep_first=True)
+    return with_texts(rows, stripped.select("doc_id", F.col("kept_text").alias("text")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,8 +129,9 @@ def test_tree_keeps_the_strongest_links(spark):
     assert found == expected
 
 
-@pytest.mark.parametrize("listings", [0, 3, 12])
-def test_factors_are_eigenvectors(spark, listings):
+@pytest.mark.parametrize(("listings", "dense"), [(0, 2000), (3, 2000), (12, 2000), (12, 0)])
+def test_factors_are_eigenvectors(spark, monkeypatch, listings, dense):
+    monkeypatch.setattr(factors, "DENSE_LISTINGS", dense)
     closes = random_walks(listings, 300) | {90: np.full(300, 2.0), 91: np.arange(1, 100)}
     found = factors.return_factors(made_up_history(spark, closes, skip=50)).collect()
     members = list(range(1, listings + 1))

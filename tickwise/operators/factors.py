@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.mllib.linalg import Vectors
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from tickwise.operators.risk import with_growth
 from tickwise.plans.locations import saved
 
+#: Up to so many listings their products, 32 MB, are gathered in one pass; more take a pass for each iteration.
+DENSE_LISTINGS = 2000
+
 
 def return_factors(history: DataFrame, factors: int = 5, fewest: int = 250) -> DataFrame:
     """The strongest ``factors`` of standardized returns, their share of all movement and each listing's loading.
@@ -34,10 +38,15 @@ def return_factors(history: DataFrame, factors: int = 5, fewest: int = 250) -> D
         entries = F.sort_array(F.collect_list(F.struct("place", z.alias("z")))).alias("e")
         dates = returns.join(members, "listing_id").groupBy("date").agg(entries).select("e.place", "e.z")
         rows = dates.rdd.map(lambda row: Vectors.sparse(size, row["place"], row["z"])).cache()
-        svd = RowMatrix(rows, numCols=size).computeSVD(min(factors, size))
-        loadings = svd.V.toArray()
-        for k, strength in enumerate(svd.s.toArray().tolist()):
-            found += [(k + 1, strength**2 / total, i, v) for i, v in enumerate(loadings[:, k].tolist())]
+        matrix = RowMatrix(rows, numCols=size)
+        if size <= DENSE_LISTINGS:
+            strengths, loadings = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+            strengths, loadings = strengths[::-1][:factors], loadings[:, ::-1]
+        else:
+            svd = matrix.computeSVD(factors)
+            strengths, loadings = svd.s.toArray() ** 2, svd.V.toArray()
+        for k, strength in enumerate(strengths.tolist()):
+            found += [(k + 1, strength / total, i, v) for i, v in enumerate(loadings[:, k].tolist())]
         rows.unpersist()
     loadings = history.sparkSession.createDataFrame(found, schema)
     return loadings.join(members.select("place", "listing_id"), "place").select("factor", "share", "listing_id", "loading")
