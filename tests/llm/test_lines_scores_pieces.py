@@ -66,7 +66,7 @@ def test_long_lines_that_differ_in_one_word_are_near_copies(spark):
 
 
 def test_scores_tell_good_from_bad_texts_that_were_not_counted_as_target(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # models of fewer texts know too few words
     docs = queries.load_documents(spark, folder)
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     scores = scoring.score_documents(docs, labels.where("quality = 1 and doc_id % 2 = 0"))
@@ -78,7 +78,9 @@ def test_scores_tell_good_from_bad_texts_that_were_not_counted_as_target(spark):
     assert few[1]["score"] is None and few[2]["n_words"] == 0 and few[3]["n_words"] == 2
 
 
-def test_scores_use_the_own_count_of_every_word_and_pair(spark):
+@pytest.mark.parametrize("size", [50_000, 4_000_000])
+def test_scores_use_the_counts_of_every_other_text(spark, monkeypatch, size):
+    monkeypatch.setattr(scoring, "RANGE_GRAMS", size)
     rng = random.Random(5)
     # made-up words, more of them than a table of 2 ** 18 places could keep apart
     texts = [[f"w{int(600_000 * rng.random() ** 2)}" for _ in range(3_000)] for _ in range(300)]
@@ -90,18 +92,33 @@ def test_scores_use_the_own_count_of_every_word_and_pair(spark):
     vocabulary = len(models[0][0])
     assert vocabulary > 1 << 18
 
-    def loss(model: tuple, before: str | None, word: str) -> float:
-        singles, pairs, total = model
-        alone = (singles[word] + 1) / (total + vocabulary)
-        return -math.log(0.6 * pairs[before, word] / singles[before] + 0.4 * alone if singles[before] else alone)
+    def loss(model: tuple, own: tuple, size: int, before: str | None, word: str) -> float:
+        weight = size / (model[2] - own[2])  # makes both models as large as the target
+        single, pair, history = (weight * (model[k][x] - own[k][x]) for k, x in ((0, word), (1, (before, word)), (0, before)))
+        alone = (single + 1) / (size + vocabulary)
+        return -math.log(alone + 0.6 * (pair - history * alone) / (history + 1))
 
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(5)
     found = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, docs.where("doc_id % 3 = 0")).collect()}
     for i, text in enumerate(texts):
-        background, target = (sum(loss(m, b, w) for b, w in zip([None, *text], text)) for m in models)
+        own, none = (Counter(text), Counter(zip(text, text[1:])), len(text)), (Counter(), Counter(), 0)
+        counted = none if i % 3 else own
+        size = models[1][2] - counted[2]
+        background, target = (
+            sum(loss(m, o, size, b, w) for b, w in zip([None, *text], text)) for m, o in zip(models, (own, counted))
+        )
         assert found[i] == pytest.approx((target - background) / len(text), abs=1e-9)
 
 
+def test_good_texts_score_alike_whether_or_not_they_were_counted_as_target(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = queries.load_documents(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    good = labels.where("quality = 1 and toxic = 0")
+    scores = scoring.score_documents(docs, good.where("doc_id % 2 = 0")).join(good, "doc_id").where("n_words >= 20").toPandas()
+    counted, held = (scores.loc[scores["doc_id"] % 2 == k, "score"].mean() for k in (0, 1))
+    assert abs(counted - held) < 0.5
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     path = queries.tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

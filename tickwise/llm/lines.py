@@ -27,7 +27,7 @@ from tickwise.plans.locations import saved
 
 #: One edit in a shorter line makes another line, not a near copy.
 MIN_CHARS = 20
-SEGMENTS = 4
+SEGMENTS = 2
 #: From so many words on, one other word leaves a line a near copy.
 LONG_LINE_WORDS = 8
 

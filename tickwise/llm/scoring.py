@@ -4,10 +4,13 @@ A target model is counted on texts of the wanted kind, a background model on the
 whole corpus.  Both share one vocabulary.  A word that the target model predicts
 better than the background model lowers its document's score.
 
-Words and pairs of words are counted under 64-bit hashes in a table that grows
-with the corpus.  Documents are taken in chunks.  A chunk gives each of its
-n-grams once, with its own count, and gets back the counts that other chunks
-raise, so a task holds the n-grams of one chunk and never those of the corpus.
+A document is never scored by its own words: its counts are taken out of both models
+first, so that it does not matter whether it was among the wanted texts.
+
+Words and pairs of words are counted under 64-bit hashes, as many as the corpus has.
+Documents are taken in chunks.  A chunk sends each of its n-grams once, in a sorted
+array for each range of hashes, and gets back what other chunks add to its counts.
+So a task holds the n-grams of one chunk or one range and never those of the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.words import ODD, mixed, worker_words
@@ -26,6 +29,9 @@ from tickwise.plans.locations import saved
 
 #: A chunk is closed after the batch of documents that brings it to so many words.
 CHUNK_WORDS = 2_000_000
+#: N-grams that a range of hashes holds at most, until there are 2 ** MOST_RANGE_BITS ranges.
+RANGE_GRAMS = 4_000_000
+MOST_RANGE_BITS = 14
 #: Weight of the pair model; the rest goes to single words.
 PAIR_WEIGHT = 0.6
 
@@ -106,18 +112,57 @@ def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(hashes.as_py(), dtype=np.int64))], names=["word"])
 
 
-def chunk_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct n-grams of each chunk with their place in it and their counts."""
-    for batch in batches:
-        for i in range(len(batch)):
-            row = batch.slice(i, 1).to_pylist()[0]
-            chunk = chunk_of(row)
-            grams = chunk.hashes(np.frombuffer(row["hashes"], dtype=np.uint64)).view(np.int64)
-            for start in range(0, len(grams), 100_000):
-                part = slice(start, start + 100_000)
-                places = np.arange(start, start + len(grams[part]))
-                columns = [np.full(len(places), row["chunk"]), grams[part], places, *chunk.counts[:, part]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "gram", "at", "n", "n_target"])
+def planes(numbers: np.ndarray) -> bytes:
+    """First all lowest bytes, then all second ones and so on: small numbers then compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)
+
+
+def in_ranges(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of n-grams by hash, and where each of the ``2 ** bits`` ranges starts and ends in it."""
+    order = np.argsort(grams)
+    firsts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    return order, np.concatenate([[0], np.searchsorted(grams[order], firsts), [len(grams)]])
+
+
+def chunk_ngrams(bits: int):
+    """Distinct n-grams of each chunk and their counts, one row for each range of hashes."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                chunk = chunk_of(row)
+                grams = chunk.hashes(np.frombuffer(row["hashes"], dtype=np.uint64))
+                order, borders = in_ranges(grams, bits)
+                for k, (start, end) in enumerate(zip(borders, borders[1:])):
+                    own = order[start:end]
+                    values = [planes(np.diff(grams[own], prepend=np.uint64(0))), *(planes(c[own]) for c in chunk.counts)]
+                    yield pa.RecordBatch.from_pylist([dict(zip(("range", "chunk", "grams", "n", "n_target"), (k, row["chunk"], *values)))])
+
+    return send
+
+
+def add_counts(rows: pa.Table) -> pa.Table:
+    """For the n-grams that each chunk has in one range, what all other chunks add to their counts."""
+    grams = [np.cumsum(from_planes(raw)) for raw in rows["grams"].to_pylist()]
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    ends, found = np.cumsum([len(g) for g in grams])[:-1], {"chunk": rows["chunk"], "range": rows["range"]}
+    for name in ("n", "n_target"):
+        own = np.concatenate([from_planes(raw) for raw in rows[name].to_pylist()])
+        more = np.bincount(at, weights=own).astype(np.int64)[at] - own if len(at) else own
+        found[f"more_{name}"] = pa.array([planes(part) for part in np.split(more, ends)], pa.binary())
+    return pa.table(found)
+
+
+def repeats_inside(document: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each n-gram of a chunk's text, how often its document has it."""
+    keys = document * (int(grams.max(initial=0)) + 1) + grams
+    _, at, count = np.unique(keys, return_inverse=True, return_counts=True)
+    return count[at]
 
 
 def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -126,10 +171,10 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text, ``wanted`` the doc_id of target texts;
     other columns are ignored.  Lower scores are closer to the target.  Returns
     doc_id, n_words and score; a document without words has a null score, and
-    without target texts all scores compare with an even distribution.
+    without target texts all scores are 0.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    marks = wanted.select("doc_id").distinct().withColumn("target", F.lit(True))
+    marks = saved(wanted.select("doc_id").distinct().withColumn("target", F.lit(True)), "wanted-texts")
     marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     chunks = saved(chunk_documents(marked), "ngram-chunks")
     words = chunks.select("hashes").mapInArrow(word_hashes, "word bigint")
@@ -137,29 +182,34 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     sizes = chunks.select(F.inline(F.arrays_zip("lengths", "targets")))
     sums = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("targets"), F.col("lengths")))).first()
     totals = [n or 0 for n in sums]
-    grams = chunks.drop("doc_ids").mapInArrow(chunk_ngrams, "chunk bigint, gram bigint, at bigint, n bigint, n_target bigint")
-    same = Window.partitionBy("gram")
-    everywhere = [F.sum(c).over(same).alias(f"all_{c}") for c in ("n", "n_target")]
-    raised = grams.select("chunk", "at", "n", *everywhere).where("all_n > n").drop("n")
+    bits = min(MOST_RANGE_BITS, (2 * totals[0] // RANGE_GRAMS).bit_length())
+    sent = chunks.drop("doc_ids").mapInArrow(chunk_ngrams(bits), "range bigint, chunk bigint, grams binary, n binary, n_target binary")
+    more = sent.groupBy("range").applyInArrow(add_counts, "chunk bigint, range bigint, more_n binary, more_n_target binary")
 
-    def score(rows: pa.Table, raised: pa.Table) -> pa.Table:
+    def score(rows: pa.Table, more: pa.Table) -> pa.Table:
         row = rows.drop_columns("doc_ids").to_pylist()[0]
         chunk, lengths = chunk_of(row), np.array(row["lengths"], dtype=np.int64)
-        for own, column in zip(chunk.counts, ("all_n", "all_n_target")):
-            own[raised["at"].to_numpy()] = raised[column].to_numpy()
+        order, _ = in_ranges(chunk.hashes(np.frombuffer(row["hashes"], dtype=np.uint64)), 0)
+        more = more.sort_by("range")
+        document = np.repeat(np.arange(len(lengths)), lengths)
+        own_words, own_pairs = repeats_inside(document, chunk.words), repeats_inside(document[chunk.later], chunk.pair_at)
+        counted = np.array([np.ones(len(lengths)), row["targets"]], dtype=np.int64)  # 1 where a model has counted the document
+        left = np.array(totals)[:, None] - counted * lengths
+        matched = np.stack([left[1] / np.maximum(left[0], 1), np.ones(len(lengths))])  # both models weigh as much as the target
         losses = []
-        for own, total in zip(chunk.counts, totals):
-            chance = (own[chunk.words] + 1) / (total + vocabulary)
-            history = own[chunk.words[chunk.later - 1]]
-            mix = PAIR_WEIGHT * own[chunk.pair_at] / np.maximum(history, 1) + (1 - PAIR_WEIGHT) * chance[chunk.later]
-            chance[chunk.later] = np.where(history > 0, mix, chance[chunk.later])
+        for counts, name, inside, weight in zip(chunk.counts, ("more_n", "more_n_target"), counted[:, document], matched[:, document]):
+            counts[order] += np.concatenate([from_planes(raw) for raw in more[name].to_pylist()])
+            singles = weight * (counts[chunk.words] - inside * own_words)
+            chance = (singles + 1) / (left[1][document] + vocabulary)
+            history, pairs = singles[chunk.later - 1], weight[chunk.later] * (counts[chunk.pair_at] - inside[chunk.later] * own_pairs)
+            # pairs count for as much as their first word is known: PAIR_WEIGHT at most
+            chance[chunk.later] += PAIR_WEIGHT * (pairs - history * chance[chunk.later]) / (history + 1)
             losses.append(-np.log(chance))
         background, target = losses
-        document = np.repeat(np.arange(len(lengths)), lengths)
         sums = np.bincount(document, weights=target - background, minlength=len(lengths))
         scores = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
         return pa.table({"doc_id": pc.list_flatten(rows["doc_ids"]), "n_words": lengths, "score": scores})
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    both = chunks.drop("hashes").groupBy("chunk").cogroup(raised.groupBy("chunk"))
+    both = chunks.groupBy("chunk").cogroup(more.groupBy("chunk"))
     return both.applyInArrow(score, f"doc_id {key}, n_words bigint, score double")
