@@ -80,3 +80,10 @@ def test_only_conflicting_texts_are_escaped(spark):
     rows = [(1, 0, "user", "a </s> b"), (1, 1, "assistant", "a </s> b")]
     made = chat.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
     assert made.first()["formatted"] == "[INST:user]a </s> b[/INST][OUT:assistant]a <\\/s> b</s>"
+
+
+@pytest.mark.parametrize("end", [".", "!", "।", "؟", "۔", "。", "።", "…", "?”", ".)"])
+def test_sentences_may_end_in_any_script(spark, end):
+    lines = "\n".join(" ".join(f"word{i}x{n}" for i in range(14)) + end for n in range(6))  # made-up text
+    docs = spark.createDataFrame([(1, lines), (2, lines.replace(end, ""))], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["kept"] for r in quality.measure_quality(docs).collect()} == {1: True, 2: False}

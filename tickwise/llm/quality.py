@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*[\x20\x09-\x0D]*$"""
+#: A sentence may end in any script's marks, so all punctuation beyond ASCII counts as one.
+SENTENCE_END = r"""([.!?:;]|[\p{P}&&[^\x00-\x7F]])["')\]]*[\x20\x09-\x0D]*$"""
 #: Phrases of cookie banners, sign-up boxes and page footers, in lower case.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here to", "cookie policy", "enable javascript", "lorem ipsum",

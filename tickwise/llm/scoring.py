@@ -28,9 +28,9 @@ from tickwise.llm.words import ODD, mixed, worker_words
 from tickwise.plans.locations import saved
 
 #: A chunk is closed after the batch of documents that brings it to so many words.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 #: N-grams that a range of hashes holds at most, until there are 2 ** MOST_RANGE_BITS ranges.
-RANGE_GRAMS = 4_000_000
+RANGE_GRAMS = 2_000_000
 MOST_RANGE_BITS = 14
 #: Weight of the pair model; the rest goes to single words.
 PAIR_WEIGHT = 0.6
