@@ -28,10 +28,11 @@ from tickwise.llm.words import ODD, mixed, worker_words
 from tickwise.plans.locations import saved
 
 #: A chunk is closed after the batch of documents that brings it to so many words.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 700_000
 #: N-grams that a range of hashes holds at most, until there are 2 ** MOST_RANGE_BITS ranges.
 RANGE_GRAMS = 2_000_000
 MOST_RANGE_BITS = 14
+MOST_SENT_IDS = 1_000_000
 #: Weight of the pair model; the rest goes to single words.
 PAIR_WEIGHT = 0.6
 
@@ -175,6 +176,8 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     marks = saved(wanted.select("doc_id").distinct().withColumn("target", F.lit(True)), "wanted-texts")
+    # up to so many ids go to every task, so that no text moves for them
+    marks = F.broadcast(marks) if marks.count() <= MOST_SENT_IDS else marks
     marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     chunks = saved(chunk_documents(marked), "ngram-chunks")
     words = chunks.select("hashes").mapInArrow(word_hashes, "word bigint")
