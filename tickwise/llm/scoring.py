@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.words import ODD, mixed, worker_words
 from tickwise.plans.locations import saved
 
-#: A chunk is closed after the batch of documents that brings it to so many words.
+#: A chunk is closed after the document that brings it to so many words.
 CHUNK_WORDS = 700_000
 #: N-grams that a range of hashes holds at most, until there are 2 ** MOST_RANGE_BITS ranges.
 RANGE_GRAMS = 2_000_000
@@ -87,12 +87,17 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            texts = [worker_words.of(text.as_py()) for text in batch.column(1)]
-            held.append((batch.column(0), texts, batch.column(2)))
-            size += sum(map(len, texts))
-            if size >= CHUNK_WORDS:
-                yield close(number, held)
-                number, held, size = number + 1, [], 0
+            texts, start = [], 0
+            for i, text in enumerate(batch.column(1)):
+                texts.append(worker_words.of(text.as_py()))
+                size += len(texts[-1])
+                if size >= CHUNK_WORDS or i == len(batch) - 1:
+                    own = batch.slice(start, i + 1 - start)
+                    held.append((own.column(0), texts, own.column(2)))
+                    texts, start = [], i + 1
+                if size >= CHUNK_WORDS:
+                    yield close(number, held)
+                    number, held, size = number + 1, [], 0
         if held:
             yield close(number, held)
 
