@@ -17,7 +17,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: A sentence may end in any script's marks, so all punctuation beyond ASCII counts as one.
-SENTENCE_END = r"""([.!?:;]|[\p{P}&&[^\x00-\x7F]])["')\]]*[\x20\x09-\x0D]*$"""
+SENTENCE_END = r"[.!?:;]|[\p{P}&&[^\x00-\x7F]]"
+#: What may follow a sentence's last mark.
+CLOSING = BLANKS + "\"')]"
 #: Phrases of cookie banners, sign-up boxes and page footers, in lower case.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here to", "cookie policy", "enable javascript", "lorem ipsum",
@@ -45,7 +47,7 @@ def line_fails(line: Column) -> Column:
     """True for a line that a cleaned text should not have."""
     words = count_of(F.trim(line), " ") + 1
     symbols = count_of(line, SYMBOLS)
-    no_sentence = ~line.rlike(SENTENCE_END) & (words >= OPEN_LINE_WORDS)
+    no_sentence = ~F.right(F.rtrim(line, F.lit(CLOSING)), F.lit(1)).rlike(SENTENCE_END) & (words >= OPEN_LINE_WORDS)
     menu = (count_of(line, "|»›•") >= 2) & (3 * count_of(line, "|»›•") >= words - 1)
     littered = (symbols >= 3) & (2 * symbols >= words)
     shouting = (count_of(line, "!") >= 4) & (count_of(line, "!") >= words)
