@@ -50,7 +50,7 @@ def test_upserts_in_any_order_and_replayed(spark, scale):
     _, batches = _deliveries(spark, folder, 4)
     path = tempfile.mkdtemp(prefix="keyed-") + "/prices"
     for b in [batches[2], batches[0], batches[3], batches[1], batches[0]]:
-        keyed_table.upsert_prices(spark, path, b, buckets=8)
+        keyed_table.upsert_prices(spark, path, b)
     assert_matches_sql(keyed_table.read_keyed_prices(spark, path), folder, jobs_sql.MERGE_PRICE_HISTORY)
 
 
@@ -60,11 +60,9 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, scale):
     lines, batches = _deliveries(spark, folder, 3)
     root = tempfile.mkdtemp(prefix="incremental-")
     incremental.load_new_files(spark, batches[0], root)
-    # a run stopped before its commit marker: its rows must be ignored and reloaded
+    # a load stopped after storing lines, before it recorded their files: they are loaded again
     stopped = incremental.clean_prices(incremental.dedupe_price_lines(batches[1]), keep=("source_file", "line_no"))
-    stopped.select(*incremental.CLEAN_COLUMNS).withColumn("run_id", F.lit("stopped")).write.partitionBy(
-        "run_id"
-    ).mode("append").parquet(root + "/runs")
+    stopped.select(*incremental.CLEAN_COLUMNS).write.mode("append").parquet(root + "/clean_lines")
     incremental.load_new_files(spark, batches[0].unionByName(batches[1]), root)
     incremental.load_new_files(spark, lines, root)
     report = incremental.load_new_files(spark, lines, root)
@@ -80,7 +78,7 @@ def test_streams_across_batches_and_restarts(spark, scale):
     state_root = tempfile.mkdtemp(prefix="streams-")
     fill = FillState(state_root + "/fill", buckets=8)
     counts = RejectedCounts(state_root + "/counts")
-    merged = MergedPrices(state_root + "/merged", buckets=8)
+    merged = MergedPrices(state_root + "/merged")
     for step in range(2):
         for job in (fill, counts, merged):
             job.start(price_line_stream(spark, landing, files_per_batch=1)).awaitTermination()
@@ -106,23 +104,26 @@ def test_jobs_twice_give_the_same_table(spark, name):
         assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql)
 
 
-def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, monkeypatch):
+def test_a_stopped_upsert_can_be_repeated(spark):
     folder = table_folder("odd")
     _, batches = _deliveries(spark, folder, 2)
     path = tempfile.mkdtemp(prefix="stopped-") + "/prices"
-    keyed_table.upsert_prices(spark, path, batches[0], buckets=4)
-    before = sorted(keyed_table.read_keyed_prices(spark, path).collect(), key=str)
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as m:
-        # new bucket versions are on storage by now, their record is not
-        m.setattr(type(spark), "createDataFrame", stop)
-        with pytest.raises(InterruptedError):
-            keyed_table.upsert_prices(spark, path, batches[1], buckets=4)
-    assert sorted(keyed_table.read_keyed_prices(spark, path).collect(), key=str) == before
-    keyed_table.upsert_prices(spark, path, batches[1], buckets=4)
+    keyed_table.upsert_prices(spark, path, batches[0])
+    # a stop while files are being moved into place leaves a part of the delivery
+    part = keyed_table.winners(keyed_table.accepted_versions(batches[1])).where(F.col("line_no") % 2 == 0)
+    part.write.mode("append").parquet(path)
+    keyed_table.upsert_prices(spark, path, batches[1])
+    assert_matches_sql(keyed_table.read_keyed_prices(spark, path), folder, jobs_sql.MERGE_PRICE_HISTORY)
+
+
+def test_repeated_deliveries_are_stored_once(spark):
+    folder = table_folder("odd")
+    lines, batches = _deliveries(spark, folder, 3)
+    path = tempfile.mkdtemp(prefix="repeats-") + "/prices"
+    for delivery in (batches[0], lines, lines):
+        keyed_table.upsert_changed_prices(spark, path, delivery)
+        stored = spark.read.parquet(path)
+        assert stored.count() == stored.distinct().count()
     assert_matches_sql(keyed_table.read_keyed_prices(spark, path), folder, jobs_sql.MERGE_PRICE_HISTORY)
 
 

@@ -600,8 +600,8 @@ def merge_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all accepted lines into the keyed (ticker, date) table; the table read back."""
     from tickwise.plans import keyed_table
 
-    path = _state_root(spark, folder, "price_history")
-    keyed_table.upsert_prices(spark, path, price_lines(spark, folder))
+    path = f"{_state_root(spark, folder, 'merged_prices')}/lines"
+    keyed_table.upsert_changed_prices(spark, path, price_lines(spark, folder))
     return keyed_table.read_keyed_prices(spark, path)
 
 
@@ -609,7 +609,7 @@ def incremental_price_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load files not loaded before into the clean price table; the table read back."""
     from tickwise.plans import incremental
 
-    root = _state_root(spark, folder, "incremental_load")
+    root = _state_root(spark, folder, "loaded_prices")
     incremental.load_new_files(spark, price_lines(spark, folder), root)
     return incremental.loaded_prices(spark, root)
 
@@ -650,7 +650,7 @@ def streaming_merge_prices(spark: SparkSession, folder: str) -> DataFrame:
     from tickwise.plans import keyed_table
     from tickwise.streaming.prices import MergedPrices, price_line_stream
 
-    merged = MergedPrices(_state_root(spark, folder, "stream_merge"))
+    merged = MergedPrices(_state_root(spark, folder, "stream_merged_prices"))
     _run_stream(merged.start(price_line_stream(spark, folder)))
     return keyed_table.read_keyed_prices(spark, merged.table)
 

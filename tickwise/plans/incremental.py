@@ -1,17 +1,10 @@
-"""Load newly delivered price files into a clean table, exactly once per file.
+"""Load newly delivered price files into a clean table, each file once.
 
-State lives in three folders below a root:
-
-- ``runs/run_id=<id>``: the clean lines a run loaded;
-- ``files/run_id=<id>``: the files the run loaded, with line and rejection
-  counts;
-- ``commits/run_id=<id>``: a one-row marker written last.
-
-A run counts only once its marker exists.  A run that stops before writing
-its marker leaves folders that every reader ignores, and its files are
-loaded again by the next run, so a stop loses nothing and repeats nothing.
-A file already recorded by a committed run is never loaded again, and the
-lines of a file delivered twice in one run collapse to one copy.
+Two plain Parquet folders below a root hold the state: ``clean_lines`` with the
+accepted lines, and ``loaded_files`` with the files loaded and their counts.  A
+load appends the lines first and the files last.  If it stops in between, the
+next load takes the same files again, and reading collapses the lines that were
+then stored twice.  So a stop loses nothing and repeats nothing.
 """
 
 from __future__ import annotations
@@ -24,30 +17,22 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_prices, rejection_reason
 from tickwise.operators.validation import dedupe_price_lines
-from tickwise.plans.keyed_table import path_exists
+from tickwise.plans.locations import path_exists
 
+LINES_SCHEMA = "source_file string, line_no bigint, date date, ticker string, close double, volume double"
+FILES_SCHEMA = "run_id string, source_file string, lines bigint, rejected bigint"
 CLEAN_COLUMNS = ("source_file", "line_no", "date", "ticker", "close", "volume")
 
 
-def _folders(root: str) -> tuple[str, str, str]:
-    return tuple(posixpath.join(root, name) for name in ("runs", "files", "commits"))
-
-
-def committed_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """Run ids with a commit marker, or None before the first commit."""
-    _, _, commits = _folders(root)
-    if not path_exists(spark, commits):
-        return None
-    return spark.read.parquet(commits).select("run_id").distinct()
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """Files recorded by committed runs."""
-    runs = committed_runs(spark, root)
-    _, files, _ = _folders(root)
-    if runs is None or not path_exists(spark, files):
-        return None
-    return spark.read.parquet(files).join(runs, "run_id", "left_semi").select("source_file").distinct()
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """run_id, source_file, lines and rejected of every file loaded so far."""
+    return _stored(spark, posixpath.join(root, "loaded_files"), FILES_SCHEMA)
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
@@ -57,33 +42,19 @@ def load_new_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     The returned frame has run_id, source_file, lines and rejected for each
     file loaded by this run (empty when nothing was new).
     """
-    runs_dir, files_dir, commits_dir = _folders(root)
-    done = loaded_files(spark, root)
-    fresh = lines if done is None else lines.join(done, "source_file", "left_anti")
-    fresh = dedupe_price_lines(fresh)
     run_id = uuid.uuid4().hex
+    fresh = dedupe_price_lines(lines.join(loaded_files(spark, root), "source_file", "left_anti"))
     clean = clean_prices(fresh, keep=("source_file", "line_no")).select(*CLEAN_COLUMNS)
-    clean.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").partitionBy("run_id").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(runs_dir)
+    clean.write.mode("append").parquet(posixpath.join(root, "clean_lines"))
     counts = fresh.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(rejection_reason("date", "ticker")).alias("rejected"),
-    ).withColumn("run_id", F.lit(run_id))
-    counts.write.mode("overwrite").partitionBy("run_id").option("partitionOverwriteMode", "dynamic").parquet(files_dir)
-    marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("committed_at"))
-    marker.write.mode("overwrite").partitionBy("run_id").option("partitionOverwriteMode", "dynamic").parquet(
-        commits_dir
     )
-    return spark.read.parquet(files_dir).where(F.col("run_id") == run_id)
+    counts = counts.select(F.lit(run_id).alias("run_id"), "source_file", "lines", "rejected")
+    counts.write.mode("append").parquet(posixpath.join(root, "loaded_files"))
+    return loaded_files(spark, root).where(F.col("run_id") == run_id)
 
 
 def loaded_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table: lines of committed runs only."""
-    runs = committed_runs(spark, root)
-    runs_dir, _, _ = _folders(root)
-    if runs is None:
-        return spark.createDataFrame(
-            [], "source_file string, line_no bigint, date date, ticker string, close double, volume double"
-        )
-    return spark.read.parquet(runs_dir).join(runs, "run_id", "left_semi").select(*CLEAN_COLUMNS)
+    """The clean table: each accepted line once."""
+    return _stored(spark, posixpath.join(root, "clean_lines"), LINES_SCHEMA).distinct().select(*CLEAN_COLUMNS)

@@ -1,47 +1,26 @@
 """A price table keyed by (ticker, date), kept current by upserts.
 
-The table is Parquet in hash buckets of the ticker.  An upsert reads only the
-buckets its lines touch, merges them with the new lines and writes a new version
-of just those buckets.  A record of the new versions, one small file, is written
-last and makes them valid.  An upsert that stops before then changes nothing, and
-readers never see half of one.  Replaced versions stay on storage; they may be
-deleted once no reader uses them.
-
-The winner of a key is the line with the latest (received_at, source_file,
-line_no); it is the maximum of a struct led by those fields.  A maximum is
-associative, commutative and idempotent, so applying files in any order, in
-batches, or twice yields the same table: a replayed batch changes nothing.
+Upserts append the accepted lines of a delivery as plain Parquet; reading picks
+the winner of each key, the line with the latest (received_at, source_file,
+line_no).  The winner is the maximum of a struct led by those fields, so files
+applied in any order, in parts or twice give the same table.  An upsert that
+stops halfway leaves some lines of its delivery; repeating it completes them.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_prices
+from tickwise.plans.locations import path_exists
 
-KEY_BUCKET = "key_bucket"
-VERSION = "version"
-DEFAULT_BUCKETS = 64
+TABLE_SCHEMA = (
+    "ticker string, date date, close double, volume double, received_at timestamp, source_file string, line_no bigint"
+)
 TABLE_COLUMNS = ("ticker", "date", "close", "volume", "received_at", "source_file", "line_no")
 
 
-def bucket_of_ticker(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def accepted_versions(lines: DataFrame) -> DataFrame:
     """Accepted lines as candidate versions of their (ticker, date) key."""
     clean = clean_prices(lines, keep=("source_file", "line_no", "received_at"))
@@ -56,64 +35,32 @@ def winners(versions: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("received_at", "source_file", "line_no", "close", "volume")).alias("_w")
     best = versions.groupBy("ticker", "date").agg(latest)
-    return best.select(
-        "ticker",
-        "date",
-        F.col("_w.close").alias("close"),
-        F.col("_w.volume").alias("volume"),
-        F.col("_w.received_at").alias("received_at"),
-        F.col("_w.source_file").alias("source_file"),
-        F.col("_w.line_no").alias("line_no"),
-    )
-
-
-def current_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The valid version of each bucket; at most one entry for each bucket."""
-    commits = posixpath.join(path, "commits")
-    if not path_exists(spark, commits):
-        return {}
-    valid = spark.read.schema(f"{KEY_BUCKET} int, {VERSION} string").parquet(commits)
-    return {r[0]: r[1] for r in valid.groupBy(KEY_BUCKET).agg(F.max(VERSION)).collect()}
-
-
-def _buckets(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame:
-    """Rows of the given bucket versions; other folders are not read."""
-    schema = (
-        "ticker string, date date, close double, volume double, received_at timestamp, source_file string, "
-        f"line_no bigint, {VERSION} string, {KEY_BUCKET} int"
-    )
-    if not versions:
-        return spark.createDataFrame([], schema)
-    together: dict[str, list[int]] = {}
-    for bucket, version in versions.items():
-        together.setdefault(version, []).append(bucket)
-    wanted = reduce(or_, ((F.col(VERSION) == v) & F.col(KEY_BUCKET).isin(b) for v, b in together.items()))
-    return spark.read.schema(schema).parquet(posixpath.join(path, "data")).where(wanted)
-
-
-def upsert_prices(spark: SparkSession, path: str, lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert the accepted lines of ``lines`` into the keyed table at ``path``.
-
-    Only buckets touched by the new lines are read and written.  The list
-    of touched buckets has at most ``buckets`` entries.
+    return best.select("ticker", "date", *(F.col("_w")[c].alias(c) for c in TABLE_COLUMNS[2:]))
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+
+
+def upsert_prices(spark: SparkSession, path: str, lines: DataFrame) -> None:
+    """Upsert the accepted lines of ``lines`` into the keyed table at ``path``, without reading the table."""
+    winners(accepted_versions(lines)).write.mode("append").parquet(path)
+
+
+def upsert_changed_prices(spark: SparkSession, path: str, lines: DataFrame) -> None:
+    """The same, but store only lines that the table lacks.
+
+    For deliveries that mostly repeat what is stored: reading the table once
+    keeps it from growing with every repeat.
     """
-    new = accepted_versions(lines).withColumn(KEY_BUCKET, bucket_of_ticker(buckets))
-    touched = [r[0] for r in new.select(KEY_BUCKET).distinct().collect()]
-    if not touched:
-        return
-    before = current_versions(spark, path)
-    number = 1 + max((int(v.split("-")[0]) for v in before.values()), default=0)
-    version = f"{number:012d}-{uuid.uuid4().hex}"
-    current = _buckets(spark, path, {b: v for b, v in before.items() if b in touched})
-    out = winners(current.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)))
-    out = out.withColumns({VERSION: F.lit(version), KEY_BUCKET: bucket_of_ticker(buckets)})
-    out.repartition(KEY_BUCKET, "ticker").write.mode("append").partitionBy(VERSION, KEY_BUCKET).parquet(
-        posixpath.join(path, "data")
-    )
-    commit = spark.createDataFrame([(b, version) for b in touched], f"{KEY_BUCKET} int, {VERSION} string")
-    commit.coalesce(1).write.mode("append").parquet(posixpath.join(path, "commits"))
+    new = winners(accepted_versions(lines))
+    same = [new[c].eqNullSafe(F.col(f"stored.{c}")) for c in TABLE_COLUMNS[2:]]
+    keys = [new[c] == F.col(f"stored.{c}") for c in TABLE_COLUMNS[:2]]
+    new.join(_stored(spark, path).alias("stored"), keys + same, "left_anti").write.mode("append").parquet(path)
 
 
 def read_keyed_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table as of its last finished upsert."""
-    return _buckets(spark, path, current_versions(spark, path)).select(*TABLE_COLUMNS)
+    """The keyed table: the winner among all stored lines of each key."""
+    return winners(_stored(spark, path))

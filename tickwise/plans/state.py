@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.plans.keyed_table import path_exists
+from tickwise.plans.locations import path_exists
 
 FILE = ["path", "modificationTime", "length"]
 

@@ -27,9 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import cleaning, returns, series
-from tickwise.plans.keyed_table import DEFAULT_BUCKETS, bucket_of_ticker, upsert_prices
+from tickwise.plans.keyed_table import upsert_prices
 
 BUCKET = "ticker_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of_ticker(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
 
 
 def price_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -129,14 +134,13 @@ class RejectedCounts:
 class MergedPrices:
     """The keyed price table kept current by upserting every micro-batch."""
 
-    def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, root: str):
         self.table = posixpath.join(root, "prices")
         self.checkpoint = posixpath.join(root, "_checkpoint")
-        self.buckets = buckets
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         def upsert(df: DataFrame, batch_id: int) -> None:
-            upsert_prices(df.sparkSession, self.table, df, self.buckets)
+            upsert_prices(df.sparkSession, self.table, df)
 
         writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
