@@ -435,6 +435,22 @@ def sync_result_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def refresh_result_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the result tables as of the month before the latest delivery, then bring them up to date.
+
+    Returns each partition with its rows and whether it changed.  The tables
+    have a folder and database of their own, beside those of the daily job.
+    """
+    from tickwise.plans import locations, refresh
+    from tickwise.plans.daily_job import run_daily_price_job
+
+    root, database = f"{locations.results_root(spark, folder)}/refreshed", f"{locations.database_for(folder)}_refreshed"
+    lines = price_lines(spark, folder)
+    earlier, _ = refresh.split_by_latest_month(lines)
+    run_daily_price_job(spark, earlier, root, database)
+    return refresh.refresh_result_tables(spark, lines, root, database)
+
+
 def query_published_year(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Rows of the published average_daily_return for one year, reading one partition."""
     table = publish_average_daily_return(spark, folder)

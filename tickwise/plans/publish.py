@@ -104,8 +104,10 @@ def with_date_parts(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
 
 
-def write_partitioned(df: DataFrame, path: str, table: ResultTable) -> None:
-    """Overwrite ``path`` in full with ``df`` partitioned by the table's keys.
+def write_partitioned(df: DataFrame, path: str, table: ResultTable, only_present: bool = False) -> None:
+    """Overwrite ``path`` with ``df`` partitioned by the table's keys.
+
+    The dataset is replaced in full, or with ``only_present`` just the partitions that ``df`` has rows of.
 
     Rows are range-partitioned on the partition keys followed by the row
     key, so every task holds a balanced, contiguous run of folders: a folder
@@ -121,7 +123,7 @@ def write_partitioned(df: DataFrame, path: str, table: ResultTable) -> None:
     out = out.repartitionByRange(tasks, *order, "_row_id").drop("_row_id")
     (
         out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if only_present else "static")
         .partitionBy(*parts)
         .parquet(path)
     )
