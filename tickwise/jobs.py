@@ -688,8 +688,8 @@ def return_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Likely unadjusted splits: one-day moves to about 1/2, 1/3, 1/4 or 2, 3, 4 times the close."""
-    return analytics.split_candidates(filled(spark, folder))
+    """Likely unadjusted splits: one-session moves to about 1/2, 1/3, 1/4, 1/5, 1/10 or as many times the close."""
+    return analytics.split_candidates(filled(spark, folder), current_listings(spark, folder), load_calendar(spark, folder))
 
 
 def price_coverage_by_ticker(spark: SparkSession, folder: str) -> DataFrame:

@@ -433,10 +433,15 @@ SELECT a.exchange, a.ticker AS ticker_a, b.ticker AS ticker_b, CAST(count(*) AS
 FROM vals a JOIN vals b ON a.exchange = b.exchange AND a.date = b.date AND a.ticker < b.ticker
 GROUP BY ALL HAVING count(*) >= 60"""
 
-SPLIT_CANDIDATES = "WITH " + RETURNS_CTE + r""",
+SPLIT_CANDIDATES = "WITH " + WITH_LISTING_CTE + r""",
+venues AS (SELECT DISTINCT ticker, date, exchange FROM with_listing),
 moves AS (
-  SELECT ticker, date, prev_date, prev_close, close, close / prev_close AS ratio FROM filled
-  WHERE close > 0 AND prev_close > 0 AND date - prev_date BETWEEN 1 AND 5
+  SELECT f.ticker, f.date, prev_date, prev_close, close, close / prev_close AS ratio
+  FROM filled f LEFT JOIN venues v ON v.ticker = f.ticker AND v.date = f.date
+  WHERE close > 0 AND prev_close > 0 AND prev_date < f.date AND NOT EXISTS (
+    SELECT 1 FROM trading_calendar c
+    WHERE c.is_session AND c.cal_date > prev_date AND c.cal_date < f.date AND (v.exchange IS NULL OR c.exchange = v.exchange)
+  )
 ),
 labelled AS (
   SELECT m.*, CASE WHEN abs(ratio * f - 1) <= 0.03 THEN 'split' ELSE 'reverse' END AS kind, CAST(f AS INTEGER) AS factor

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.finance import TRADING_DAYS_PER_YEAR, annualize, percent_return
+from tickwise.operators.listings import attach_listing
 from tickwise.operators.metrics import top_per_group
 from tickwise.operators.series import (
     BUCKET,
@@ -26,7 +27,7 @@ from tickwise.operators.series import (
     with_series_position,
     with_trailing_rows,
 )
-from tickwise.plans.locations import ensure_checkpoint_dir
+from tickwise.plans.locations import ensure_checkpoint_dir, saved
 
 
 # -- per-period statistics ----------------------------------------------------
@@ -215,7 +216,8 @@ def ewma_volatility(
     r = returns.where(F.col("daily_return").isNotNull()).select(
         key, "date", "close", "volume", "prev_date", "prev_close", "daily_return", BUCKET
     )
-    positioned = with_series_position(r, key)
+    # stored once, as the chunk maps and the rows themselves both start from here
+    positioned = saved(with_series_position(r, key).select(key, "date", "daily_return", POSITION), "numbered-returns")
     chunk = F.floor((F.col(POSITION) - 1) / EWMA_CHUNK)
     step = (F.col(POSITION) - 1) % EWMA_CHUNK + 1
     sq = F.col("daily_return") * F.col("daily_return")
@@ -223,10 +225,8 @@ def ewma_volatility(
     upto = Window.partitionBy(key, "_chunk").orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
     weighted = F.lit(1.0 - d) * F.exp(-F.col("_j") * F.lit(ln_d)) * F.col("_sq")
     rows = rows.withColumn("_local", F.exp(F.col("_j") * F.lit(ln_d)) * F.sum(weighted).over(upto))
-    # the per-chunk maps feed a few scan passes; cut their lineage once so the
-    # passes do not recompute the fill
-    spark = returns.sparkSession
-    ensure_checkpoint_dir(spark)
+    # the per-chunk maps feed a few scan passes, each of which cuts their lineage
+    ensure_checkpoint_dir(returns.sparkSession)
 
     # each chunk as an affine map of the state entering it: a = d^m, b = local end state
     maps = rows.groupBy(key, "_chunk").agg(
@@ -332,18 +332,18 @@ def approx_distinct_tickers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 # -- splits -----------------------------------------------------------------------
 
 SPLIT_FACTORS = (2, 3, 4, 5, 10)
-#: Adjacent sessions are at most so many days apart: a weekend and two holidays.
-MAX_SESSION_GAP_DAYS = 5
 
 
-def split_candidates(filled: DataFrame, tolerance: float = 0.03) -> DataFrame:
+def split_candidates(filled: DataFrame, current: DataFrame, calendar: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Priced rows whose close moved to about 1/f or f times that of the session before, f in 2, 3, 4, 5, 10.
 
     Prices are not adjusted for splits, so a split shows as a one-day fall
     to a half, a third and so on (a reverse split as a rise by the same
-    factors).  Moves within a date or over a longer gap are no such signs.
-    A row qualifies when close * f / prev_close, or close / (f * prev_close)
-    for a reverse split, lies within ``tolerance`` of 1; both closes must be positive.  A per-row filter, no shuffle.
+    factors).  Moves within a date, or with a session of the ticker's venue in
+    between, are no such signs; without a listing in ``current`` the sessions of
+    all venues count.  A row qualifies when close * f / prev_close, or
+    close / (f * prev_close) for a reverse split, lies within ``tolerance`` of 1;
+    both closes must be positive.
     """
     ratio = F.try_divide("close", "prev_close")
     kind = F.lit(None).cast("string")
@@ -353,9 +353,18 @@ def split_candidates(filled: DataFrame, tolerance: float = 0.03) -> DataFrame:
         is_reverse = F.abs(ratio / f - 1) <= tolerance
         kind = F.when(kind.isNull() & is_split, F.lit("split")).when(kind.isNull() & is_reverse, F.lit("reverse")).otherwise(kind)
         factor = F.when(factor.isNull() & (is_split | is_reverse), F.lit(f)).otherwise(factor)
-    adjacent = F.date_diff("date", "prev_date").between(1, MAX_SESSION_GAP_DAYS)
-    priced = filled.where((F.col("close") > 0) & (F.col("prev_close") > 0) & adjacent)
-    return (
-        priced.select("ticker", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"), kind.alias("kind"), factor.alias("factor"))
-        .where(F.col("kind").isNotNull())
+    priced = filled.where("close > 0 and prev_close > 0 and prev_date < date")
+    moves = priced.select(
+        "ticker", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"), kind.alias("kind"), factor.alias("factor")
+    ).where(F.col("kind").isNotNull())
+
+    # few moves are left: the days between their dates are looked up in the calendar
+    apart = moves.where("date_diff(date, prev_date) > 1").select("ticker", "date", "prev_date").distinct()
+    days = F.explode(F.sequence(F.date_add("prev_date", 1), F.date_sub("date", 1))).alias("cal_date")
+    days = attach_listing(apart, current).select("ticker", "date", "prev_date", "exchange", days)
+    sessions = calendar.where("is_session").select(F.col("exchange").alias("venue"), F.col("cal_date").alias("session"))
+    same_venue = F.col("exchange").isNull() | (F.col("exchange") == F.col("venue"))
+    missed = days.join(sessions, (F.col("cal_date") == F.col("session")) & same_venue, "left_semi")
+    return moves.join(missed.select("ticker", "date", "prev_date").distinct(), ["ticker", "date", "prev_date"], "left_anti").select(
+        *moves.columns
     )

@@ -293,25 +293,20 @@ CHUNK_ROWS = 4096
 def with_trailing_rows(df: DataFrame, rows: int, aggregates: dict[str, Column], key: str = SERIES_KEY) -> DataFrame:
     """Add window aggregates over each row and the ``rows - 1`` rows before it.
 
-    The series is numbered and cut into chunks of ``CHUNK_ROWS`` positions;
-    each chunk also receives the last ``rows - 1`` rows of the chunk before
-    it as read-only context.  A row-framed window inside each chunk then
-    sees exactly the rows it would see over the whole series, and a ticker
-    of any length is spread over many tasks.  ``aggregates`` maps new column
-    names to window aggregate expressions (``F.stddev_samp('x')``, ...).
+    The series is numbered and cut into chunks of ``CHUNK_ROWS`` positions, or
+    of ``rows`` if that is more; each chunk also receives the last ``rows - 1``
+    rows of the chunk before it as read-only context.  A row-framed window
+    inside each chunk then sees exactly the rows it would see over the whole
+    series, and a ticker of any length is spread over many tasks.
+    ``aggregates`` maps new column names to window aggregate expressions
+    (``F.stddev_samp('x')``, ...).
     """
-    if not 1 <= rows <= CHUNK_ROWS:
-        raise ValueError(f"rows must be between 1 and {CHUNK_ROWS}")
-    positioned = with_series_position(df, key)
-    offset = (F.col(POSITION) - 1) % CHUNK_ROWS
-    chunk = F.floor((F.col(POSITION) - 1) / CHUNK_ROWS)
-    own = positioned.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
-    context = (
-        positioned.where(offset >= CHUNK_ROWS - (rows - 1))
-        .withColumn("_chunk", chunk + 1)
-        .withColumn("_own", F.lit(False))
-    )
-    both = own.unionByName(context) if rows > 1 else own
+    if rows < 1:
+        raise ValueError("rows must be at least 1")
+    size = max(CHUNK_ROWS, rows)
+    chunk, offset = F.floor((F.col(POSITION) - 1) / size), (F.col(POSITION) - 1) % size
+    chunks = F.when(offset > size - rows, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
+    both = with_series_position(df, key).withColumn("_chunk", F.explode(chunks))
     w = Window.partitionBy(key, "_chunk").orderBy(POSITION).rowsBetween(-(rows - 1), 0)
     out = both.withColumns({name: agg.over(w) for name, agg in aggregates.items()})
-    return out.where(F.col("_own")).drop("_chunk", "_own")
+    return out.where(F.col("_chunk") == chunk).drop("_chunk")
