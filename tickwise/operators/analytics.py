@@ -346,13 +346,10 @@ def split_candidates(filled: DataFrame, current: DataFrame, calendar: DataFrame,
     both closes must be positive.
     """
     ratio = F.try_divide("close", "prev_close")
-    kind = F.lit(None).cast("string")
-    factor = F.lit(None).cast("int")
-    for f in SPLIT_FACTORS:
-        is_split = F.abs(ratio * f - 1) <= tolerance
-        is_reverse = F.abs(ratio / f - 1) <= tolerance
-        kind = F.when(kind.isNull() & is_split, F.lit("split")).when(kind.isNull() & is_reverse, F.lit("reverse")).otherwise(kind)
-        factor = F.when(factor.isNull() & (is_split | is_reverse), F.lit(f)).otherwise(factor)
+    splits = [F.when(F.abs(ratio * f - 1) <= tolerance, F.lit(f)) for f in SPLIT_FACTORS]
+    reverse_splits = [F.when(F.abs(ratio / f - 1) <= tolerance, F.lit(f)) for f in SPLIT_FACTORS]
+    factor = F.coalesce(*splits, *reverse_splits)
+    kind = F.when(factor.isNotNull(), F.when(ratio < 1, F.lit("split")).otherwise("reverse"))
     priced = filled.where("close > 0 and prev_close > 0 and prev_date < date")
     moves = priced.select(
         "ticker", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"), kind.alias("kind"), factor.alias("factor")

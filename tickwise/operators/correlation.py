@@ -72,7 +72,7 @@ def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
 ZERO_VARIANCE = 1e-12
 
 
-def return_correlation_pairs(rows: DataFrame, min_common: int = 60, block_size: int = 64) -> DataFrame:
+def return_correlation_pairs(rows: DataFrame, min_common: int = 60, block_size: int = 512) -> DataFrame:
     """Correlation of daily returns for ticker pairs of one venue with enough common dates.
 
     ``rows`` are filled rows with daily_return and their venue (exchange).
