@@ -37,6 +37,27 @@ MOST_SENT_IDS = 1_000_000
 PAIR_WEIGHT = 0.6
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, compressed: small numbers then take little room."""
+    raw = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(raw).to_bytes(8, "little") + (pa.compress(raw, codec="zstd", asbytes=True) if raw else b"")
+
+
+def unpacked(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    raw = pa.decompress(packed[8:], decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+    return np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Hashes in ascending order, as the steps between them."""
+    return packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpacked_hashes(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(packed)).view(np.uint64)
+
+
 class Chunk:
     """N-grams of some documents: words by their number in the chunk, then distinct pairs in order.
 
@@ -78,7 +99,7 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
         lengths = pa.array([len(w) for w in texts], pa.int64())
         targets = pa.concat_arrays([target for _, _, target in held])
         lists = [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), column) for column in (ids, lengths, targets)]
-        coded = [pa.array([column.tobytes()], pa.binary()) for column in (words.astype(np.int32), hashes)]
+        coded = [pa.array([column], pa.binary()) for column in (packed(words), packed_hashes(hashes))]
         names = ["chunk", "doc_ids", "lengths", "targets", "words", "hashes"]
         return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *coded], names=names)
 
@@ -108,23 +129,14 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
 
 def chunk_of(row: dict) -> Chunk:
     """The n-grams of a row of ``chunk_documents``, whose lists are arrays."""
-    return Chunk(np.frombuffer(row["words"], dtype=np.int32), np.array(row["lengths"], dtype=np.int64), np.array(row["targets"], dtype=bool))
+    return Chunk(unpacked(row["words"]), np.array(row["lengths"], dtype=np.int64), np.array(row["targets"], dtype=bool))
 
 
 def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each chunk."""
     for batch in batches:
         for hashes in batch.column(0):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(hashes.as_py(), dtype=np.int64))], names=["word"])
-
-
-def planes(numbers: np.ndarray) -> bytes:
-    """First all lowest bytes, then all second ones and so on: small numbers then compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def from_planes(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(unpacked_hashes(hashes.as_py()).view(np.int64))], names=["word"])
 
 
 def in_ranges(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +154,11 @@ def chunk_ngrams(bits: int):
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 chunk = chunk_of(row)
-                grams = chunk.hashes(np.frombuffer(row["hashes"], dtype=np.uint64))
+                grams = chunk.hashes(unpacked_hashes(row["hashes"]))
                 order, borders = in_ranges(grams, bits)
                 for k, (start, end) in enumerate(zip(borders, borders[1:])):
                     own = order[start:end]
-                    values = [planes(np.diff(grams[own], prepend=np.uint64(0))), *(planes(c[own]) for c in chunk.counts)]
+                    values = [packed_hashes(grams[own]), *(packed(c[own]) for c in chunk.counts)]
                     yield pa.RecordBatch.from_pylist([dict(zip(("range", "chunk", "grams", "n", "n_target"), (k, row["chunk"], *values)))])
 
     return send
@@ -154,13 +166,13 @@ def chunk_ngrams(bits: int):
 
 def add_counts(rows: pa.Table) -> pa.Table:
     """For the n-grams that each chunk has in one range, what all other chunks add to their counts."""
-    grams = [np.cumsum(from_planes(raw)) for raw in rows["grams"].to_pylist()]
+    grams = [unpacked_hashes(raw) for raw in rows["grams"].to_pylist()]
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
     ends, found = np.cumsum([len(g) for g in grams])[:-1], {"chunk": rows["chunk"], "range": rows["range"]}
     for name in ("n", "n_target"):
-        own = np.concatenate([from_planes(raw) for raw in rows[name].to_pylist()])
+        own = np.concatenate([unpacked(raw) for raw in rows[name].to_pylist()])
         more = np.bincount(at, weights=own).astype(np.int64)[at] - own if len(at) else own
-        found[f"more_{name}"] = pa.array([planes(part) for part in np.split(more, ends)], pa.binary())
+        found[f"more_{name}"] = pa.array([packed(part) for part in np.split(more, ends)], pa.binary())
     return pa.table(found)
 
 
@@ -197,7 +209,7 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def score(rows: pa.Table, more: pa.Table) -> pa.Table:
         row = rows.drop_columns("doc_ids").to_pylist()[0]
         chunk, lengths = chunk_of(row), np.array(row["lengths"], dtype=np.int64)
-        order, _ = in_ranges(chunk.hashes(np.frombuffer(row["hashes"], dtype=np.uint64)), 0)
+        order, _ = in_ranges(chunk.hashes(unpacked_hashes(row["hashes"])), 0)
         more = more.sort_by("range")
         document = np.repeat(np.arange(len(lengths)), lengths)
         own_words, own_pairs = repeats_inside(document, chunk.words), repeats_inside(document[chunk.later], chunk.pair_at)
@@ -206,7 +218,7 @@ def score_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         matched = np.stack([left[1] / np.maximum(left[0], 1), np.ones(len(lengths))])  # both models weigh as much as the target
         losses = []
         for counts, name, inside, weight in zip(chunk.counts, ("more_n", "more_n_target"), counted[:, document], matched[:, document]):
-            counts[order] += np.concatenate([from_planes(raw) for raw in more[name].to_pylist()])
+            counts[order] += np.concatenate([unpacked(raw) for raw in more[name].to_pylist()])
             singles = weight * (counts[chunk.words] - inside * own_words)
             chance = (singles + 1) / (left[1][document] + vocabulary)
             history, pairs = singles[chunk.later - 1], weight[chunk.later] * (counts[chunk.pair_at] - inside[chunk.later] * own_pairs)
