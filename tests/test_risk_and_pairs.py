@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.conftest import assert_matches_sql, table_folder
 from tickwise import jobs, jobs_sql
@@ -113,6 +114,13 @@ def test_patterns_equal_a_search_of_all_paths(spark, monkeypatch):
         assert np.corrcoef(closes[i][s : s + 60], closes[row["match_listing_id"]][t : t + 60])[0, 1] == pytest.approx(best, abs=1e-9)
 
 
+def test_small_series_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK", 2)
+    history = made_up_history(spark, random_walks(12, 5))
+    found = pairs.compare_pairs(history, "exchange", lambda a, b: [(a["listing_id"], TaskContext.get().partitionId())], "a bigint, task int")
+    assert len({r["task"] for r in found.collect()}) > 3
+
+
 def test_tree_keeps_the_strongest_links(spark):
     rng = np.random.default_rng(8)
     links = [(e, a, b, float(rng.integers(-5, 9)) / 10) for e in "XY" for a, b in itertools.combinations("abcdefg", 2)]
