@@ -202,3 +202,9 @@ def test_issuers_equal_a_comparison_of_all_names(spark):
     for g in group.values():
         sizes[g] += 1
     assert {tuple(r) for r in found} == {(i, g, sizes[g]) for i, g in group.items()} and len(found) == len(group)
+
+
+def test_factors_of_many_listings_need_no_products_of_listings(spark, monkeypatch):
+    monkeypatch.setattr(factors, "DENSE_LISTINGS", 0)
+    monkeypatch.setattr(factors, "RowMatrix", None)
+    assert factors.return_factors(made_up_history(spark, random_walks(6, 260))).count() == 5 * 6
