@@ -131,6 +131,14 @@ def test_large_groups_have_larger_blocks_not_more(spark, monkeypatch):
     assert {(r["low"], r["high"]) for r in found} == set(itertools.combinations_with_replacement(range(pairs.BLOCKS), 2))
 
 
+def test_suspect_closes_compare_whole_series_at_once(spark):
+    closes = [5.0] * 30 + [50.0] + [5.0] * 30
+    found = risk.suspect_closes(made_up_history(spark, {1: closes, 2: [1.0], 3: [2.0, 9.0]}))
+    assert [tuple(r) for r in found.collect()] == [(1, dt.date(2015, 1, 31), 50.0, 5.0, 0.0)]
+    # arrays of neighbours for each row took most of the time
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
 def test_tree_keeps_the_strongest_links(spark):
     rng = np.random.default_rng(8)
     links = [(e, a, b, float(rng.integers(-5, 9)) / 10) for e in "XY" for a, b in itertools.combinations("abcdefg", 2)]

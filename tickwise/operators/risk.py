@@ -27,10 +27,11 @@ def with_growth(history: DataFrame) -> DataFrame:
     return history.withColumn("growth", F.try_divide("adjusted_close", F.lag("adjusted_close").over(series)))
 
 
-def middle(values: Column) -> Column:
-    """Median of an array."""
-    ordered, n = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+def middle(values: np.ndarray) -> np.ndarray:
+    """Median of each row, without its NaN values; every row needs a number."""
+    ordered, n = np.sort(values, axis=1), np.count_nonzero(~np.isnan(values), axis=1)
+    at = np.arange(len(values))
+    return (ordered[at, (n - 1) // 2] + ordered[at, n // 2]) / 2
 
 
 def suspect_closes(history: DataFrame, neighbours: int = 10, limit: float = 5.0) -> DataFrame:
@@ -39,13 +40,21 @@ def suspect_closes(history: DataFrame, neighbours: int = 10, limit: float = 5.0)
     A row is compared with ``neighbours`` rows before and after it.  Medians are
     used for level and deviation, so that the outlier itself does not hide.
     """
-    around = Window.partitionBy("listing_id").orderBy("date").rowsBetween(-neighbours, neighbours)
-    rows = history.select("listing_id", "date", "adjusted_close", F.collect_list("adjusted_close").over(around).alias("_near"))
-    rows = rows.withColumn("median_close", middle(F.col("_near")))
-    apart = F.transform("_near", lambda c: F.abs(c - F.col("median_close")))
-    rows = rows.withColumn("spread", MAD_TO_DEVIATION * middle(apart)).drop("_near")
-    off = F.abs(F.col("adjusted_close") - F.col("median_close"))
-    return rows.where((off > limit * F.col("spread")) & (off > 1e-9 * F.col("median_close")))
+
+    def far_off(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day")
+        close = rows["adjusted_close"].to_numpy()
+        around = np.lib.stride_tricks.sliding_window_view(np.pad(close, neighbours, constant_values=np.nan), 2 * neighbours + 1)
+        median = middle(around)
+        spread = MAD_TO_DEVIATION * middle(np.abs(around - median[:, None]))
+        off = np.abs(close - median)
+        return rows.assign(median_close=median, spread=spread)[(off > limit * spread) & (off > 1e-9 * median)]
+
+    rows = history.where("adjusted_close is not null").select("listing_id", F.unix_date("date").alias("day"), "adjusted_close")
+    found = rows.groupBy("listing_id").applyInPandas(
+        far_off, "listing_id bigint, day int, adjusted_close double, median_close double, spread double"
+    )
+    return found.select("listing_id", F.date_from_unix_date("day").alias("date"), "adjusted_close", "median_close", "spread")
 
 
 def best_stretches(squares: np.ndarray) -> list[int]:
