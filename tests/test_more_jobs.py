@@ -81,3 +81,10 @@ def test_approx_distinct_tickers_within_five_percent(spark, scale):
     assert got.keys() == exact.keys()
     for date, n in exact.items():
         assert abs(got[date] - n) <= 0.05 * n
+
+
+def test_only_contradicting_lines_are_told_apart(spark):
+    found = jobs.ohlc_inconsistencies(spark, table_folder("sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # the aggregate that drops copies stands above the filter
+    assert plan.index("Aggregate") < plan.index("Filter") and "remarks" not in plan.split("Filter")[0]

@@ -205,7 +205,8 @@ def late_lines(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame
 
 def ohlc_inconsistencies(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted lines whose open, high, low and close contradict each other."""
-    return validation.ohlc_inconsistencies(validation.dedupe_price_lines(price_lines(spark, folder)))
+    # copies contradict themselves alike, so only the few reported lines need to be told apart
+    return validation.dedupe_price_lines(validation.ohlc_inconsistencies(price_lines(spark, folder)))
 
 
 def restated_price_changes(spark: SparkSession, folder: str) -> DataFrame:
