@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, table_folder
 from tickwise import jobs, jobs_sql
+from tickwise.operators import returns
 from tickwise.plans import incremental, keyed_table
 from tickwise.streaming.prices import FillState, MergedPrices, RejectedCounts, price_line_stream
 
@@ -133,3 +134,21 @@ def test_a_replaced_price_file_starts_afresh(spark, name, tmp_path):
     for rows in (100, 50):
         duckdb.sql(f"COPY (FROM '{source}' LIMIT {rows}) TO '{tmp_path}/price_rows.parquet'")
         assert_matches_sql(getattr(jobs, name)(spark, str(tmp_path)), str(tmp_path), getattr(jobs_sql, name.upper()))
+
+
+def _counted(df, seen):
+    """``df`` with each read of a row added to ``seen``."""
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
+def test_session_returns_read_filled_rows_once(spark):
+    folder, seen = table_folder("sf0.001"), spark.sparkContext.accumulator(0)
+    rows = jobs.fill_close(spark, folder)
+    found = returns.period_return_sessions(_counted(rows, seen), jobs.current_listings(spark, folder), jobs.load_calendar(spark, folder))
+    assert found.count() == seen.value == rows.count()

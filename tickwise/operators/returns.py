@@ -11,7 +11,6 @@ from tickwise.operators.series import (
     BUCKET,
     SERIES_KEY,
     asof_lookup,
-    last_row_key,
     with_lagged_value,
     with_previous_row,
 )
@@ -58,12 +57,11 @@ def period_return_rows(filled: DataFrame, periods: int = 30) -> DataFrame:
 def daily_last_close(filled: DataFrame, key: str = SERIES_KEY) -> DataFrame:
     """One row per (ticker, date): final_close of the date's last row in series order.
 
-    A map-side partial aggregate, so repeated lines of a busy day collapse
-    before they move.
+    Series order is by close within a date, and rows without one come last and
+    carry the close before them, so the last value is the greatest.  It is found
+    without sorting, and repeated lines of a busy day collapse before they move.
     """
-    return filled.groupBy(key, "date").agg(
-        F.max(last_row_key(F.col("final_close"))).getField("value").alias("day_close")
-    )
+    return filled.groupBy(key, "date").agg(F.max("final_close").alias("day_close"))
 
 
 def period_return_days(filled: DataFrame, days: int = 30, key: str = SERIES_KEY) -> DataFrame:
@@ -89,7 +87,8 @@ def period_return_sessions(filled: DataFrame, listings: DataFrame, calendar: Dat
     then finds the base among the daily closes of a ticker.  A ticker that changed
     venues has its closes placed once for each.
     """
-    # read several times below; one row for each ticker and date
+    # both are read several times below; closes have one row for each ticker and date
+    filled = saved(filled.select("ticker", "date", "final_close"), "filled-closes")
     closes = saved(daily_last_close(filled), "daily-closes")
     venues = listing_on_date(closes.select("ticker", "date"), listings).select("ticker", "date", "exchange")
     on_venue = closes.join(venues.select("ticker", "exchange").distinct(), "ticker")
