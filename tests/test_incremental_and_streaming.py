@@ -147,6 +147,12 @@ def _counted(df, seen):
     return df.mapInArrow(count, df.schema)
 
 
+def test_lines_of_a_batch_are_read_once(spark, tmp_path):
+    lines, seen = jobs.price_lines(spark, table_folder("sf0.001")), spark.sparkContext.accumulator(0)
+    FillState(str(tmp_path / "state")).apply_batch(_counted(lines, seen), 0)
+    assert seen.value == lines.count()
+
+
 def test_session_returns_read_filled_rows_once(spark):
     folder, seen = table_folder("sf0.001"), spark.sparkContext.accumulator(0)
     rows = jobs.fill_close(spark, folder)

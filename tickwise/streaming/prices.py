@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import cleaning, returns, series
 from tickwise.plans.keyed_table import upsert_prices
+from tickwise.plans.locations import path_exists
 
 BUCKET = "ticker_bucket"
 DEFAULT_BUCKETS = 64
@@ -70,11 +71,17 @@ class FillState:
         spark = batch.sparkSession
         clean = cleaning.clean_prices(batch).select("ticker", "date", "close", "volume")
         clean = clean.withColumn(BUCKET, bucket_of_ticker(self.buckets))
-        touched = [r[0] for r in clean.select(BUCKET).distinct().collect()]
+        clean = clean.withColumn("batch_id", F.lit(batch_id))
+        _dynamic_overwrite(clean, self.store, BUCKET, "batch_id")
+        if not path_exists(spark, self.store):
+            return
+        stored = spark.read.schema(clean.schema).parquet(self.store)
+        # read from the names of the batch's folders: its lines are parsed only once
+        touched = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select(BUCKET).distinct().collect()]
         if not touched:
             return
-        _dynamic_overwrite(clean.withColumn("batch_id", F.lit(batch_id)), self.store, BUCKET, "batch_id")
-        stored = spark.read.parquet(self.store).where(F.col(BUCKET).isin(touched))
+        # stored lines have a ticker and date; told so, Spark shuffles them once for both steps of the fill
+        stored = stored.where(F.col(BUCKET).isin(touched) & F.col("ticker").isNotNull() & F.col("date").isNotNull())
         filled = series.fill_close(stored.select("ticker", "date", "close", "volume"))
         with_bucket = filled.select(*series.FILL_COLUMNS).withColumn(BUCKET, bucket_of_ticker(self.buckets))
         _dynamic_overwrite(with_bucket, self.fill, BUCKET)
