@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import assert_matches_sql, duck_for, table_folder
 from tickwise import jobs, jobs_sql
+from tickwise.operators import validation
 
 JOBS = [
     ("price_quality_by_exchange", jobs_sql.PRICE_QUALITY_BY_EXCHANGE),
@@ -88,3 +89,11 @@ def test_only_contradicting_lines_are_told_apart(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     # the aggregate that drops copies stands above the filter
     assert plan.index("Aggregate") < plan.index("Filter") and "remarks" not in plan.split("Filter")[0]
+
+
+def test_lines_are_dealt_by_key_before_they_are_sorted(spark):
+    # sorting before the shuffle would hold a reading task's whole part of a file in memory
+    lines = jobs.price_lines(spark, table_folder("sf0.001"))
+    plan = validation.dedupe_price_lines(lines.unionAll(lines))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Sort" in plan
+    assert not any(word in plan[plan.index("Exchange"):] for word in ("Aggregate", "Sort"))

@@ -27,9 +27,11 @@ def dedupe_price_lines(lines: DataFrame) -> DataFrame:
     """One copy of every (source_file, line_no); all columns unchanged.
 
     Copies of a line are identical, so which one survives does not matter.
-    Spark drops repeats map-side before the shuffle on the line key.
+    Lines are dealt by their key before any are compared.  Comparing means
+    sorting whole lines, and a task that reads would have to sort all of its
+    part of a file, which is many times larger in memory than on disk.
     """
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.repartition(*LINE_KEY).dropDuplicates(list(reversed(LINE_KEY)))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
