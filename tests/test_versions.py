@@ -59,3 +59,14 @@ def test_first_returns_equal_a_full_run_over_the_evening_s_table(spark):
     for day in (dt.date(2024, 3, d) for d in (1, 3, 5, 7, 8, 10, 11)):
         evening = dt.datetime.combine(day, dt.time(23, 59, 59, 999999))
         assert found[day] == pytest.approx((*on(day, evening), *on(day, dt.datetime(2030, 1, 1))), nan_ok=True)
+
+
+def test_revisions_fill_today_s_prices_once(spark, tmp_path):
+    rows = [("A", dt.date(2024, 3, day), 10.0 + day, 1.0, dt.datetime(2024, 3, day, 20), None) for day in (1, 4, 5)]
+    schema = "ticker string, date date, close double, volume double, known_from timestamp, known_until timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "versions"))
+    found = versions.average_return_revisions(spark.read.parquet(str(tmp_path / "versions")))
+    assert sorted(r["final_tickers"] for r in found.collect()) == [0, 1, 1]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # one read for the returns of the evening, one for the fill, whose second branch reuses the first one's shuffle
+    assert plan.count("FileScan") == 2

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.finance import TRADING_DAYS_PER_YEAR, annualize
 from tickwise.operators.ranking import number_rows, top_k
 
 
-def average_daily_return(returns: DataFrame) -> DataFrame:
+def average_daily_return(returns: DataFrame, *more: Column) -> DataFrame:
     """Equal-weighted mean of each date's non-NULL daily returns.
 
     Every row counts once (repeats again, filled rows with return 0); NULL
     when a date has no return.  Partial averages are combined map-side, so a
-    busy date costs no more than a quiet one.
+    busy date costs no more than a quiet one.  ``more`` aggregates of each date
+    come from the same pass.
     """
-    return returns.groupBy("date").agg(F.avg("daily_return").alias("average_return"))
+    return returns.groupBy("date").agg(F.avg("daily_return").alias("average_return"), *more)
 
 
 def latest_average_returns(averages: DataFrame, n: int = 20) -> DataFrame:

@@ -81,9 +81,10 @@ def first_returns(versions: DataFrame) -> DataFrame:
 
 def average_return_revisions(versions: DataFrame) -> DataFrame:
     """Average return of each date as known that evening and as known today, with the tickers behind both."""
-    final = daily_return(fill_close(versions.where("known_until is null").select("date", "ticker", "close", "volume")))
-    counts = final.groupBy("date").agg(F.count("daily_return").alias("final_tickers"))
-    final = average_daily_return(final).select("date", F.col("average_return").alias("final_return")).join(counts, "date")
+    # volumes do not matter here; naming what holds for every ticker lets both branches of the fill share a shuffle
+    valid = versions.where("known_until is null and ticker is not null").select("date", "ticker", "close", F.lit(None).cast("double").alias("volume"))
+    final = average_daily_return(daily_return(fill_close(valid)), F.count("daily_return").alias("final_tickers"))
+    final = final.withColumnRenamed("average_return", "final_return")
     first = first_returns(versions).groupBy("date").agg(
         F.count("daily_return").alias("first_tickers"), F.avg("daily_return").alias("first_return")
     )
