@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -66,3 +67,20 @@ def test_refresh_equals_a_full_run_and_spares_unchanged_partitions(spark, tmp_pa
                 assert (was != is_now) == row.changed, row
         assert {r.changed for r in changes} == {True, False}
         assert any(r.row_count == 0 for r in changes) == (target is few)
+
+
+def test_partitions_are_compared_row_by_row_with_repeats(spark):
+    day = [dt.date(2024, 1, n) for n in range(1, 9)]
+    noise = 1e-12  # less than counts as a difference
+    before = [(0, "A", 1.0), (1, "A", 1.0), (1, "A", 1.0), (2, "A", 1.0), (3, "A", None), (4, "A", 2.0), (4, "A", 3.0), (5, "A", 1.0)]
+    after = [(0, "A", 1.0 + noise), (1, "A", 1.0), (2, "A", 1.1), (3, "A", None), (4, "A", 3.0), (4, "A", 2.0 - noise), (6, "A", None)]
+
+    def table(rows):
+        schema = "ticker string, date date, period_return double"
+        return pub.with_date_parts(spark.createDataFrame([(t, day[d], v) for d, t, v in rows], schema))
+
+    found = refresh.compare_partitions(table(before), table(after), pub.PERIOD_RETURN)
+    told = {r["day"]: (r["row_count"], r["changed"]) for r in found.collect()}
+    assert told == {1: (1, False), 2: (1, True), 3: (1, True), 4: (1, False), 5: (2, False), 6: (0, True), 7: (1, True)}
+    # both tables are counted together, so that no join has to move them again
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

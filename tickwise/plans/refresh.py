@@ -53,30 +53,32 @@ def _close(a: Column, b: Column) -> Column:
 def compare_partitions(before: DataFrame, after: DataFrame, table: pub.ResultTable) -> DataFrame:
     """Every partition with rows before or after: its columns, partition, row_count after and changed.
 
-    Equal rows are counted first, so many copies of one row travel as one.  The
-    distinct rows of a key are then matched in the order of their values.
+    Equal rows of both sides are counted together, so many copies of one row
+    travel as one and most rows are done with after one shuffle.  Only rows that
+    one side has more often are then matched, those of a key in the order of
+    their values.
     """
     parts = [c for c, _ in table.partition_columns]
     key = parts + [c for c in table.row_key if c not in parts]
     values = [c for c, _ in table.data_columns if c not in key]
 
-    def counted(df: DataFrame, side: str) -> DataFrame:
-        rows = df.groupBy(*key, *values).agg(F.count("*").alias("copies"))
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(*values))
-        row = F.struct("copies", *values).alias(side)
-        return rows.select(*(F.col(c).alias(f"{side}_{c}") for c in key), place.alias(f"{side}_place"), row)
+    def side(df: DataFrame, added: int) -> DataFrame:
+        return df.select(*key, *values, F.lit(added).alias("added"))
 
-    matched = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in [*key, "place"]]
-    both = counted(before, "old").join(counted(after, "new"), reduce(Column.__and__, matched), "full")
+    counted = side(before, 0).unionAll(side(after, 1)).groupBy(*key, *values)
+    counted = counted.agg(F.sum("added").alias("now"), F.sum(1 - F.col("added")).alias("was"))
+    place = F.row_number().over(Window.partitionBy(*key, F.col("missing") > 0).orderBy(*values))
+    unequal = counted.withColumn("missing", F.col("was") - F.col("now")).where("missing != 0").withColumn("place", place)
+    row = F.struct(F.abs("missing").alias("copies"), *values)
+    pairs = unequal.groupBy(*key, "place").agg(
+        F.max(F.when(F.col("missing") > 0, row)).alias("old"), F.max(F.when(F.col("missing") < 0, row)).alias("new")
+    )
     same = [F.col("old.copies").eqNullSafe(F.col("new.copies"))]
     same += [_close(F.col(f"old.{v}"), F.col(f"new.{v}")) for v in values]
-    side = F.col("new").isNotNull()
-    rows = both.select(
-        *(F.when(side, F.col(f"new_{c}")).otherwise(F.col(f"old_{c}")).alias(c) for c in parts),
-        F.coalesce("new.copies", F.lit(0)).alias("copies"),
-        (~reduce(Column.__and__, same)).alias("differs"),
-    )
-    found = rows.groupBy(*parts).agg(F.sum("copies").alias("row_count"), F.max("differs").alias("changed"))
+    differs = pairs.select(*parts, F.lit(0).cast("bigint").alias("now"), (~reduce(Column.__and__, same)).alias("differs"))
+    # a count is never missing itself, but asking for it lets both uses of the counts share one shuffle
+    rows = counted.select(*parts, "now", F.isnull("was").alias("differs")).unionAll(differs)
+    found = rows.groupBy(*parts).agg(F.sum("now").alias("row_count"), F.max("differs").alias("changed"))
     return found.withColumn("partition", partition_path(table))
 
 
