@@ -19,17 +19,15 @@ from tickwise.plans.locations import saved
 PASSAGE_BYTES = 200
 
 
-def with_row(docs: DataFrame) -> DataFrame:
-    """Add _row, which tells rows apart even where they share a doc_id or have none; equal rows have the same."""
-    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("mark")))
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and _row, which holds all columns but the text, so that they can travel with it."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("_row"))
 
 
-def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """``rows`` with the new text of each, found by _row as doc_id; documents left without a word go."""
-    texts = texts.select(F.col("doc_id").alias("_row"), F.col("text").alias("_text"))
-    texts = texts.where(F.translate("_text", quality.BLANKS, "") != "").dropDuplicates(["_row"])
-    columns = [F.col("_text").alias("text") if c == "text" else F.col(c) for c in rows.columns if c != "_row"]
-    return quality.with_length(rows.join(texts, "_row").select(*columns))
+def unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns held by _row with the new text; documents left without a word go."""
+    found = found.where(F.translate("text", quality.BLANKS, "") != "")
+    return quality.with_length(found.select(*(F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in columns)))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,25 +37,27 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier line repeats; equal rows keep the same lines."""
-    rows = with_row(docs)
-    return with_texts(rows, lines.remove_repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text"), lines.LONG_LINE_WORDS))
+    # the mark tells rows apart even where they share a doc_id or have none; equal rows have the same
+    rows = packed(docs).withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("mark")))
+    return unpacked(lines.remove_repeated_lines(rows, lines.LONG_LINE_WORDS, keep=["_row"]), docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, and one of equal rows."""
     rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     found = near_duplicates.near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"))
-    found = saved(found.groupBy(F.col("doc_id").alias("_key")).agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "kept-rows")
-    left = rows.join(found.where("not kept or n > 1"), "_key", "left_anti")
+    found = found.groupBy(F.col("doc_id").alias("_key")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    # stored without the many rows that just stay: while it is small, no text has to move for the joins
+    found = saved(found.where("not kept or n > 1"), "duplicate-rows")
+    left = rows.join(found, "_key", "left_anti")
     repeated = rows.join(found.where("kept and n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
     return left.unionByName(repeated).select(*docs.columns)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur earlier too; the earliest occurrence stays."""
-    rows = with_row(docs)
-    stripped = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), PASSAGE_BYTES, keep_first=True)
-    return with_texts(rows, stripped.select("doc_id", F.col("kept_text").alias("text")))
+    stripped = repeats.remove_repeats(packed(docs), PASSAGE_BYTES, keep_first=True, keep=["_row"])
+    return unpacked(stripped.withColumn("text", F.col("kept_text")), docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

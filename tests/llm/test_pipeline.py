@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 
@@ -50,6 +51,18 @@ def test_near_dedup_keeps_one_of_each(spark):
     assert firsts(r["text"] for r in left) == firsts(TEXTS)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.STAGES[i] for i in (1, 3)], ids=lambda s: s[0])
+def test_texts_are_not_joined_back_to_their_rows(spark, stage):
+    """The other columns travel with the text, so no second shuffle of all texts brings them together again."""
+    plan = stage[1](spark, table(spark, ROWS), "")._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"first\(\w*text", plan)
+    # a column named like one that the stage works with stays what it is
+    named = table(spark, ROWS).withColumnRenamed("lang", "gone").withColumnRenamed("source", "mark")
+    left = stage[1](spark, named, "")
+    assert left.columns == named.columns
+    assert {(r["gone"], r["mark"]) for r in left.collect()} == {("en", "made up")}
+
+
 def test_whole_pipeline_packs_every_document_that_is_left(spark, tmp_path):
     for name, rows in (("some", ROWS), ("none", [])):
         folder = os.path.join(tmp_path, name)
