@@ -82,5 +82,18 @@ def test_partitions_are_compared_row_by_row_with_repeats(spark):
     found = refresh.compare_partitions(table(before), table(after), pub.PERIOD_RETURN)
     told = {r["day"]: (r["row_count"], r["changed"]) for r in found.collect()}
     assert told == {1: (1, False), 2: (1, True), 3: (1, True), 4: (1, False), 5: (2, False), 6: (0, True), 7: (1, True)}
+    changes = refresh.find_changes(table(before), table(after), pub.PERIOD_RETURN)
+    assert sorted(changes.select(found.columns).collect()) == sorted(found.collect())
+    # rows are compared only where the sums differ: not on day 4, which is the same to the last bit
+    sums = refresh.compare_checksums(table(before), table(after), pub.PERIOD_RETURN).collect()
+    assert {r["day"] for r in sums if not r["unlike"]} == {4}
     # both tables are counted together, so that no join has to move them again
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_checksums_tell_which_value_is_null(spark):
+    def table(*values):
+        return pub.with_ticker_initial(spark.createDataFrame([("A", *values)], "ticker string, daily_std double, annualized_std double"))
+
+    sums = refresh.compare_checksums(table(1.0, None), table(None, 1.0), pub.VOLATILITY)
+    assert [r["unlike"] for r in sums.collect()] == [True]

@@ -3,7 +3,8 @@
 A late or restated line can change its own date, later dates and all statistics
 of its ticker.  Which partitions that touches is found by comparing the new
 results with the published ones, row by row and repeats counted; only those
-partitions are then written.  Files of all other partitions stay as they are, so
+partitions are then written.  Partitions whose checksums agree are known to be
+equal, so few rows have to move for the comparison.  Files of all other partitions stay as they are, so
 readers, caches and copies of them stay valid.
 """
 
@@ -82,6 +83,43 @@ def compare_partitions(before: DataFrame, after: DataFrame, table: pub.ResultTab
     return found.withColumn("partition", partition_path(table))
 
 
+def compare_checksums(before: DataFrame, after: DataFrame, table: pub.ResultTable) -> DataFrame:
+    """Every partition with rows before or after: its columns, row_count after and whether its checksums are unlike.
+
+    Each task adds up the hashes of its rows, so only sums are shuffled.  The order of rows does not matter and
+    repeats count.
+    """
+    parts = [c for c, _ in table.partition_columns]
+    values = [c for c, _ in table.data_columns]
+    # hashes skip nulls, so which values are null is hashed too
+    row_hash = F.xxhash64(*values, *(F.isnull(c) for c in values))
+
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        hashed = df.select(*parts, row_hash.alias("h"))
+        halves = (F.col("h").bitwiseAND(0xFFFFFFFF) * sign, F.shiftrightunsigned("h", 32) * sign)  # their sums cannot overflow
+        return hashed.select(*parts, F.lit(sign).alias("sign"), *(h.alias(n) for h, n in zip(halves, ("low", "high"))))
+
+    sums = side(before, -1).unionAll(side(after, 1)).groupBy(*parts)
+    sums = sums.agg(*(F.sum(c).alias(c) for c in ("sign", "low", "high")), F.count_if(F.col("sign") > 0).alias("row_count"))
+    return sums.select(*parts, "row_count", F.expr("sign != 0 or low != 0 or high != 0").alias("unlike"))
+
+
+def in_partitions(rows: DataFrame, wanted: DataFrame, table: pub.ResultTable) -> DataFrame:
+    """The rows that lie in one of the ``wanted`` partitions."""
+    parts = [c for c, _ in table.partition_columns]
+    wanted = wanted.select(*(F.col(c).alias(f"wanted_{c}") for c in parts))
+    return rows.join(wanted, reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in parts)), "left_semi")
+
+
+def find_changes(before: DataFrame, after: DataFrame, table: pub.ResultTable) -> DataFrame:
+    """What compare_partitions returns, with rows compared only where checksums are unlike."""
+    sums = saved(compare_checksums(before, after, table), "partition-checksums")
+    unlike = sums.where("unlike")
+    compared = compare_partitions(in_partitions(before, unlike, table), in_partitions(after, unlike, table), table)
+    equal = sums.where("not unlike").withColumn("changed", F.lit(False)).withColumn("partition", partition_path(table))
+    return compared.unionByName(equal.drop("unlike"))
+
+
 def _empty_partition(spark: SparkSession, name: str, table: pub.ResultTable, values: dict) -> None:
     """Overwrite one partition with no rows and drop it from the catalog."""
 
@@ -99,10 +137,8 @@ def _empty_partition(spark: SparkSession, name: str, table: pub.ResultTable, val
 def refresh_table(spark: SparkSession, frame: DataFrame, root: str, database: str, table: pub.ResultTable) -> DataFrame:
     """Make one published table equal to ``frame``; return table_name, partition, row_count and changed."""
     name, parts = pub.qualified(database, table.name), [c for c, _ in table.partition_columns]
-    found = saved(compare_partitions(spark.table(name), frame, table), "partition-changes")
-    stale = found.where("changed and row_count > 0").select(*(F.col(c).alias(f"stale_{c}") for c in parts))
-    is_stale = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"stale_{c}")) for c in parts))
-    changed = frame.join(stale, is_stale, "left_semi")
+    found = saved(find_changes(spark.table(name), frame, table), "partition-changes")
+    changed = in_partitions(frame, found.where("changed and row_count > 0"), table)
     pub.write_partitioned(changed, posixpath.join(root, table.name), table, only_present=True)
     for gone in found.where("row_count = 0").select(*parts).toLocalIterator():
         _empty_partition(spark, name, table, gone.asDict())
@@ -114,5 +150,8 @@ def refresh_table(spark: SparkSession, frame: DataFrame, root: str, database: st
 def refresh_result_tables(spark: SparkSession, lines: DataFrame, root: str, database: str) -> DataFrame:
     """Bring the four tables published below ``root`` up to date with all of ``lines``; what changed, by partition."""
     frames = result_frames(saved(per_row_measures(lines), "row-measures"))
+    for table in pub.RESULT_TABLES:
+        if table is not pub.PERIOD_RETURN:  # statistics of all rows, which each use would compute anew
+            frames[table.name] = saved(frames[table.name], f"new-{table.name}")
     changes = [refresh_table(spark, frames[t.name], root, database, t) for t in pub.RESULT_TABLES]
     return reduce(DataFrame.unionByName, changes)
